@@ -53,3 +53,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage (later actions do not recompute the inputs) and survives the loss of
+    executors, unlike a cache.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
