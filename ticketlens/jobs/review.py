@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.functions import coalesce_default, id_to_string, rating_to_score, score_to_rating, surrogate_key
+from ticketlens.functions import coalesce_default, id_to_string, rating_to_score, score_to_rating, sentinel_to_null
 from ticketlens.operators import quality
-from ticketlens.operators.relational import distinct_rows, full_join_prefer_left, latest_per_key, tag_and_pad
+from ticketlens.operators.relational import distinct_rows, latest_per_key, tag_and_pad
 from ticketlens.plans import marts, reports, staging
 from ticketlens.plans.staging import NOT_APPLICABLE_RATING
 from ticketlens.session import use_utc
@@ -19,13 +19,6 @@ def _src(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table)
 
 
-def _stg(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    for name, fn, source in staging.STAGING_MODELS:
-        if name == view:
-            return fn(_src(spark, data_dir, source))
-    raise KeyError(view)
-
-
 # Staging -----------------------------------------------------------------------------
 
 def stage_auto_ratings(spark, data_dir):
@@ -93,7 +86,7 @@ def sentinel_to_null_values(spark, data_dir):
         F.lit(marts.MANUAL).alias("rating_source"),
         F.concat_ws("_", id_to_string("review_id"), id_to_string("category_id")).alias("source_rating_id"),
         F.col("rating").cast("double").alias("raw_value"),
-        staging.sentinel_to_null("rating", NOT_APPLICABLE_RATING).cast("double").alias("value"),
+        sentinel_to_null("rating", NOT_APPLICABLE_RATING).cast("double").alias("value"),
     )
     auto = _src(spark, data_dir, "autoqa_ratings").select(
         F.lit(marts.AUTO).alias("rating_source"),

@@ -1,39 +1,33 @@
 """Staging models: a projection, renames and one recode over each raw source.
 
 Staging keeps every row (repeats included) and copies values unchanged, apart from the
-human 'not applicable' rating 42, which becomes null. Each function is a narrow
-projection that Catalyst fuses into the scan; none shuffles.
+human 'not applicable' rating 42, which becomes null. Each model is declared once as a list
+of (output column, SQL expression) pairs; the same declaration gives the DataFrame
+transformation and the text of the published view. Each is a narrow projection that
+Catalyst fuses into the scan; none shuffles.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ticketlens.functions import sentinel_to_null
 
 # The rating value that human reviewers use for "not applicable".
 NOT_APPLICABLE_RATING = 42
 
 
-def stage_auto_ratings(df: DataFrame) -> DataFrame:
-    return df.select(
-        "autoqa_review_id",
-        "autoqa_rating_id",
-        "payment_id",
-        "team_id",
-        "payment_token_id",
-        "external_ticket_id",
-        F.col("rating_category_id").alias("category_id"),
-        F.col("rating_category_name").alias("category_name"),
-        "rating_scale_score",
-        "score",
-        "reviewee_internal_id",
-    )
+def _same(*cols: str) -> list[tuple[str, str]]:
+    return [(c, f"`{c}`") for c in cols]
 
 
-def stage_auto_reviews(df: DataFrame) -> DataFrame:
-    return df.select(
+AUTO_RATINGS = [
+    *_same("autoqa_review_id", "autoqa_rating_id", "payment_id", "team_id", "payment_token_id", "external_ticket_id"),
+    ("category_id", "rating_category_id"),
+    ("category_name", "rating_category_name"),
+    *_same("rating_scale_score", "score", "reviewee_internal_id"),
+]
+
+AUTO_REVIEWS = [
+    *_same(
         "autoqa_review_id",
         "payment_id",
         "payment_token_id",
@@ -42,14 +36,12 @@ def stage_auto_reviews(df: DataFrame) -> DataFrame:
         "conversation_created_at",
         "conversation_created_date",
         "team_id",
-        F.col("reviewee_internal_id").alias("reviewee_id"),
-        "updated_at",
-    )
-
-
-def stage_root_causes(df: DataFrame) -> DataFrame:
-    return df.select("autoqa_rating_id", "category", F.col("`count`"), "root_cause")
+    ),
+    ("reviewee_id", "reviewee_internal_id"),
+    *_same("updated_at"),
+]
 
+ROOT_CAUSES = _same("autoqa_rating_id", "category", "count", "root_cause")
 
 CONVERSATION_COLUMNS = [
     "payment_id",
@@ -79,35 +71,20 @@ CONVERSATION_COLUMNS = [
     "most_active_internal_user_id",
     "deleted_at",
 ]
+CONVERSATIONS = _same(*CONVERSATION_COLUMNS)
 
+MANUAL_RATINGS = [
+    *_same("payment_id", "team_id", "review_id", "category_id"),
+    ("rating", f"CASE WHEN rating = {NOT_APPLICABLE_RATING} THEN NULL ELSE rating END"),
+    *_same("cause", "rating_max", "weight", "critical", "category_name"),
+]
 
-def stage_conversations(df: DataFrame) -> DataFrame:
-    return df.select(*CONVERSATION_COLUMNS)
-
-
-def stage_manual_ratings(df: DataFrame) -> DataFrame:
-    return df.select(
-        "payment_id",
-        "team_id",
-        "review_id",
-        "category_id",
-        sentinel_to_null("rating", NOT_APPLICABLE_RATING).alias("rating"),
-        "cause",
-        "rating_max",
-        "weight",
-        "critical",
-        "category_name",
-    )
-
-
-def stage_manual_reviews(df: DataFrame) -> DataFrame:
-    return df.select(
-        "review_id",
-        "payment_id",
-        "payment_token_id",
-        F.col("created").alias("created_at"),
-        "conversation_created_date",
-        F.col("conversation_external_id").alias("external_ticket_id"),
+MANUAL_REVIEWS = [
+    *_same("review_id", "payment_id", "payment_token_id"),
+    ("created_at", "created"),
+    *_same("conversation_created_date"),
+    ("external_ticket_id", "conversation_external_id"),
+    *_same(
         "team_id",
         "reviewer_id",
         "reviewee_id",
@@ -123,15 +100,49 @@ def stage_manual_reviews(df: DataFrame) -> DataFrame:
         "review_time_seconds",
         "assignment_name",
         "imported_at",
-    )
+    ),
+]
+
+
+def _select(spec: list[tuple[str, str]]) -> list[str]:
+    return [f"{expr} AS `{name}`" for name, expr in spec]
+
+
+def view_sql(spec: list[tuple[str, str]], source: str) -> str:
+    """SELECT text of a staging model over a source table name."""
+    return f"SELECT {', '.join(_select(spec))} FROM {source}"
+
+
+def stage_auto_ratings(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*_select(AUTO_RATINGS))
+
+
+def stage_auto_reviews(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*_select(AUTO_REVIEWS))
+
+
+def stage_root_causes(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*_select(ROOT_CAUSES))
+
+
+def stage_conversations(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*_select(CONVERSATIONS))
+
+
+def stage_manual_ratings(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*_select(MANUAL_RATINGS))
+
+
+def stage_manual_reviews(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*_select(MANUAL_REVIEWS))
 
 
-# Staging view name, staging function and raw source of each staging model.
+# Staging view name, column spec, staging function and raw source of each staging model.
 STAGING_MODELS = [
-    ("stg__autoqa_ratings", stage_auto_ratings, "autoqa_ratings"),
-    ("stg__autoqa_reviews", stage_auto_reviews, "autoqa_reviews"),
-    ("stg__autoqa_root_cause", stage_root_causes, "autoqa_root_causes"),
-    ("stg__conversations", stage_conversations, "ticket_snapshots"),
-    ("stg__manual_rating", stage_manual_ratings, "manual_ratings"),
-    ("stg__manual_reviews", stage_manual_reviews, "manual_reviews"),
+    ("stg__autoqa_ratings", AUTO_RATINGS, stage_auto_ratings, "autoqa_ratings"),
+    ("stg__autoqa_reviews", AUTO_REVIEWS, stage_auto_reviews, "autoqa_reviews"),
+    ("stg__autoqa_root_cause", ROOT_CAUSES, stage_root_causes, "autoqa_root_causes"),
+    ("stg__conversations", CONVERSATIONS, stage_conversations, "ticket_snapshots"),
+    ("stg__manual_rating", MANUAL_RATINGS, stage_manual_ratings, "manual_ratings"),
+    ("stg__manual_reviews", MANUAL_REVIEWS, stage_manual_reviews, "manual_reviews"),
 ]
