@@ -290,3 +290,23 @@ def distinct_reviewed_tickets_approx(spark, data_dir):
 
 def review_score_median_approx(spark, data_dir):
     return reports.review_score_median_approx(_src(spark, data_dir, "manual_reviews"))
+
+
+# Learning -----------------------------------------------------------------------------
+
+def reviewer_leniency(spark, data_dir):
+    from ticketlens.plans import learning
+
+    return learning.reviewer_leniency(_src(spark, data_dir, "manual_reviews"))
+
+
+def reviewer_reviewee_components(spark, data_dir):
+    from ticketlens.plans import learning
+
+    return learning.connected_components(learning.review_graph(_src(spark, data_dir, "manual_reviews")))
+
+
+def dispute_prediction(spark, data_dir):
+    from ticketlens.plans import learning
+
+    return learning.dispute_prediction(_src(spark, data_dir, "manual_reviews"), _src(spark, data_dir, "manual_ratings"))
