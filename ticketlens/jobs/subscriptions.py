@@ -29,10 +29,11 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_exports(spark: SparkSession, data_dir: str) -> subs.Exports:
-    parsed = subs.read_exports(_exports(spark, data_dir))
-    checks = materialize(parsed.checks, "export-checks")
-    records = materialize(parsed.records, "export-records")
-    return subs.Exports(parsed.documents, checks, records)
+    """Parse every export once (documents are materialised), then check and type them."""
+    documents = materialize(exports.parse_documents(_exports(spark, data_dir)), "export-documents")
+    checks = materialize(subs.file_checks(documents), "export-checks")
+    records = materialize(subs.conform_elements(exports.list_elements(documents)), "export-records")
+    return subs.Exports(documents, checks, records)
 
 
 def _accepted(spark, data_dir):
@@ -65,8 +66,8 @@ def export_quarantine(spark, data_dir):
 
 def flatten_export(spark, data_dir):
     """One record per element of accepted files: subscription id, status, customer."""
-    _, rejected, _, _ = _accepted(spark, data_dir)
-    docs = exports.parse_documents(_exports(spark, data_dir)).join(rejected.select("file_name"), "file_name", "left_anti")
+    parsed, rejected, _, _ = _accepted(spark, data_dir)
+    docs = parsed.documents.join(rejected.select("file_name"), "file_name", "left_anti")
     elements = exports.list_elements(docs)
     return elements.select(
         "file_name",

@@ -35,29 +35,44 @@ def check_suite(tables: dict[str, DataFrame], checks: Sequence[tuple[str, str, s
     """Run (model, column, check) triples over named tables and report each one.
 
     Output: model, column_name, check_name, failures, passed — one row per check, in the
-    order given, whether or not other checks fail.
+    order given, whether or not other checks fail. Each checked column is aggregated once:
+    rows are counted per key value (partially, before the shuffle), and one pass over those
+    counts gives both the repeated keys and the null rows. The per-column results are then
+    unpivoted into one row per check.
     """
-    reports = []
-    for order, (model, column, check) in enumerate(checks):
-        df = tables[model]
-        if check == "unique":
-            failures = check_unique(df.select(column), column).agg(F.count(F.lit(1)).alias("failures"))
-        elif check == "not_null":
-            failures = df.agg(
-                F.coalesce(F.sum(F.when(F.col(column).isNull(), 1).otherwise(0)), F.lit(0))
-                .cast("long")
-                .alias("failures")
-            )
-        else:
+    for _, _, check in checks:
+        if check not in ("unique", "not_null"):
             raise ValueError(f"unknown check {check!r}")
-        reports.append(
-            failures.select(
-                F.lit(order).alias("__order"),
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit(check).alias("check_name"),
-                F.col("failures").cast("long").alias("failures"),
-                (F.col("failures") == 0).alias("passed"),
-            )
+    columns = list(dict.fromkeys((model, column) for model, column, _ in checks))
+    per_column = []
+    for model, column in columns:
+        per_key = tables[model].groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+        per_column.append(
+            per_key.agg(
+                F.count(F.when(F.col(column).isNotNull() & (F.col("__n") > 1), 1)).alias("unique"),
+                F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("__n"))), F.lit(0)).alias("not_null"),
+            ).select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "unique", "not_null")
         )
-    return union_all(*reports).orderBy("__order").drop("__order")
+    wide = union_all(*per_column)
+    long = wide.select(
+        "model",
+        "column_name",
+        F.explode(
+            F.array(
+                F.struct(F.lit("unique").alias("check_name"), F.col("unique").cast("long").alias("failures")),
+                F.struct(F.lit("not_null").alias("check_name"), F.col("not_null").cast("long").alias("failures")),
+            )
+        ).alias("c"),
+    ).select("model", "column_name", "c.*")
+    order = F.create_map(*[x for i, (m, c, k) in enumerate(checks) for x in (F.lit(f"{m}|{c}|{k}"), F.lit(i))])
+    position = F.element_at(order, F.concat_ws("|", "model", "column_name", "check_name"))
+    # A handful of report rows: order them in one partition rather than range-partitioning,
+    # which would sample (and so recompute) every checked table first.
+    return (
+        long.withColumn("__order", position)
+        .where(F.col("__order").isNotNull())
+        .withColumn("passed", F.col("failures") == 0)
+        .coalesce(1)
+        .sortWithinPartitions("__order")
+        .select("model", "column_name", "check_name", "failures", "passed")
+    )

@@ -116,62 +116,65 @@ def _sub(key: str) -> str:
     return f"variant_get(element, '$.subscription.{key}')"
 
 
-def _vtype(key: str) -> str:
-    return f"schema_of_variant({_sub(key)})"
-
-
-def _present(key: str) -> str:
-    return f"map_contains_key(sub_map, '{key}')"
-
-
-def _rank_expr() -> Column:
-    """Per element: index into REASONS of the first element-level problem, or null."""
-    known = DECLARED_KEYS + ["created_date", "customer"]
-    known_sql = ", ".join(f"'{k}'" for k in known)
-    epoch_bad = " OR ".join(
-        f"({_present(k)} AND NOT ({_vtype(k)} RLIKE '{_NUMBER_PATTERN}' OR "
-        f"({_vtype(k)} = 'STRING' AND variant_get({_sub(k)}, '$', 'string') RLIKE '^[0-9]+$')))"
-        for k in EPOCH_KEYS
+def _kind(name: str, dtype: str) -> str:
+    if name in EPOCH_KEYS:
+        return "epoch"
+    if name in JSON_KEYS:
+        return "json"
+    return dtype
+
+
+# Kind of each subscription key: epoch, json, or the Spark type its value must fit.
+KEY_KINDS = {name: _kind(name, dtype) for name, dtype in TABLE_COLUMNS if name in DECLARED_KEYS}
+
+
+def _entry_rank() -> Column:
+    """Per subscription entry (key, value): index into REASONS of its problem, or null."""
+    kinds = F.create_map(*[x for k, v in KEY_KINDS.items() for x in (F.lit(k), F.lit(v))])
+    kind = F.element_at(kinds, F.col("key"))
+    vtype = F.expr("schema_of_variant(value)")
+    is_number = vtype.rlike(_NUMBER_PATTERN)
+    digits = (vtype == "STRING") & F.expr("variant_get(value, '$', 'string')").rlike("^[0-9]+$")
+    fits = (
+        F.when(kind == "string", vtype == "STRING")
+        .when(kind == "bigint", vtype.rlike(_INTEGRAL_PATTERN))
+        .when(kind == "double", is_number)
+        .when(kind == "boolean", vtype == "BOOLEAN")
+        .otherwise(F.lit(True))
+    )
+    return (
+        F.when(F.col("key") == "customer", F.lit(3))
+        .when(kind.isNull() & (F.col("key") != "created_date"), F.lit(4))
+        .when((kind == "epoch") & ~(is_number | digits), F.lit(6))
+        .when(F.col("key") == "created_date", F.lit(7))
+        .when((vtype != "VOID") & ~fits, F.lit(8))
     )
-    type_checks = []
-    for name, dtype in TABLE_COLUMNS:
-        if name in ("customer", "created_date", *EPOCH_KEYS, *JSON_KEYS):
-            continue
-        if dtype == "string":
-            ok = f"{_vtype(name)} = 'STRING'"
-        elif dtype == "bigint":
-            ok = f"{_vtype(name)} RLIKE '{_INTEGRAL_PATTERN}'"
-        elif dtype == "double":
-            ok = f"{_vtype(name)} RLIKE '{_NUMBER_PATTERN}'"
-        elif dtype == "boolean":
-            ok = f"{_vtype(name)} = 'BOOLEAN'"
-        else:
-            raise AssertionError(dtype)
-        type_checks.append(f"({_present(name)} AND {_vtype(name)} <> 'VOID' AND NOT ({ok}))")
-    bad_type = " OR ".join(type_checks)
-    sql = f"""
-      CASE
-        WHEN NOT coalesce(schema_of_variant(variant_get(element, '$.subscription')) LIKE 'OBJECT%', false) THEN 2
-        WHEN {_present('customer')} THEN 3
-        WHEN exists(map_keys(sub_map), k -> NOT array_contains(array({known_sql}), k)) THEN 4
-        WHEN NOT {_present('created_at')} THEN 5
-        WHEN {epoch_bad} THEN 6
-        WHEN {_present('created_date')} THEN 7
-        WHEN {bad_type} THEN 8
-      END
-    """
-    return F.expr(sql)
 
 
 def file_checks(documents: DataFrame) -> DataFrame:
     """Per file: file_name, landed_at, static_reason (null when no per-file problem is found).
 
-    Covers every reason but 'repeated_matched_id', which depends on earlier files.
+    Covers every reason but 'repeated_matched_id', which depends on earlier files. Elements
+    are checked as a whole (is there a subscription object, does it have created_at) and
+    entry by entry (each key and the type of its value); a file's reason is the least
+    index found among all its elements and entries.
     """
-    elements = exports.list_elements(documents).withColumn(
-        "sub_map", F.expr("try_variant_get(element, '$.subscription', 'map<string, variant>')")
+    elements = exports.list_elements(documents).select(
+        "file_name",
+        F.coalesce(
+            F.expr("schema_of_variant(variant_get(element, '$.subscription'))").startswith("OBJECT"), F.lit(False)
+        ).alias("is_object"),
+        F.expr("try_variant_get(element, '$.subscription', 'map<string, variant>')").alias("sub_map"),
+    )
+    element_rank = elements.select(
+        "file_name",
+        F.when(~F.col("is_object"), F.lit(2))
+        .when(~F.map_contains_key("sub_map", F.lit("created_at")), F.lit(5))
+        .alias("rank"),
     )
-    ranks = elements.select("file_name", _rank_expr().alias("rank")).groupBy("file_name").agg(F.min("rank").alias("rank"))
+    entries = elements.where("is_object").select("file_name", F.explode("sub_map").alias("key", "value"))
+    entry_rank = entries.select("file_name", _entry_rank().alias("rank"))
+    ranks = element_rank.unionByName(entry_rank).groupBy("file_name").agg(F.min("rank").alias("rank"))
     has_list = F.coalesce(
         F.expr("schema_of_variant(variant_get(doc, '$.list'))").startswith("ARRAY"), F.lit(False)
     )
@@ -258,7 +261,7 @@ def quarantine(parsed: Exports, max_rounds: int = 50) -> DataFrame:
     )
     rejected = deps.sparkSession.createDataFrame([], "f string")
     previous = -1
-    for _ in range(max_rounds):
+    for _ in range(max_rounds if not deps.isEmpty() else 0):
         live = deps.join(rejected.withColumnRenamed("f", "g"), "g", "left_anti")
         new_rejected = live.select("f").distinct().cache()
         size = new_rejected.count()

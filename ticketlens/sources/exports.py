@@ -109,7 +109,9 @@ def parse_documents(exports: DataFrame, allow_literals: bool = True) -> DataFram
     )
     rejected = files.where(F.col("doc").isNull()).select("file_name", "landed_at", "body")
     if allow_literals:
-        rewritten = rejected.mapInPandas(_rewrite_batches, _NORMALISED_SCHEMA).select(
+        # Rewriting is CPU-bound per document: spread the files over all task slots.
+        spread = exports.sparkSession.sparkContext.defaultParallelism
+        rewritten = rejected.repartition(spread, "file_name").mapInPandas(_rewrite_batches, _NORMALISED_SCHEMA).select(
             "file_name",
             "landed_at",
             "spelling",
