@@ -434,31 +434,41 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, landing_path
     """Apply one landed batch to ``table`` by upsert on id.
 
     Raises ``RepeatedMatchedId`` (changing nothing) when the batch repeats an id the table
-    holds. Not atomic across partitions, and meant for a single writer.
+    holds. Only the id and date columns of the table are scanned to find matches; only the
+    affected partitions are read (a static filter on the partition column prunes the rest)
+    and rewritten. Not atomic across partitions, and meant for a single writer.
     """
     b = land_batch(batch, landing_path)
-    t = spark.table(table)
     batch_ids = b.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    table_ids = t.select("id").where(F.col("id").isNotNull())
-    clash = batch_ids.where(F.col("n") > 1).join(table_ids, "id", "left_semi")
-    if clash.limit(1).count() > 0:
-        raise RepeatedMatchedId(table)
-    old_dates = t.join(batch_ids.select("id"), "id", "left_semi").select(PARTITION_COLUMN)
-    affected = b.select(PARTITION_COLUMN).union(old_dates).distinct()
-    current = t.join(affected, PARTITION_COLUMN, "left_semi")
+    held = spark.table(table).where(F.col("id").isNotNull()).select("id", PARTITION_COLUMN)
+    matched = held.join(batch_ids, "id").cache()
+    try:
+        if not matched.where(F.col("n") > 1).isEmpty():
+            raise RepeatedMatchedId(table)
+        # The dates a batch touches are bounded by its own size; they drive partition pruning.
+        affected = [
+            r[0]
+            for r in b.select(PARTITION_COLUMN).union(matched.select(PARTITION_COLUMN)).distinct().collect()
+            if r[0] is not None
+        ]
+    finally:
+        matched.unpersist()
+    current = spark.table(table).where(F.col(PARTITION_COLUMN).isin(affected))
     tb = current.select(F.col("id").alias("__tid"), F.struct(*COLUMN_NAMES).alias("__t"))
     bb = b.select(F.col("id").alias("__bid"), F.struct(*COLUMN_NAMES).alias("__b"))
     merged = tb.join(bb, F.col("__tid") == F.col("__bid"), "full").select(
         F.when(F.col("__b").isNotNull(), F.col("__b")).otherwise(F.col("__t")).alias("__row")
     ).select("__row.*")
     merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES)
+    # Rebalance on the partition column: each date is written by one task (one file per
+    # partition) unless it is oversized, in which case adaptive execution splits it.
+    staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES).hint("rebalance", PARTITION_COLUMN)
     previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         staged.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-    emptied = affected.join(staged.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_anti")
-    for row in emptied.collect():
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{row[0].isoformat()}')")
+    kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    for day in sorted(set(affected) - kept):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')")
