@@ -231,3 +231,9 @@ def test_emptied_partition_is_dropped(spark, tmp_path):
     table = _load_files(spark, records, _file_order(accepted), "emptied")
     partitions = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     assert partitions == ["created_date=2024-04-12"]
+
+
+def test_backfill_equals_file_by_file_load(spark, case):
+    folder, expected = case
+    got = [r.asDict() for r in jobs.subscription_backfill(spark, folder).collect()]
+    assert bag(got, COLUMN_NAMES) == bag(expected["table"], COLUMN_NAMES)

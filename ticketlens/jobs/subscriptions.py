@@ -201,6 +201,14 @@ def subscription_export_load(spark, data_dir):
     return spark.table(table).select(*subs.COLUMN_NAMES)
 
 
+def subscription_backfill(spark, data_dir):
+    """Load every accepted export file into a new partitioned table in one declarative pass."""
+    _, _, records, _ = _accepted(spark, data_dir)
+    _, table = _new_table(spark, "backfill")
+    subs.backfill(spark, table, records)
+    return spark.table(table).select(*subs.COLUMN_NAMES)
+
+
 def loaded_table(spark, data_dir) -> DataFrame:
     """The table the full load produces, computed in one declarative pass."""
     _, _, records, _ = _accepted(spark, data_dir)

@@ -472,3 +472,21 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, landing_path
     kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
     for day in sorted(set(affected) - kept):
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')")
+
+
+def backfill(spark: SparkSession, table: str, records: DataFrame) -> None:
+    """Load a whole backlog of accepted records into an empty ``table`` in one pass.
+
+    Gives the table the file-by-file load would give (see ``replay``) with one shuffle by id
+    and one write per partition, instead of one merge per file.
+    """
+    create_table(spark, table)
+    if not spark.table(table).isEmpty():
+        raise ValueError(f"{table} is not empty; use upsert_batch to add files to it")
+    final = replay(records).select(*COLUMN_NAMES).hint("rebalance", PARTITION_COLUMN)
+    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        final.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
