@@ -237,3 +237,24 @@ def test_backfill_equals_file_by_file_load(spark, case):
     folder, expected = case
     got = [r.asDict() for r in jobs.subscription_backfill(spark, folder).collect()]
     assert bag(got, COLUMN_NAMES) == bag(expected["table"], COLUMN_NAMES)
+
+
+def test_empty_list_missing_customer_and_repeated_target_ids(spark, tmp_path):
+    no_customer = json.dumps({"list": [{"subscription": {**BASE, "id": "s5"}}]})
+    files = [
+        ("a.json", at(1), doc({**BASE, "id": "s2"}, {**BASE, "id": "s2", "mrr": 1})),
+        ("b.json", at(2), json.dumps({"list": [], "next_offset": None})),
+        ("c.json", at(3), doc({**BASE, "id": "s2", "status": "paused", "mrr": 7})),
+        ("d.json", at(4), no_customer),
+    ]
+    folder = run_case(spark, tmp_path, files)
+    assert jobs.export_quarantine(spark, folder).count() == 0
+    rows = jobs.subscription_export_load(spark, folder).collect()
+    assert sorted((r.id, r.status, r.mrr) for r in rows) == [("s2", "paused", 7), ("s2", "paused", 7), ("s5", "active", 4900)]
+    assert [r.customer for r in rows if r.id == "s5"] == ["null"]
+    bounds = {r.file_name: (r.n_rows, r.date_min) for r in jobs.batch_date_bounds(spark, folder).collect()}
+    assert bounds["b.json"] == (0, None)
+    stats = {r.file_name: tuple(r)[1:] for r in jobs.merge_match(spark, folder).collect()}
+    # c.json: one matched batch row replaces both stored copies of s2.
+    assert stats["c.json"] == (1, 1, 0, 2, 0)
+    assert stats["b.json"] == (0, 0, 0, 0, 2)
