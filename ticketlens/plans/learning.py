@@ -29,7 +29,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def reviewer_leniency(
-    manual_reviews: DataFrame, penalty: float = LENIENCY_PENALTY, tolerance: float = 1e-7, max_rounds: int = 500
+    manual_reviews: DataFrame, penalty: float = LENIENCY_PENALTY, tolerance: float = 1e-6, max_rounds: int = 500
 ) -> DataFrame:
     """Reviewer effects b of score ≈ mu + a[reviewee] + b[reviewer], ridge-penalised.
 
@@ -66,7 +66,9 @@ def reviewer_leniency(
         )
 
     for _ in range(max_rounds):
-        a = _cut(update("i", b, "j", "b").withColumnRenamed("value", "a"))
+        # Agent effects are only cached: if lost they are recomputed from the reviewer
+        # effects of the previous round, which are checkpointed.
+        a = update("i", b, "j", "b").withColumnRenamed("value", "a").cache()
         b_new = _cut(update("j", a, "i", "a").withColumnRenamed("value", "b"))
         stats = (
             b_new.join(b.select("j", F.col("b").alias("b_old")), "j")
@@ -75,6 +77,7 @@ def reviewer_leniency(
             .agg(F.sum("f").alias("f"), F.max("d").alias("d"))
             .first()
         )
+        a.unpersist()
         b = b_new
         mu_new = (s_all - stats.f) / n_all
         moved = max(abs(mu_new - mu), stats.d or 0.0)
