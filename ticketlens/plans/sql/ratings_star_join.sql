@@ -23,5 +23,5 @@ WITH fr AS (
   SELECT md5(concat_ws('-', coalesce(CAST(review_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), 'manual')), conversation_external_id, created, reviewee_id
   FROM manual_reviews)
 SELECT fr.rating_key, fr.rating_source, fr.category_id, dc.category_name, dc.category_weight, fr.rating, fr.score,
-       fv.created_at AS review_created_at, fv.reviewee_id, fv.external_ticket_id
+       timezone('UTC', fv.created_at) AS review_created_at, fv.reviewee_id, fv.external_ticket_id
 FROM fr LEFT JOIN dc ON fr.category_id = dc.category_id LEFT JOIN fv ON fr.review_key = fv.review_key

@@ -5,5 +5,5 @@ WITH i AS (SELECT external_ticket_id, imported_at, count(*) AS snapshots, bool_o
            GROUP BY 1, 2),
      f AS (SELECT external_ticket_id, imported_at, is_closed,
                   lag(is_closed) OVER (PARTITION BY external_ticket_id ORDER BY imported_at) AS prev_closed FROM i)
-SELECT external_ticket_id, count(*) AS reopen_count, max(imported_at) AS last_reopened_at
+SELECT external_ticket_id, count(*) AS reopen_count, timezone('UTC', max(imported_at)) AS last_reopened_at
 FROM f WHERE prev_closed AND NOT is_closed GROUP BY 1
