@@ -258,3 +258,31 @@ def test_empty_list_missing_customer_and_repeated_target_ids(spark, tmp_path):
     # c.json: one matched batch row replaces both stored copies of s2.
     assert stats["c.json"] == (1, 1, 0, 2, 0)
     assert stats["b.json"] == (0, 0, 0, 0, 2)
+
+
+def test_element_listing_of_both_spellings(spark, tmp_path):
+    body = {
+        "list": [
+            {"customer": None, "subscription": {"id": "s1", "x": 1}},
+            {"subscription": None},
+            {"customer": {"id": "c"}},
+            5,
+        ],
+        "next_offset": "[1]",
+    }
+    files = [
+        ("a.json", at(1), json.dumps(body)),
+        ("b.json", at(2), repr(body)),
+        ("c.json", at(3), '{"list": [1,'),
+    ]
+    folder = run_case(spark, tmp_path, files)
+    expected = [
+        (0, True, True, 2, "s1"),
+        (1, False, True, None, None),
+        (2, True, False, None, None),
+        (3, False, False, None, None),
+    ]
+    strict = sorted((r.file_name, *tuple(r)[1:]) for r in jobs.export_scan(spark, folder).collect())
+    assert strict == [("a.json", *e) for e in expected]
+    both = sorted((r.file_name, *tuple(r)[1:]) for r in jobs.literal_export_ingest(spark, folder).collect())
+    assert both == [(f, *e) for f in ("a.json", "b.json") for e in expected]

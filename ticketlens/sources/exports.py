@@ -141,7 +141,11 @@ def list_elements(documents: DataFrame) -> DataFrame:
 
 
 def element_summary(elements: DataFrame) -> DataFrame:
-    """file_name, position, has_customer, has_subscription, subscription_key_count, subscription_id."""
+    """file_name, position, has_customer, has_subscription, subscription_key_count, subscription_id.
+
+    has_customer and has_subscription tell whether the element has the key, even with a
+    null value; the key count and id need a subscription object.
+    """
     sub = F.expr("variant_get(element, '$.subscription')")
     is_object = F.coalesce(F.expr("schema_of_variant(variant_get(element, '$.subscription'))").startswith("OBJECT"), F.lit(False))
     sub_map = F.expr("try_variant_get(element, '$.subscription', 'map<string, variant>')")
@@ -149,7 +153,7 @@ def element_summary(elements: DataFrame) -> DataFrame:
         "file_name",
         "position",
         F.expr("variant_get(element, '$.customer') IS NOT NULL").alias("has_customer"),
-        (sub.isNotNull() & is_object).alias("has_subscription"),
+        sub.isNotNull().alias("has_subscription"),
         F.when(is_object, F.size(sub_map)).cast("int").alias("subscription_key_count"),
         F.when(is_object, F.expr("try_variant_get(element, '$.subscription.id', 'string')")).alias("subscription_id"),
     )
