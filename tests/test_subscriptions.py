@@ -286,3 +286,18 @@ def test_element_listing_of_both_spellings(spark, tmp_path):
     assert strict == [("a.json", *e) for e in expected]
     both = sorted((r.file_name, *tuple(r)[1:]) for r in jobs.literal_export_ingest(spark, folder).collect())
     assert both == [(f, *e) for f in ("a.json", "b.json") for e in expected]
+
+
+def test_reloading_a_clean_batch_changes_nothing(spark, tmp_path):
+    files = [("a.json", at(1), doc({**BASE, "id": "s1"}, {**BASE, "id": "s2", "created_at": 1700000000}))]
+    folder = run_case(spark, tmp_path, files)
+    from ticketlens.jobs.subscriptions import _accepted, _new_table
+    from ticketlens.plans import subscriptions as plan
+
+    _, _, records, _ = _accepted(spark, folder)
+    root, table = _new_table(spark, "reload")
+    plan.create_table(spark, table)
+    plan.upsert_batch(spark, table, records, f"{root}/landing", f"{root}/s1")
+    first = sorted(repr(r) for r in spark.table(table).collect())
+    plan.upsert_batch(spark, table, records, f"{root}/landing", f"{root}/s2")
+    assert sorted(repr(r) for r in spark.table(table).collect()) == first

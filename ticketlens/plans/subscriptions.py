@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import utc_date
+from ticketlens.operators.relational import batch_date_bounds, date_range_filter
 from ticketlens.sources import exports
 
 # The declared columns of the subscription table, in table order, with their Spark types.
@@ -438,7 +439,10 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, landing_path
     affected partitions are read (a static filter on the partition column prunes the rest)
     and rewritten. Not atomic across partitions, and meant for a single writer.
     """
-    b = land_batch(batch, landing_path)
+    landed = land_batch(batch, landing_path)
+    # The merge source is the batch within its own date bounds (every row, since the bounds
+    # come from the batch itself); the bounds are one aggregated row.
+    b = date_range_filter(landed, PARTITION_COLUMN, batch_date_bounds(landed, PARTITION_COLUMN))
     batch_ids = b.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     held = spark.table(table).where(F.col("id").isNotNull()).select("id", PARTITION_COLUMN)
     matched = held.join(batch_ids, "id").cache()
