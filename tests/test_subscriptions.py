@@ -1,4 +1,4 @@
-"""Subscription exports: Spark jobs against the file-by-file reference, plus hand-made cases."""
+"""Subscription exports: Spark jobs against a plain-Python file-by-file load, plus hand-made cases."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests import export_reference as ref
+from tests import sequential_load as ref
 from tests.conftest import data_dir
 from ticketlens.jobs import subscriptions as jobs
 from ticketlens.plans.subscriptions import COLUMN_NAMES, JSON_KEYS
@@ -56,13 +56,13 @@ def case(request):
     return folder, ref.run(read_files(folder))
 
 
-def test_quarantine_matches_reference(spark, case):
+def test_quarantine_matches_sequential_load(spark, case):
     folder, expected = case
     got = [(r.file_name, r.reason) for r in jobs.export_quarantine(spark, folder).collect()]
     assert sorted(got) == sorted((f, reason) for f, _, reason in expected["rejected"])
 
 
-def test_physical_load_matches_reference(spark, case):
+def test_physical_load_matches_sequential_load(spark, case):
     folder, expected = case
     got = [r.asDict() for r in jobs.subscription_export_load(spark, folder).collect()]
     assert bag(got, COLUMN_NAMES) == bag(expected["table"], COLUMN_NAMES)
@@ -74,19 +74,19 @@ def test_replay_equals_physical_load(spark, case):
     assert bag(got, COLUMN_NAMES) == bag(expected["table"], COLUMN_NAMES)
 
 
-def test_merge_statistics_match_reference(spark, case):
+def test_merge_statistics_match_sequential_load(spark, case):
     folder, expected = case
     got = sorted(tuple(r) for r in jobs.merge_match(spark, folder).collect())
     assert got == sorted(expected["stats"])
 
 
-def test_stale_overwrites_match_reference(spark, case):
+def test_stale_overwrites_match_sequential_load(spark, case):
     folder, expected = case
     got = sorted(tuple(canon("", v) for v in r) for r in jobs.stale_overwrites(spark, folder).collect())
     assert got == sorted(expected["stale"])
 
 
-def test_conformed_records_match_reference(spark, case):
+def test_conformed_records_match_sequential_load(spark, case):
     folder, expected = case
     names = ["file_name", "position", *COLUMN_NAMES]
     got = [r.asDict() for r in jobs.conform_schema(spark, folder).collect()]

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands in for a null part of a surrogate key. It must stay exactly this value
-# so that keys agree with tables built by the original SQL models.
+# so that keys agree with warehouse tables already keyed by the same rule.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 # Separator placed between the parts of a surrogate key.

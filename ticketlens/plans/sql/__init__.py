@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Expected-result SQL (DuckDB dialect) stating what several queries return.
 
 Each ``<name>.sql`` file computes the same result as the job of that name directly from the
 raw tables, registered as views under their table names. Tests compare the Spark jobs with
