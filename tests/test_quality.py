@@ -20,3 +20,17 @@ def test_checks_on_damaged_input(spark):
         ("clean", "unique", 0, True),
         ("clean", "not_null", 0, True),
     ]
+
+
+def test_model_checks_report_and_signal_failure(spark):
+    import pytest
+
+    from tests.conftest import data_dir
+    from ticketlens.jobs import review
+    from ticketlens.operators.quality import ChecksFailed
+
+    report = review.model_key_checks(spark, data_dir("odd")).collect()
+    assert len(report) == 10
+    assert any(not r.passed for r in report)
+    with pytest.raises(ChecksFailed):
+        review.model_key_checks(spark, data_dir("odd"), fail=True)

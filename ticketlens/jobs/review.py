@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,9 +189,21 @@ def snapshots_without_ticket(spark, data_dir):
     return quality.check_not_null(stage_conversations(spark, data_dir), "external_ticket_id")
 
 
-def model_key_checks(spark, data_dir):
-    """The ten declared key checks over freshly built model tables."""
-    return quality.check_suite(model_tables(spark, data_dir), marts.MODEL_CHECKS)
+def model_key_checks(spark, data_dir, fail: bool = False):
+    """The ten declared key checks over freshly built model tables.
+
+    The report (one row per check) is computed once. When a check fails, an error naming
+    the failing checks is logged, and with ``fail=True`` ``ChecksFailed`` is raised.
+    """
+    report = quality.check_suite(model_tables(spark, data_dir), marts.MODEL_CHECKS)
+    rows = report.collect()
+    failed = [f"{r.model}.{r.column_name} {r.check_name}: {r.failures}" for r in rows if not r.passed]
+    if failed:
+        message = "key checks failed: " + "; ".join(failed)
+        logging.getLogger("ticketlens").error(message)
+        if fail:
+            raise quality.ChecksFailed(message)
+    return spark.createDataFrame(rows, report.schema)
 
 
 # Reports ------------------------------------------------------------------------------

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from ticketlens.operators.relational import union_all
 
 
+class ChecksFailed(Exception):
+    """Raised when at least one key check fails."""
+
+
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Each non-null value of ``col`` seen in more than one row, with its row count ``n``."""
     return (

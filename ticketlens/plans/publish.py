@@ -78,8 +78,7 @@ def publish_tables(spark: SparkSession, env: str, models: dict[str, DataFrame])
     return out
 
 
-class ChecksFailed(Exception):
-    """Raised when at least one key check of the model fails."""
+ChecksFailed = quality.ChecksFailed
 
 
 def check_models(spark: SparkSession, env: str) -> DataFrame:

@@ -101,17 +101,20 @@ def parse_documents(exports: DataFrame, allow_literals: bool = True) -> DataFram
     ``spelling`` is 'json' or 'literal' for a parsed body and null for an unparseable one.
     With ``allow_literals=False`` only strict JSON is read and nothing runs in Python.
     """
-    files = exports.select("file_name", "landed_at", "body").withColumn(
-        "doc", F.expr("try_parse_json(body)")
+    # Parsing is per document and CPU-bound: spread the files over all task slots first, so
+    # an export table stored in few large row groups is still parsed in parallel.
+    spread = exports.sparkSession.sparkContext.defaultParallelism
+    files = (
+        exports.select("file_name", "landed_at", "body")
+        .repartition(spread, "file_name")
+        .withColumn("doc", F.expr("try_parse_json(body)"))
     )
     direct = files.where(F.col("doc").isNotNull()).select(
         "file_name", "landed_at", F.lit(JSON).alias("spelling"), "doc"
     )
     rejected = files.where(F.col("doc").isNull()).select("file_name", "landed_at", "body")
     if allow_literals:
-        # Rewriting is CPU-bound per document: spread the files over all task slots.
-        spread = exports.sparkSession.sparkContext.defaultParallelism
-        rewritten = rejected.repartition(spread, "file_name").mapInPandas(_rewrite_batches, _NORMALISED_SCHEMA).select(
+        rewritten = rejected.mapInPandas(_rewrite_batches, _NORMALISED_SCHEMA).select(
             "file_name",
             "landed_at",
             "spelling",
