@@ -324,3 +324,11 @@ def dispute_prediction(spark, data_dir):
     from ticketlens.plans import learning
 
     return learning.dispute_prediction(_src(spark, data_dir, "manual_reviews"), _src(spark, data_dir, "manual_ratings"))
+
+
+def review_agreement_monthly(spark, data_dir):
+    return reports.review_agreement_monthly(
+        _src(spark, data_dir, "autoqa_ratings"),
+        _src(spark, data_dir, "manual_ratings"),
+        _src(spark, data_dir, "manual_reviews"),
+    )

@@ -8,7 +8,7 @@ under the broadcast threshold, and otherwise keeps the sort-merge plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import rating_to_score, utc_month
@@ -95,8 +95,15 @@ def auto_scores_by_ticket(autoqa_ratings: DataFrame) -> DataFrame:
     )
 
 
-def human_scores_by_ticket(manual_ratings: DataFrame, manual_reviews: DataFrame) -> DataFrame:
-    """(ticket, category, percentage) of applicable human ratings, one per matching review row."""
+def human_scores_by_ticket(
+    manual_ratings: DataFrame, manual_reviews: DataFrame, extra: dict[str, Column] | None = None
+) -> DataFrame:
+    """(ticket, category, percentage) of applicable human ratings, one per matching review row.
+
+    ``extra`` maps names to expressions over the review row (such as its workspace or
+    month) that are carried along.
+    """
+    extra = extra or {}
     ratings = (
         manual_ratings.distinct()
         .where(
@@ -107,9 +114,9 @@ def human_scores_by_ticket(manual_ratings: DataFrame, manual_reviews: DataFrame)
         .select("review_id", "category_id", rating_to_score("rating", "rating_max").alias("value"))
     )
     reviews = manual_reviews.distinct().select(
-        "review_id", F.col("conversation_external_id").alias("ticket")
+        "review_id", F.col("conversation_external_id").alias("ticket"), *[c.alias(n) for n, c in extra.items()]
     )
-    return ratings.join(reviews, "review_id").select("ticket", "category_id", "value")
+    return ratings.join(reviews, "review_id").select("ticket", "category_id", "value", *extra)
 
 
 def _paired_stats(auto: DataFrame, human: DataFrame) -> DataFrame:
@@ -138,8 +145,9 @@ def _paired_stats(auto: DataFrame, human: DataFrame) -> DataFrame:
     return a.join(m, keys)
 
 
-def _sum_abs_pair_diff(auto: DataFrame, human: DataFrame) -> DataFrame:
-    """Per (ticket, category): Σ|a − h| over all pairs, without emitting the pairs.
+def _sum_abs_pair_diff(auto: DataFrame, human: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (ticket, category) and human-side columns ``by``: Σ|a − h| over all pairs,
+    without emitting the pairs.
 
     Both sides are collapsed to (value, multiplicity); within a group, values are sorted and
     a running count and sum of automated values below each human value give that value's
@@ -154,10 +162,12 @@ def _sum_abs_pair_diff(auto: DataFrame, human: DataFrame) -> DataFrame:
     )
     m = (
         human.where(F.col("ticket").isNotNull() & F.col("category_id").isNotNull())
-        .groupBy(*keys, "value")
+        .groupBy(*keys, *by, "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .withColumn("side", F.lit(1))
     )
+    for c in by:
+        a = a.withColumn(c, F.lit(None).cast(m.schema[c].dataType))
     both = a.unionByName(m)
     is_a = F.col("side") == 0
     running = Window.partitionBy(*keys).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -179,7 +189,7 @@ def _sum_abs_pair_diff(auto: DataFrame, human: DataFrame) -> DataFrame:
     )
     return (
         both.where(F.col("side") == 1)
-        .groupBy(*keys)
+        .groupBy(*keys, *by)
         .agg(
             F.sum(F.col("cnt") * F.col("tot_n")).alias("n_pairs"),
             F.sum(F.col("cnt") * dist).alias("abs_sum"),
@@ -200,6 +210,26 @@ def auto_manual_agreement(autoqa_ratings: DataFrame, manual_ratings: DataFrame,
     )
 
 
+def review_agreement_monthly(autoqa_ratings: DataFrame, manual_ratings: DataFrame, manual_reviews: DataFrame) -> DataFrame:
+    """Monthly automated-versus-human agreement per workspace and category.
+
+    Pairs as in ``auto_manual_agreement``; each pair is dated by its human review (UTC month
+    of ``created``) and filed under that review's workspace. Tracks drift of the automated
+    reviewer against human judgement over time.
+    """
+    auto = auto_scores_by_ticket(autoqa_ratings)
+    human = human_scores_by_ticket(
+        manual_ratings, manual_reviews, {"payment_id": F.col("payment_id"), "month": utc_month("created")}
+    )
+    per_group = _sum_abs_pair_diff(auto, human, by=("payment_id", "month"))
+    return (
+        per_group.groupBy("payment_id", "category_id", "month")
+        .agg(F.sum("n_pairs").cast("long").alias("n_pairs"), F.sum("abs_sum").alias("abs_sum"))
+        .where(F.col("n_pairs") > 0)
+        .select("payment_id", "category_id", "month", "n_pairs", (F.col("abs_sum") / F.col("n_pairs")).alias("mean_abs_diff"))
+    )
+
+
 def auto_to_manual_calibration(autoqa_ratings: DataFrame, manual_ratings: DataFrame, manual_reviews: DataFrame) -> DataFrame:
     """Per category, least-squares line human = intercept + slope · auto over same-ticket pairs."""
     auto = auto_scores_by_ticket(autoqa_ratings)
