@@ -301,3 +301,26 @@ def test_reloading_a_clean_batch_changes_nothing(spark, tmp_path):
     first = sorted(repr(r) for r in spark.table(table).collect())
     plan.upsert_batch(spark, table, records, f"{root}/landing", f"{root}/s2")
     assert sorted(repr(r) for r in spark.table(table).collect()) == first
+
+
+def test_chain_of_repeated_id_dependencies(spark, tmp_path):
+    def twice(i):
+        return doc({**BASE, "id": i}, {**BASE, "id": i})
+
+    files = [
+        ("a.json", at(1), twice("x")),
+        ("b.json", at(2), doc({**BASE, "id": "x"}, {**BASE, "id": "x"}, {**BASE, "id": "y"})),
+        ("c.json", at(3), twice("y")),
+        ("d.json", at(4), doc({**BASE, "id": "y"}, {**BASE, "id": "y"}, {**BASE, "id": "z"})),
+        ("e.json", at(5), twice("z")),
+        ("f.json", at(6), twice("z")),
+    ]
+    folder = run_case(spark, tmp_path, files)
+    got = sorted((r.file_name, r.reason) for r in jobs.export_quarantine(spark, folder).collect())
+    expected = sorted((f, r) for f, _, r in ref.run(files)["rejected"])
+    # b rejected (x held), so y is new at c; c accepted, so d rejected; z new at e, held at f.
+    assert got == expected == [
+        ("b.json", "repeated_matched_id"),
+        ("d.json", "repeated_matched_id"),
+        ("f.json", "repeated_matched_id"),
+    ]

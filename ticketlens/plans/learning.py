@@ -65,6 +65,7 @@ def reviewer_leniency(
             )
         )
 
+    converged = False
     for _ in range(max_rounds):
         # Agent effects are only cached: if lost they are recomputed from the reviewer
         # effects of the previous round, which are checkpointed.
@@ -83,23 +84,27 @@ def reviewer_leniency(
         moved = max(abs(mu_new - mu), stats.d or 0.0)
         mu = mu_new
         if moved < tolerance:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"reviewer_leniency did not converge to {tolerance} in {max_rounds} rounds")
     counts = rows.groupBy(F.col("reviewer_id").alias("j")).agg(F.count(F.lit(1)).alias("reviews"))
     return counts.join(b, "j").select(F.col("j").alias("reviewer_id"), "reviews", F.col("b").alias("leniency"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """user_id and component_id (smallest id in its component) for an undirected edge list (u, v).
 
     Each round, every node takes the smallest label among itself and its neighbours, then
     jumps to its label's label (pointer jumping), which shortens long chains quickly. The
-    rounds stop when no label changes.
+    rounds stop when no label changes; labels only ever decrease, so they always stop.
     """
     both = _cut(
         edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     )
     labels = _cut(both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("label")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         spread = (
             both.join(labels.withColumnRenamed("node", "u"), "u")
             .groupBy(F.col("v").alias("node"))
@@ -120,8 +125,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         )
         changed = jumped.where(F.col("label") != F.col("old")).count()
         labels = jumped.select("node", "label")
-        if changed == 0:
-            break
     return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
 
 

@@ -236,13 +236,15 @@ def read_exports(exports_df: DataFrame) -> Exports:
     return Exports(documents, checks, records)
 
 
-def quarantine(parsed: Exports, max_rounds: int = 50) -> DataFrame:
+def quarantine(parsed: Exports) -> DataFrame:
     """Rejected files: file_name, landed_at, reason.
 
     'repeated_matched_id' depends on which earlier files were accepted, so it is resolved as
     a fixpoint: a file is rejected when an id it repeats occurs in an accepted earlier file.
     Only files that repeat an id take part, and each round is a small join over their
-    dependencies; the rounds stop when the rejected set no longer changes.
+    dependencies; the rounds stop when the rejected set no longer changes. Dependencies only
+    point to earlier files, so a file's status is final after at most as many rounds as
+    there are files before it that repeat ids: the loop always ends, with the exact answer.
     """
     ok_files = parsed.checks.where(F.col("static_reason").isNull()).select("file_name", "landed_at")
     recs = parsed.records.join(ok_files.select("file_name"), "file_name", "left_semi").where(F.col("id").isNotNull())
@@ -262,14 +264,13 @@ def quarantine(parsed: Exports, max_rounds: int = 50) -> DataFrame:
     )
     rejected = deps.sparkSession.createDataFrame([], "f string")
     previous = -1
-    for _ in range(max_rounds if not deps.isEmpty() else 0):
+    converged = deps.isEmpty()
+    while not converged:
         live = deps.join(rejected.withColumnRenamed("f", "g"), "g", "left_anti")
         new_rejected = live.select("f").distinct().cache()
         size = new_rejected.count()
-        same = size == previous and new_rejected.exceptAll(rejected).count() == 0
+        converged = size == previous and new_rejected.exceptAll(rejected).count() == 0
         rejected = new_rejected
-        if same:
-            break
         previous = size
     deps.unpersist()
     by_repeat = rejected.select(F.col("f").alias("file_name"), F.lit("repeated_matched_id").alias("repeat_reason"))
