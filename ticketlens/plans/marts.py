@@ -129,21 +129,6 @@ def fact_reviews_manual(stg_manual_reviews: DataFrame) -> DataFrame:
     )
 
 
-FACT_RATINGS_COLUMNS = [
-    "rating_key",
-    "review_key",
-    "rating_source",
-    "source_review_id",
-    "payment_id",
-    "team_id",
-    "category_id",
-    "rating_scale_score",
-    "rating",
-    "score",
-    "cause",
-]
-
-
 def auto_fact_ratings(stg_auto_ratings: DataFrame) -> DataFrame:
     tagged = tag_and_pad(stg_auto_ratings, "rating_source", AUTO, [("cause", "string")])
     return tagged.select(
