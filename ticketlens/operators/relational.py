@@ -83,10 +83,9 @@ def batch_date_bounds(df: DataFrame, col: str) -> DataFrame:
 def date_range_filter(df: DataFrame, col: str, bounds: DataFrame) -> DataFrame:
     """Rows whose ``col`` lies within the one-row ``bounds`` (inclusive on both ends).
 
-    ``bounds`` is a single aggregated row, so broadcasting it is always safe.
+    The bounds enter as scalar subqueries (Spark evaluates the one-row aggregate once and
+    merges both bounds into a single subquery), so no join is needed.
     """
-    return (
-        df.join(F.broadcast(bounds), how="cross")
-        .where(F.col(col).between(F.col("date_min"), F.col("date_max")))
-        .drop("date_min", "date_max")
-    )
+    lo = bounds.select("date_min").scalar()
+    hi = bounds.select("date_max").scalar()
+    return df.where(F.col(col).between(lo, hi))
