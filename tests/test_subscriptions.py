@@ -324,3 +324,14 @@ def test_chain_of_repeated_id_dependencies(spark, tmp_path):
         ("d.json", "repeated_matched_id"),
         ("f.json", "repeated_matched_id"),
     ]
+
+
+def test_batch_load_keeps_rejected_files_with_reason(spark, tmp_path):
+    files = [("a.json", at(1), doc(BASE)), ("b.json", at(2), "{'list': [")]
+    folder = run_case(spark, tmp_path, files)
+    before = {d.name for d in spark.catalog.listDatabases()}
+    jobs.subscription_export_load(spark, folder)
+    new = [d for d in {d.name for d in spark.catalog.listDatabases()} - before if d.startswith("subscriptions_")]
+    assert len(new) == 1
+    got = [(r.file_name, r.reason) for r in spark.table(f"{new[0]}.quarantine").collect()]
+    assert got == [("b.json", "unparseable")]

@@ -195,9 +195,13 @@ def merge_upsert(spark, data_dir):
 
 
 def subscription_export_load(spark, data_dir):
-    """Apply every accepted export file, in load order, to a new partitioned table."""
-    _, _, records, files = _accepted(spark, data_dir)
+    """Apply every accepted export file, in load order, to a new partitioned table.
+
+    Rejected files are kept, with their reason, in a ``quarantine`` table beside the target.
+    """
+    _, rejected, records, files = _accepted(spark, data_dir)
     table = _load_files(spark, records, _file_order(files), "subscriptions")
+    rejected.write.mode("overwrite").saveAsTable(table.rsplit(".", 1)[0] + ".quarantine")
     return spark.table(table).select(*subs.COLUMN_NAMES)
 
 
