@@ -335,3 +335,26 @@ def test_batch_load_keeps_rejected_files_with_reason(spark, tmp_path):
     assert len(new) == 1
     got = [(r.file_name, r.reason) for r in spark.table(f"{new[0]}.quarantine").collect()]
     assert got == [("b.json", "unparseable")]
+
+
+def test_hot_date_is_split_across_files(spark, tmp_path, monkeypatch):
+    import glob
+
+    from ticketlens.jobs.subscriptions import _new_table
+    from ticketlens.plans import subscriptions as plan
+
+    monkeypatch.setattr(plan, "ROWS_PER_FILE", 10)
+    # Invented subscriptions: 100 on one creation day, 3 on another.
+    hot = [{**BASE, "id": f"h{k}"} for k in range(100)]
+    cold = [{**BASE, "id": f"c{k}", "created_at": 1700000000} for k in range(3)]
+    folder = run_case(spark, tmp_path, [("a.json", at(1), doc(*hot, *cold))])
+    records = jobs.conform_schema(spark, folder).drop("file_name", "position")
+    root, table = _new_table(spark, "hot")
+    plan.create_table(spark, table)
+    plan.overwrite_partitions(table, records)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    location = location.replace("file:", "")
+    hot_files = glob.glob(f"{location}/created_date=2024-04-12/*.parquet")
+    cold_files = glob.glob(f"{location}/created_date=2023-11-14/*.parquet")
+    assert len(hot_files) > 1 and len(cold_files) == 1
+    assert spark.table(table).count() == 103

@@ -408,6 +408,35 @@ def stale_overwrites(records: DataFrame) -> DataFrame:
 
 # Physical table -------------------------------------------------------------------------
 
+
+# Rows per written file when a date partition is large; smaller dates get one file.
+ROWS_PER_FILE = 1_000_000
+
+
+def overwrite_partitions(table: str, rows: DataFrame) -> None:
+    """Replace the partitions of ``table`` that ``rows`` covers (dynamic partition overwrite).
+
+    Rows are spread over all task slots by (date, salt). Each date's salt range is sized from
+    its measured row count, so a date holding a large share of the rows is written by
+    several tasks, while a small date stays in one file. The per-date counts are one row per
+    calendar day.
+    """
+    spark = rows.sparkSession
+    sizes = rows.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("__rows"))
+    files = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(ROWS_PER_FILE))).cast("long")
+    salted = rows.join(sizes, PARTITION_COLUMN).withColumn(
+        "__salt", F.pmod(F.xxhash64(*COLUMN_NAMES), files)
+    )
+    spread = spark.sparkContext.defaultParallelism
+    ordered = salted.repartition(spread, PARTITION_COLUMN, "__salt").select(*COLUMN_NAMES)
+    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
+
+
 class RepeatedMatchedId(Exception):
     """A batch repeats an id that the table already holds; the batch is not applied."""
 
@@ -464,15 +493,8 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, landing_path
         F.when(F.col("__b").isNotNull(), F.col("__b")).otherwise(F.col("__t")).alias("__row")
     ).select("__row.*")
     merged.write.mode("overwrite").parquet(staging_path)
-    # Rebalance on the partition column: each date is written by one task (one file per
-    # partition) unless it is oversized, in which case adaptive execution splits it.
-    staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES).hint("rebalance", PARTITION_COLUMN)
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
+    staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES)
+    overwrite_partitions(table, staged)
     kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
     for day in sorted(set(affected) - kept):
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')")
@@ -487,10 +509,4 @@ def backfill(spark: SparkSession, table: str, records: DataFrame) -> None:
     create_table(spark, table)
     if not spark.table(table).isEmpty():
         raise ValueError(f"{table} is not empty; use upsert_batch to add files to it")
-    final = replay(records).select(*COLUMN_NAMES).hint("rebalance", PARTITION_COLUMN)
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        final.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
+    overwrite_partitions(table, replay(records).select(*COLUMN_NAMES))
