@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators import quality
 from ticketlens.plans import marts, staging
-from ticketlens.session import checkpoint_root
+from ticketlens.session import ensure_database
 
 SOURCE_DATABASE = "source"
 STAGING_LAYER = "stg"
@@ -31,11 +31,6 @@ def database_name(env: str, layer: str | None = None) -> str:
     return f"{env}_{layer.strip()}"
 
 
-def ensure_database(spark: SparkSession, name: str) -> None:
-    if not spark.catalog.databaseExists(name):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark)}/warehouse/{name}.db'")
-
-
 def register_parquet_sources(spark: SparkSession, data_dir: str, tables: list[str], database: str = SOURCE_DATABASE) -> None:
     """Expose each ``<table>.parquet`` of a folder as an external table ``database.table``."""
     ensure_database(spark, database)

@@ -65,3 +65,13 @@ def materialize(df, purpose: str):
     path = scratch_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create database ``name`` under the checkpoint root unless it exists.
+
+    Keeps managed tables out of the default warehouse folder (which is relative to the
+    working directory unless configured).
+    """
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark)}/warehouse/{name}.db'")

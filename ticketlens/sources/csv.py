@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.session import ensure_database
 from ticketlens.sources.tables import SOURCE_COLUMNS
 
 CSV_OPTIONS = {
@@ -107,7 +108,7 @@ def csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_csv_sources(spark: SparkSession, folder: str, database: str) -> list[tuple[str, str]]:
     """Register each '<name>.csv' of ``folder`` as table ``database.<name>``; other files are skipped."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     out = []
     # One row per file reaches the driver: the catalog needs one statement per table.
     for row in csv_files(spark, folder).collect():
