@@ -358,3 +358,43 @@ def test_hot_date_is_split_across_files(spark, tmp_path, monkeypatch):
     cold_files = glob.glob(f"{location}/created_date=2023-11-14/*.parquet")
     assert len(hot_files) > 1 and len(cold_files) == 1
     assert spark.table(table).count() == 103
+
+
+@pytest.mark.parametrize("split", [1, 2])
+def test_catch_up_equals_file_by_file(spark, tmp_path, split):
+    from ticketlens.jobs.subscriptions import _new_table
+    from ticketlens.plans import subscriptions as plan
+
+    def twice(i, **kw):
+        return doc({**BASE, "id": i, **kw}, {**BASE, "id": i, **kw})
+
+    files = [
+        ("a.json", at(1), doc({**BASE, "id": "s1"}, {**BASE, "id": None}, {**BASE, "id": "s3", "created_at": 1700000000})),
+        ("b.json", at(2), twice("x")),
+        ("c.json", at(3), doc({**BASE, "id": "s3", "status": "paused"}, {**BASE, "id": None})),
+        ("d.json", at(4), twice("x", mrr=1)),
+        ("e.json", at(5), doc({**BASE, "id": "x", "status": "cancelled", "created_at": 1600000000})),
+        ("f.json", at(6), twice("y")),
+        ("g.json", at(7), '{"list": ['),
+    ]
+    early = [f for f in files if f[0] in ("a.json", "b.json")[:split]]
+    late = [f for f in files if f not in early]
+    folder_early = run_case(spark, tmp_path / "early", early)
+    folder_late = run_case(spark, tmp_path / "late", late)
+    root, table = _new_table(spark, "catchup")
+    plan.create_table(spark, table)
+    _, _, records, accepted = jobs._accepted(spark, folder_early)
+    for i, name in enumerate(jobs._file_order(accepted)):
+        plan.upsert_batch(spark, table, records.where(f"file_name = '{name}'"), f"{root}/landing", f"{root}/s{i}")
+    rejected = plan.catch_up(spark, table, jobs.parsed_exports(spark, folder_late), f"{root}/catch-up")
+    expected = ref.run(files)
+    assert bag([r.asDict() for r in spark.table(table).collect()], COLUMN_NAMES) == bag(expected["table"], COLUMN_NAMES)
+    assert sorted((r.file_name, r.reason) for r in rejected.collect()) == sorted(
+        (f, r) for f, _, r in expected["rejected"] if f not in [e[0] for e in early]
+    )
+
+
+def test_catch_up_load_equals_full_load(spark, case):
+    folder, expected = case
+    got = [r.asDict() for r in jobs.subscription_catchup_load(spark, folder).collect()]
+    assert bag(got, COLUMN_NAMES) == bag(expected["table"], COLUMN_NAMES)

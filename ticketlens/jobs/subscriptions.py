@@ -213,6 +213,25 @@ def subscription_backfill(spark, data_dir):
     return spark.table(table).select(*subs.COLUMN_NAMES)
 
 
+def _subset(parsed: subs.Exports, keep) -> subs.Exports:
+    return subs.Exports(parsed.documents.where(keep), parsed.checks.where(keep), parsed.records.where(keep))
+
+
+def subscription_catchup_load(spark, data_dir, as_of: dt.datetime = AS_OF):
+    """Restore the table as of ``as_of`` in one pass, then catch up on every later file in one pass.
+
+    The result equals loading every file one at a time (``subscription_export_load``).
+    """
+    parsed = parsed_exports(spark, data_dir)
+    early = F.col("landed_at") <= F.lit(as_of)
+    before = _subset(parsed, early)
+    root, table = _new_table(spark, "catchup")
+    rejected = subs.quarantine(before)
+    subs.backfill(spark, table, subs.accepted_records(before, rejected))
+    subs.catch_up(spark, table, _subset(parsed, ~early), f"{root}/catch-up")
+    return spark.table(table).select(*subs.COLUMN_NAMES)
+
+
 def loaded_table(spark, data_dir) -> DataFrame:
     """The table the full load produces, computed in one declarative pass."""
     _, _, records, _ = _accepted(spark, data_dir)

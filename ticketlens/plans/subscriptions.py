@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions import utc_date
 from ticketlens.operators.relational import batch_date_bounds, date_range_filter
+from ticketlens.session import materialize
 from ticketlens.sources import exports
 
 # The declared columns of the subscription table, in table order, with their Spark types.
@@ -235,7 +236,7 @@ def read_exports(exports_df: DataFrame) -> Exports:
     return Exports(documents, checks, records)
 
 
-def quarantine(parsed: Exports) -> DataFrame:
+def quarantine(parsed: Exports, held_ids: DataFrame | None = None) -> DataFrame:
     """Rejected files: file_name, landed_at, reason.
 
     'repeated_matched_id' depends on which earlier files were accepted, so it is resolved as
@@ -244,6 +245,9 @@ def quarantine(parsed: Exports) -> DataFrame:
     dependencies; the rounds stop when the rejected set no longer changes. Dependencies only
     point to earlier files, so a file's status is final after at most as many rounds as
     there are files before it that repeat ids: the loop always ends, with the exact answer.
+
+    ``held_ids`` (one column ``id``) are ids a non-empty target already holds before the
+    first of these files; a file repeating one of them is always rejected.
     """
     ok_files = parsed.checks.where(F.col("static_reason").isNull()).select("file_name", "landed_at")
     recs = parsed.records.join(ok_files.select("file_name"), "file_name", "left_semi").where(F.col("id").isNotNull())
@@ -261,12 +265,18 @@ def quarantine(parsed: Exports) -> DataFrame:
         .distinct()
         .cache()
     )
-    rejected = deps.sparkSession.createDataFrame([], "f string")
+    spark = deps.sparkSession
+    base = (
+        repeated.join(held_ids.select("id").distinct(), "id").select("f").distinct().cache()
+        if held_ids is not None
+        else spark.createDataFrame([], "f string")
+    )
+    rejected = base
     previous = -1
     converged = deps.isEmpty()
     while not converged:
         live = deps.join(rejected.withColumnRenamed("f", "g"), "g", "left_anti")
-        new_rejected = live.select("f").distinct().cache()
+        new_rejected = live.select("f").unionByName(base).distinct().cache()
         size = new_rejected.count()
         converged = size == previous and new_rejected.exceptAll(rejected).count() == 0
         rejected = new_rejected
@@ -510,3 +520,41 @@ def backfill(spark: SparkSession, table: str, records: DataFrame) -> None:
     if not spark.table(table).isEmpty():
         raise ValueError(f"{table} is not empty; use upsert_batch to add files to it")
     overwrite_partitions(table, replay(records).select(*COLUMN_NAMES))
+
+
+# Arrival time (epoch seconds, 0001-01-01 UTC) given to stored rows acting as the first batch.
+EARLIEST_SECONDS = -62135596800
+
+
+def catch_up(spark: SparkSession, table: str, parsed: Exports, staging_path: str) -> DataFrame:
+    """Apply every file of ``parsed``, in load order, to a non-empty ``table`` in one pass.
+
+    Gives the table that applying the files one at a time would give. The stored rows of
+    the ids the files touch act as the first batch of a ``replay``; rows of other ids stay
+    untouched, and only the partitions holding touched ids (before or after) are rewritten.
+    Returns the rejected files with their reason.
+    """
+    held = spark.table(table).where(F.col("id").isNotNull()).select("id")
+    # Decided against the table as it stands now, before it is rewritten below.
+    rejected = materialize(quarantine(parsed, held_ids=held), "catch-up-rejected")
+    records = accepted_records(parsed, rejected).select("file_name", "landed_at", *COLUMN_NAMES)
+    new_ids = records.where(F.col("id").isNotNull()).select("id").distinct()
+    stored = spark.table(table).select(*COLUMN_NAMES)
+    old_dates = stored.where(F.col("id").isNotNull()).join(new_ids, "id", "left_semi").select(PARTITION_COLUMN)
+    # The dates touched are bounded by the calendar span of the data; they drive pruning.
+    affected = [
+        r[0] for r in records.select(PARTITION_COLUMN).union(old_dates).distinct().collect() if r[0] is not None
+    ]
+    current = stored.where(F.col(PARTITION_COLUMN).isin(affected))
+    untouched = current.join(new_ids, "id", "left_anti")
+    first_batch = current.join(new_ids, "id", "left_semi").select(
+        F.lit("").alias("file_name"), F.timestamp_seconds(F.lit(EARLIEST_SECONDS)).alias("landed_at"), *COLUMN_NAMES
+    )
+    merged = untouched.unionByName(replay(first_batch.unionByName(records)))
+    merged.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES)
+    overwrite_partitions(table, staged)
+    kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    for day in sorted(set(affected) - kept):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')")
+    return rejected
