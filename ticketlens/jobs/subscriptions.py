@@ -60,8 +60,17 @@ def literal_export_ingest(spark, data_dir):
 
 
 def export_quarantine(spark, data_dir):
-    parsed = parsed_exports(spark, data_dir)
-    return subs.quarantine(parsed)
+    """Rejected export files with the first reason found.
+
+    Only each element's id is needed to find repeated matched ids, so the elements are not
+    typed here.
+    """
+    documents = materialize(exports.parse_documents(_exports(spark, data_dir)), "export-documents")
+    checks = materialize(subs.file_checks(documents), "export-checks")
+    ids = exports.list_elements(documents).select(
+        "file_name", "landed_at", F.expr("try_variant_get(element, '$.subscription.id', 'string')").alias("id")
+    )
+    return subs.quarantine(subs.Exports(documents, checks, ids))
 
 
 def flatten_export(spark, data_dir):
