@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -171,7 +172,7 @@ def encode_pieces(
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text_column, "ids")]
     rows = documents.select(*others, F.col(text_column).alias("__text"))
-    schema = rows.drop("__text").schema.add("ids", "array<int>")
+    schema = rows.drop("__text").schema.add("ids", T.ArrayType(T.IntegerType()))
     return rows.mapInArrow(partial(_encoded, model_file=_model(model_file), add_end=add_end), schema)
 
 
@@ -182,4 +183,5 @@ def decode_pieces(encoded: DataFrame, ids_column: str = "ids", model_file: str |
     """
     others = [F.col(f"`{c}`") for c in encoded.columns if c not in (ids_column, "decoded")]
     rows = encoded.select(*others, ids_column)
-    return rows.mapInArrow(partial(_decoded, model_file=_model(model_file)), rows.schema.add("decoded", "string"))
+    schema = T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(partial(_decoded, model_file=_model(model_file)), schema)

@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.llm.decontamination import find_benchmark_passages
+from ticketlens.llm.importance import resample_by_importance
+from ticketlens.llm.language_model import score_texts, train_language_model
 from ticketlens.llm.near_duplicates import near_duplicates
+from ticketlens.llm.page_text import extract_page_text
 from ticketlens.llm.pieces import decode_pieces, encode_pieces
+from ticketlens.llm.surrogates import replace_personal_data
+from ticketlens.llm.top_products import search_top_products
+from ticketlens.llm.toxicity import learn_toxicity, score_toxicity
+from ticketlens.llm.url_filters import judge_urls
+
+#: Derives the surrogates of these example jobs; real corpora need a secret key of their own.
+SURROGATE_KEY = "example key"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +39,86 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+#: Host, path and verdict of the rules that pages are judged by.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url, with the rule that decided."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for every document the benchmark items of which it holds a passage."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(documents, _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", (F.size("benchmark_items") > 0).alias("contaminated"), "benchmark_items")
+
+
+def _toxicity_labels(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
+    return documents.join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the labelled ones."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = learn_toxicity(_toxicity_labels(spark, data_dir, documents).where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by keyed surrogates."""
+    return replace_personal_data(_table(spark, data_dir, "documents"), SURROGATE_KEY)
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word pair model of nine tenths of them."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = train_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        F.col("lm_score").alias("score"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one."""
+    embeddings = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return search_top_products(embeddings, F.col("vec_id") % 20 == 0)
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep as large a share of all documents as is good among the labelled, those most like the good ones."""
+    labels = _table(spark, data_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labelled = documents.join(labels, F.col("doc_id") == F.col("labelled"), "left").select("doc_id", "text", "quality")
+    share = labels.agg(F.avg("quality")).first()[0] or 0.0
+    return resample_by_importance(labelled, F.col("quality") == 1, share).drop("quality")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page, without menus, adverts and other parts around it."""
+    texts = extract_page_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

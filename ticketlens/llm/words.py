@@ -8,6 +8,7 @@ whole batch at once, so no Python string is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +68,23 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of all texts in order, and where each text's words start and end."""
+class Words(NamedTuple):
+    """All words of a column of texts in order."""
+
+    hashes: np.ndarray
+    #: Where each text's words begin among all words; one more than there are texts.
+    bounds: np.ndarray
+    #: First byte of each word, and the byte after its last, in the bytes of all texts.
+    starts: np.ndarray
+    ends: np.ndarray
+    #: One column for each asked prefix length in bytes; a shorter word stands for itself.
+    prefixes: np.ndarray
+
+
+def words_of(column: pa.Array | pa.ChunkedArray, prefixes: tuple[int, ...] = ()) -> Words:
+    """Split whole texts into words and hash them, and if asked their first bytes too."""
     raw, offsets = utf8(column)
-    hashes, starts = [], []
+    hashes, starts, ends, heads = [], [], [], []
     begin = 0
     while begin < len(raw):
         end = min(len(raw), begin + CHUNK_BYTES)
@@ -98,14 +112,27 @@ def word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
         a, b = np.flatnonzero(first), np.flatnonzero(last)
         power, inverse = _power_tables(max(len(part), CHUNK_BYTES))
         total = np.cumsum(_VALUES[part] * power[: len(part)], dtype=np.uint64)
-        value = total[b]
-        value[a > 0] -= total[a[a > 0] - 1]
-        hashes.append(mix(value * inverse[a]))
+        before = np.where(a > 0, total[a - 1], np.uint64(0)) if len(a) else total[:0]
+        hashes.append(mix((total[b] - before) * inverse[a]))
+        if prefixes:
+            cuts = [mix((total[np.minimum(b, a + n - 1)] - before) * inverse[a]) for n in prefixes]
+            heads.append(np.stack(cuts, axis=1))
         starts.append(a + begin)
+        ends.append(b + begin + 1)
         begin = end
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets, "left")
+    first = np.concatenate([np.zeros(0, np.int64), *starts])
+    return Words(
+        np.concatenate([np.zeros(0, np.uint64), *hashes]),
+        np.searchsorted(first, offsets, "left"),
+        first,
+        np.concatenate([np.zeros(0, np.int64), *ends]),
+        np.concatenate([np.zeros((0, len(prefixes)), np.uint64), *heads]),
+    )
+
+
+def word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of all texts in order, and where each text's words start and end."""
+    return words_of(column)[:2]
 
 
 _STEPS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
