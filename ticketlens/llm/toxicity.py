@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ticketlens.llm.words import Words, mix, shingle_hashes, slices, utf8, words_of
 
 PREFIXES = (3, 4, 5, 6)
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 #: Words in one chain; a document is read as consecutive chains.
 CHAIN = 64
 
@@ -108,11 +108,14 @@ def _probable(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _telling(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _telling(read: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
     """Which buckets occur in toxic documents far more often than chance allows."""
     seen = np.zeros((2, BUCKETS))
-    for a, b, label in zip(bounds[:-1], bounds[1:], toxic, strict=True):
-        seen[int(label), np.unique(features[a:b])] += 1
+    document = 0
+    for features, bounds in read:
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            seen[int(toxic[document]), np.unique(features[a:b])] += 1
+            document += 1
     rate = toxic.mean()
     total = np.maximum(seen.sum(axis=0), 1)
     gain = seen[1] * np.log(np.maximum(seen[1], 1e-9) / (total * rate)) + seen[0] * np.log(
@@ -121,88 +124,111 @@ def _telling(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.
     return (gain > np.log(BUCKETS)) & (seen[1] > 4 * seen[0] * rate / (1 - rate)) & (seen[1] > seen[0])
 
 
-def _first_of_copies(words: Words) -> np.ndarray:
-    """Positions of documents that aren't edited copies of an earlier one.
+def _first_of_copies(rows: pa.RecordBatch) -> np.ndarray:
+    """Positions of texts that aren't edited copies of an earlier one.
 
     Copies share most of their five-word shingles, so one of four least hashes is equal.
     Without this, all words of a much copied toxic document would look toxic.
     """
-    shingles, bounds = shingle_hashes(words.hashes, words.bounds, 5)
-    some = np.flatnonzero(np.diff(bounds))
-    least = [np.minimum.reduceat(mix(shingles + np.uint64(k)), bounds[some]) for k in range(4)] if len(some) else []
     seen: set[int] = set()
-    first = []
-    for document, keys in zip(some, np.column_stack(least).tolist() if least else [], strict=True):
-        if seen.isdisjoint(keys):
-            first.append(document)
-        seen.update(keys)
+    first, begin = [], 0
+    for part in slices(rows, "text", 1 << 20):
+        shingles, bounds = shingle_hashes(*words_of(part.column(0))[:2], 5)
+        some = np.flatnonzero(np.diff(bounds))
+        if len(some):
+            least = [np.minimum.reduceat(mix(shingles + np.uint64(k)), bounds[some]) for k in range(4)]
+            for text, keys in zip((some + begin).tolist(), np.column_stack(least).tolist(), strict=True):
+                if seen.isdisjoint(keys):
+                    first.append(text)
+                seen.update(keys)
+        begin += part.num_rows
     return np.array(first, np.int64)
 
 
-def fit_toxicity(texts: pa.Array, toxic: np.ndarray, steps: int = 80, penalty: float = 1e-3) -> ToxicityModel:
+def _training_chains(
+    read: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Chain, step, features and label of words to learn from: all chains with a toxic word, an eighth of the rest."""
+    telling = _telling(read, toxic)
+    parts, chains, document = [], 0, 0
+    for features, bounds in read:
+        if len(features):
+            here = toxic[document : document + len(bounds) - 1].astype(bool)
+            labels = telling[features].any(axis=1) & np.repeat(here, np.diff(bounds))
+            chain, step = _chains(features, bounds)
+            used = mix(np.arange(chain[-1] + 1, dtype=np.uint64)) % np.uint64(8) == 0
+            used[chain[labels]] = True
+            row, words = np.cumsum(used) - 1 + chains, used[chain]
+            parts.append((row[chain[words]], step[words], features[words], labels[words]))
+            chains += int(used.sum())
+        document += len(bounds) - 1
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def fit_toxicity(
+    texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, steps: int = 80, penalty: float = 1e-3
+) -> ToxicityModel:
     """Fit the field on labelled documents, copies counting once.
 
-    With one label only, every score is that label's share.
+    ``weights`` tell how many documents each one stands for. With one label only, every score
+    is that label's share.
     """
-    words = words_of(texts, PREFIXES)
-    first = _first_of_copies(words)
-    texts, toxic = texts.take(pa.array(first)), toxic[first]
-    words = words_of(texts, PREFIXES)
-    features, bounds = _features(words), words.bounds
+    first = _first_of_copies(pa.RecordBatch.from_arrays([texts], names=["text"]))
+    rows = pa.RecordBatch.from_arrays([texts.take(pa.array(first))], names=["text"])
+    toxic, weights = toxic[first], weights[first] * len(first) / max(weights[first].sum(), 1e-9)
     model = ToxicityModel(np.zeros(BUCKETS), np.zeros((2, 2)), np.zeros(3))
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    share = (toxic @ weights + 0.5) / (len(toxic) + 1)
     model.document[0] = np.log(share / (1 - share))
-    if not 0 < toxic.sum() < len(toxic) or not len(features):
+    if not 0 < toxic.sum() < len(toxic):
         return model
-    owner = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    labels = _telling(features, bounds, toxic)[features].any(axis=1) & toxic[owner].astype(bool)
-    chain, step = _chains(features, bounds)
-    marked = np.zeros(chain[-1] + 1, bool)
-    marked[chain[labels]] = True
-    used = marked | (mix(np.arange(len(marked), dtype=np.uint64)) % np.uint64(8) == 0)
-    row = np.cumsum(used) - 1
-    words_used = used[chain]
-    chain, step = row[chain[words_used]], step[words_used]
-    features_used, truth = features[words_used], labels[words_used].astype(float)
-    state = np.zeros((used.sum(), CHAIN), int)
-    state[chain, step] = truth.astype(int)
-    real = np.zeros(state.shape, bool)
-    real[chain, step] = True
+    read = []
+    for part in slices(rows, "text", 1 << 20):
+        words = words_of(part.column(0), PREFIXES)
+        read.append((_features(words), words.bounds))
+    chain, step, features, labels = _training_chains(read, toxic)
+    state, real = np.zeros((2, chain[-1] + 1, CHAIN), bool)
+    state[chain, step], real[chain, step] = labels, True
     observed = np.zeros((2, 2))
-    np.add.at(observed, (state[:, :-1][real[:, 1:]], state[:, 1:][real[:, 1:]]), 1)
+    np.add.at(observed, (state[:, :-1][real[:, 1:]].astype(int), state[:, 1:][real[:, 1:]].astype(int)), 1)
     model.weights += -1.0
     moments = [np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros((2, 2)), np.zeros((2, 2))]
     scores = np.full(state.shape, -np.inf)
     for k in range(1, steps + 1):
-        scores[chain, step] = model.weights[features_used].sum(axis=1)
+        scores[chain, step] = model.weights[features].sum(axis=1)
         toxic_now, pairs = _marginals(scores, model.transitions)
-        error = np.repeat(toxic_now[chain, step] - truth, features_used.shape[1])
-        slope = np.bincount(features_used.ravel(), error, BUCKETS) + penalty * (model.weights + 1.0)
+        error = np.repeat(toxic_now[chain, step] - labels, features.shape[1])
+        slope = np.bincount(features.ravel(), error, BUCKETS) + penalty * (model.weights + 1.0)
         for value, gradient, m in ((model.weights, slope, 0), (model.transitions, pairs - observed, 2)):
             moments[m] = 0.9 * moments[m] + 0.1 * gradient
             moments[m + 1] = 0.99 * moments[m + 1] + 0.01 * gradient**2
             pace = moments[m] / (1 - 0.9**k) / (np.sqrt(moments[m + 1] / (1 - 0.99**k)) + 1e-8)
             value -= (0.15 if m == 0 else 0.05) * pace
-    x = _document_features(_word_probabilities(features, bounds, model), bounds)
+    x = np.concatenate([_document_features(_word_probabilities(f, b, model), b) for f, b in read])
     model.document[:] = 0
     for _ in range(100):  # ridge regression on the bounded curve of the logistic loss, which never overshoots
         p = _probable(x @ model.document)
-        model.document += np.linalg.solve(x.T @ x / 4 + 0.5 * np.eye(3), x.T @ (toxic - p) - 0.5 * model.document)
+        slope = x.T @ (weights * (toxic - p)) - 0.5 * model.document
+        model.document += np.linalg.solve(x.T @ (x * weights[:, None]) / 4 + 0.5 * np.eye(3), slope)
     return model
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = 8_000) -> ToxicityModel:
-    """Fit on rows (text, toxic 0 or 1), at most ``sample`` of them, picked by a hash of the text.
+def learn_toxicity(labelled: DataFrame, toxic_sample: int = 1_500, clean_sample: int = 5_000) -> ToxicityModel:
+    """Fit on rows (text, toxic 0 or 1), about so many of each label at most, picked by a hash of the text.
 
     Rows without a label are left out. Texts in a repeated row count once.
     """
     rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("double").alias("toxic"))
-    share = min(1.0, sample / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct().toArrow()
-    if not picked.num_rows:
+    sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
         return ToxicityModel(np.zeros(BUCKETS), np.zeros((2, 2)), np.zeros(3))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    share = {label: min(1, (toxic_sample if label else clean_sample) / n) for label, n in sizes.items()}
+    chosen = [(F.col("toxic") == label) & (place < int(1_000_000 * part)) for label, part in share.items()]
+    picked = rows.where(reduce(lambda a, b: a | b, chosen)).distinct().toArrow()
     picked = picked.sort_by([("text", "ascending"), ("toxic", "ascending")]).combine_chunks()
-    return fit_toxicity(picked["text"].combine_chunks(), picked["toxic"].to_numpy())
+    toxic = picked["toxic"].to_numpy()
+    weights = np.array([1 / share[label] for label in toxic.tolist()])
+    return fit_toxicity(picked["text"].combine_chunks(), toxic, weights)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel, at_least: float) -> Iterator[pa.RecordBatch]:
