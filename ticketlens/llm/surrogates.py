@@ -28,7 +28,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}(?:[ .-]\d{2,4}){1,2}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
+    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?|\d[ .-])?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}(?:[ .-]\d{2,4}){1,2}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
     "person": rf"\b(?:{_TITLES['female']}|{_TITLES['male']})\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
