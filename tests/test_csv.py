@@ -91,3 +91,17 @@ def test_register_skips_other_files(spark, tmp_path):
     assert got == [("csv_test", "one"), ("csv_test", "two")]
     assert spark.table("csv_test.one").count() == 2
     assert spark.table("csv_test.two").count() == 1
+
+
+def test_ids_headers_with_spaces_and_whole_second_times_are_inferred(spark, tmp_path):
+    """A made-up export whose values only look like numbers to a cast."""
+    (tmp_path / "a.csv").write_text("ticket id,code,at,share\n1,12d,2024-01-01 00:00:00,1.5\n2,3f,2024-01-02 10:00:00,2e3\n")
+    found = {r.column_name: r.data_type for r in csv.infer_csv_schema(spark, str(tmp_path)).collect()}
+    assert found == {"ticket id": "bigint", "code": "string", "at": "timestamp", "share": "double"}
+
+
+def test_a_second_file_with_another_column_order_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv.read_csv_strings(spark, str(tmp_path)).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -55,3 +56,14 @@ def test_model_row_counts_and_keys_link(spark):
     # Root-cause rows keep the key of their rating.
     roots = t["fact_rating_rootcause_autoqa"].join(t["fact_ratings"].select("rating_key").distinct(), "rating_key")
     assert roots.count() > 0
+
+
+@pytest.mark.parametrize("job", ["ratings_star_join", "weighted_quality_score"])
+def test_ratings_are_not_shuffled_by_category(spark, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        plan = physical_plan(getattr(review, job)(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(category_id" not in plan

@@ -9,10 +9,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import sequential_load as ref
 from tests.conftest import data_dir
 from ticketlens.jobs import subscriptions as jobs
+from ticketlens.plans import subscriptions as subs
 from ticketlens.plans.subscriptions import COLUMN_NAMES, JSON_KEYS
 
 JSON_COLS = {"customer", *JSON_KEYS}
@@ -398,3 +400,37 @@ def test_catch_up_load_equals_full_load(spark, case):
     folder, expected = case
     got = [r.asDict() for r in jobs.subscription_catchup_load(spark, folder).collect()]
     assert bag(got, COLUMN_NAMES) == bag(expected["table"], COLUMN_NAMES)
+
+
+def test_documents_with_more_than_one_value_or_impossible_numbers_are_rejected(spark):
+    """Made-up documents: each differs from a valid one in a single point."""
+
+    def body(created="1700000000", extra="", after=""):
+        return f'{{"list": [{{"customer": {{}}, "subscription": {{"id": "a", "created_at": {created}{extra}}}}}]}}{after}'
+
+    bodies = {
+        "good": body(),
+        "repeated_key": body(extra=', "id": "b"'),
+        "two_documents": body(after=body()),
+        "listed_documents": body(after="," + body()),
+        "trailing_text": body(after=" end"),
+        "large_integer": body(extra=', "mrr": 99999999999999999999'),
+        "milliseconds": body(created="1700000000000"),
+        "far_epoch": body(created="100000000000000000"),
+    }
+    rows = spark.createDataFrame([(n, b) for n, b in bodies.items()], "file_name string, body string").withColumn(
+        "landed_at", F.timestamp_seconds(F.lit(0))
+    )
+    parsed = subs.read_exports(rows)
+    reasons = {r.file_name: r.static_reason for r in parsed.checks.collect()}
+    assert reasons == {
+        "good": None,
+        "repeated_key": None,
+        "two_documents": "unparseable",
+        "listed_documents": "unparseable",
+        "trailing_text": "unparseable",
+        "large_integer": "bad_type",
+        "milliseconds": "bad_epoch",
+        "far_epoch": "bad_epoch",
+    }
+    assert {r.id for r in parsed.records.where("file_name = 'repeated_key'").collect()} == {"b"}

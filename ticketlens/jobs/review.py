@@ -12,7 +12,7 @@ from ticketlens.operators import quality
 from ticketlens.operators.relational import distinct_rows, latest_per_key, tag_and_pad
 from ticketlens.plans import marts, reports, staging
 from ticketlens.plans.staging import NOT_APPLICABLE_RATING
-from ticketlens.session import use_utc
+from ticketlens.session import materialize, use_utc
 from ticketlens.sources.tables import read_table
 
 
@@ -208,14 +208,19 @@ def model_key_checks(spark, data_dir, fail: bool = False):
 
 # Reports ------------------------------------------------------------------------------
 
+def _written_categories(spark, data_dir):
+    """The category list, written first: its known small size spares the ratings a shuffle by category."""
+    return materialize(dim_category(spark, data_dir), "categories")
+
+
 def ratings_star_join(spark, data_dir):
     return reports.ratings_star_join(
-        fact_ratings(spark, data_dir), dim_category(spark, data_dir), fact_reviews(spark, data_dir)
+        fact_ratings(spark, data_dir), _written_categories(spark, data_dir), fact_reviews(spark, data_dir)
     )
 
 
 def weighted_quality_score(spark, data_dir):
-    return reports.weighted_quality_score(fact_ratings(spark, data_dir), dim_category(spark, data_dir))
+    return reports.weighted_quality_score(fact_ratings(spark, data_dir), _written_categories(spark, data_dir))
 
 
 def team_monthly_review_stats(spark, data_dir):

@@ -104,6 +104,10 @@ REASONS = [
     "repeated_matched_id",
 ]
 
+# Epoch seconds of the years 1 to 9999. The first is also the arrival time given to stored rows
+# that act as the first batch of a replay.
+EARLIEST_SECONDS, LATEST_SECONDS = -62135596800, 253402300799
+
 _NUMBER_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
 _INTEGRAL_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
@@ -136,9 +140,12 @@ def _entry_rank() -> Column:
     vtype = F.expr("schema_of_variant(value)")
     is_number = vtype.rlike(_NUMBER_PATTERN)
     digits = (vtype == "STRING") & F.expr("variant_get(value, '$', 'string')").rlike("^[0-9]+$")
+    whole = F.expr("try_variant_get(value, '$', 'bigint')").isNotNull()
+    seconds = F.expr("try_variant_get(value, '$', 'decimal(38,9)')")
+    in_range = F.coalesce(seconds.between(EARLIEST_SECONDS, LATEST_SECONDS), F.lit(False))
     fits = (
         F.when(kind == "string", vtype == "STRING")
-        .when(kind == "bigint", vtype.rlike(_INTEGRAL_PATTERN))
+        .when(kind == "bigint", vtype.rlike(_INTEGRAL_PATTERN) & whole)
         .when(kind == "double", is_number)
         .when(kind == "boolean", vtype == "BOOLEAN")
         .otherwise(F.lit(True))
@@ -146,7 +153,7 @@ def _entry_rank() -> Column:
     return (
         F.when(F.col("key") == "customer", F.lit(3))
         .when(kind.isNull() & (F.col("key") != "created_date"), F.lit(4))
-        .when((kind == "epoch") & ~(is_number | digits), F.lit(6))
+        .when((kind == "epoch") & ~((is_number | digits) & in_range), F.lit(6))
         .when(F.col("key") == "created_date", F.lit(7))
         .when((vtype != "VOID") & ~fits, F.lit(8))
     )
@@ -212,7 +219,8 @@ def conform_elements(elements: DataFrame) -> DataFrame:
             c = F.expr(f"to_json({_sub(name)})")
         elif name in EPOCH_KEYS:
             seconds = F.expr(f"try_variant_get(element, '$.subscription.{name}', 'decimal(38,9)')").cast("long")
-            c = F.timestamp_seconds(seconds)
+            # Files with other epochs are rejected; their records must not stop the load.
+            c = F.when(seconds.between(EARLIEST_SECONDS, LATEST_SECONDS), F.timestamp_seconds(seconds))
         else:
             c = F.expr(f"try_variant_get(element, '$.subscription.{name}', '{dtype}')")
         cols.append(c.cast(dtype).alias(name))
@@ -434,7 +442,8 @@ def overwrite_partitions(table: str, rows: DataFrame) -> None:
     spark = rows.sparkSession
     sizes = rows.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("__rows"))
     files = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(ROWS_PER_FILE))).cast("long")
-    salted = rows.join(sizes, PARTITION_COLUMN).withColumn(
+    sizes = sizes.withColumnRenamed(PARTITION_COLUMN, "__date")
+    salted = rows.join(sizes, F.col(PARTITION_COLUMN).eqNullSafe(F.col("__date"))).withColumn(
         "__salt", F.pmod(F.xxhash64(*COLUMN_NAMES), files)
     )
     spread = spark.sparkContext.defaultParallelism
@@ -522,10 +531,6 @@ def backfill(spark: SparkSession, table: str, records: DataFrame) -> None:
     overwrite_partitions(table, replay(records).select(*COLUMN_NAMES))
 
 
-# Arrival time (epoch seconds, 0001-01-01 UTC) given to stored rows acting as the first batch.
-EARLIEST_SECONDS = -62135596800
-
-
 def catch_up(spark: SparkSession, table: str, parsed: Exports, staging_path: str) -> DataFrame:
     """Apply every file of ``parsed``, in load order, to a non-empty ``table`` in one pass.
 

@@ -35,8 +35,12 @@ class MissingColumns(ValueError):
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of the files at ``path`` as text, named by the header."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """Every column of the files at ``path`` as text, named by the header.
+
+    A file whose header differs from the first one's makes the job fail, since its columns
+    would be read into the wrong ones.
+    """
+    return spark.read.options(**CSV_OPTIONS, inferSchema="false", enforceSchema="false").csv(path)
 
 
 def _parse(col: Column, dtype: str) -> Column:
@@ -64,13 +68,18 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 INFERENCE_ORDER = ["bigint", "double", "timestamp", "boolean"]
 
 
+# Casts also read Java's number suffixes, as in 12d, and days without a time.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_DAY_AND_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}"
+
+
 def _fits(col: Column, dtype: str) -> Column:
     if dtype == "bigint":
-        return F.expr(f"try_cast({col._jc.toString()} AS bigint)").isNotNull()
+        return col.try_cast("bigint").isNotNull()
     if dtype == "double":
-        return F.expr(f"try_cast({col._jc.toString()} AS double)").isNotNull()
+        return col.rlike(_DECIMAL) & col.try_cast("double").isNotNull()
     if dtype == "timestamp":
-        return F.expr(f"try_to_timestamp({col._jc.toString()}, '{TIMESTAMP_FORMAT}')").isNotNull()
+        return col.rlike(_DAY_AND_TIME) & col.try_cast("timestamp").isNotNull()
     return F.lower(col).isin("true", "false")
 
 

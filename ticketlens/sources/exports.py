@@ -4,7 +4,8 @@ An export file holds one document ``{"list": [{"customer": {...}, "subscription"
 ...}``. Most files are strict JSON; others are written as Python literals (single quotes,
 ``True``/``False``/``None``). Parsing happens once per file:
 
-1. Spark's strict JSON parser (``try_parse_json``) reads every body it can, into a VARIANT.
+1. Spark's strict JSON parser (``try_parse_json``) reads every body that is exactly one JSON
+   value, into a VARIANT; a body with anything after that value is not a document.
 2. Only the bodies it rejects go to Python on the executors, through ``mapInPandas``: a body
    that is valid JSON for the standard library (for instance with repeated keys), or else a
    Python literal read with ``ast.literal_eval`` — which evaluates no code — is rewritten
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The document rewriter runs on the executors; ship its code with the task so that
@@ -95,19 +96,33 @@ def _rewrite_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def _one_value(text: str) -> Column:
+    """The single JSON value that column ``text`` holds, else null.
+
+    The parser stops after the first value. Inside an array with a last element of our own,
+    whatever follows the value makes the array malformed or longer than two.
+    """
+    wrapped = f"""try_variant_get(try_parse_json(concat('[', {text}, ',"end"]')), '$', 'array<variant>')"""
+    return F.expr(
+        f"CASE WHEN size({wrapped}) = 2 AND try_variant_get({wrapped}[1], '$', 'string') = 'end' THEN {wrapped}[0] END"
+    )
+
+
 def parse_documents(exports: DataFrame, allow_literals: bool = True) -> DataFrame:
     """One row per export file: file_name, landed_at, spelling, doc (VARIANT or null).
 
     ``spelling`` is 'json' or 'literal' for a parsed body and null for an unparseable one.
     With ``allow_literals=False`` only strict JSON is read and nothing runs in Python.
     """
+    # A repeated key is valid JSON; its last value counts.
+    exports.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Parsing is per document and CPU-bound: spread the files over all task slots first, so
     # an export table stored in few large row groups is still parsed in parallel.
     spread = exports.sparkSession.sparkContext.defaultParallelism
     files = (
         exports.select("file_name", "landed_at", "body")
         .repartition(spread, "file_name")
-        .withColumn("doc", F.expr("try_parse_json(body)"))
+        .withColumn("doc", _one_value("body"))
     )
     direct = files.where(F.col("doc").isNotNull()).select(
         "file_name", "landed_at", F.lit(JSON).alias("spelling"), "doc"
@@ -118,7 +133,7 @@ def parse_documents(exports: DataFrame, allow_literals: bool = True) -> DataFram
             "file_name",
             "landed_at",
             "spelling",
-            F.expr("try_parse_json(json_text)").alias("doc"),
+            _one_value("json_text").alias("doc"),
         )
     else:
         rewritten = rejected.select(
