@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -27,10 +28,32 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Segments and pairs of pieces remembered by each Python worker before it starts afresh.
+#: Characters that often follow a word.
+MARKS = ".,;:!?)\"$#*%"
+#: Segments, and pairs of pieces, remembered by each Python worker; as many of the ones before are kept.
 REMEMBERED = 300_000
 
 
+class Remembered(dict):
+    """Results of a function by its argument. When full, results not used since it was last full go."""
+
+    def __init__(self, function: Callable, kept: Callable = lambda argument: True):
+        self.function, self.kept = function, kept
+        self.before: dict = {}
+
+    def __missing__(self, argument):
+        result = self.before.get(argument)
+        if result is None:
+            result = self.function(argument)
+            if not self.kept(argument):
+                return result
+        if len(self) >= REMEMBERED:
+            self.before = dict(self)
+            self.clear()
+        self[argument] = result
+        return result
+
+
 class PieceEncoder:
     """Encodes as the library does with the same BPE model, without sampling or extra ids."""
 
@@ -48,21 +71,24 @@ class PieceEncoder:
         self.size = len(ids)
         self.scores = {piece: model.get_score(i) for i, piece in self.texts.items()}
         self.automaton = ahocorasick.Automaton()
+        self.characters = {piece: i for i, piece in self.texts.items() if len(piece) == 1}
         for i, piece in self.texts.items():
-            self.automaton.add_word(piece, (i, len(piece)))
+            if len(piece) > 1:
+                self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         if any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
             self.segment = re.compile(r"[\s\S]+")
         else:
             joined = {c for piece in self.scores if len(piece) > 1 for c in piece}
             alone = "".join(re.escape(c) for c in "\n\t\r|0123456789" if c not in joined)
-            after_words = {b for piece in self.scores for a, b in zip(piece, piece[1:]) if a.isalnum() or a == "_"}
-            closing = "".join(re.escape(c) for c in ".,;:!?)'\"" if c not in after_words)
+            # Marks stand apart from the word before them, but for the few characters that join one.
+            joining = {a for piece in self.scores for a, b in zip(piece, piece[1:]) if b in MARKS and re.match(r"\w", a)}
+            not_joining = f"(?<![{''.join(map(re.escape, sorted(joining)))}])" * bool(joining)
             rest = f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+"
-            parts = [f"[{alone}]"] * bool(alone) + [f"{SPACE}*\\w+(?=[{closing}])"] * bool(closing) + [rest]
+            parts = [f"[{alone}]"] * bool(alone) + [f"{SPACE}*\\w+{not_joining}(?=[{re.escape(MARKS)}])", rest]
             self.segment = re.compile("|".join(parts))
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.compatible: dict[int, bool] = {}
+        self.known = Remembered(self.encode_segment, lambda segment: len(segment) <= 64)
+        self.compatible = Remembered(self.test)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging neighbours, best score first, leftmost first."""
@@ -81,24 +107,21 @@ class PieceEncoder:
         """The text of a piece; ids beyond the vocabulary stand for characters outside it."""
         return self.texts[piece] if piece < self.size else chr(piece - self.size)
 
-    def test(self, before: int, piece: int) -> bool:
-        """Whether ``piece`` can stand right after ``before`` (-1 at the start) in an encoding."""
-        pair = [self.text_of(p) for p in (before, piece) if p >= 0]
-        fits = self.merged("".join(pair)) == pair
-        if len(self.compatible) >= REMEMBERED:
-            self.compatible.clear()
-        self.compatible[before * self.size + piece] = fits
-        return fits
+    def test(self, pair: int) -> bool:
+        """Whether a piece can stand right after another (-1 at the start) in an encoding.
+
+        ``pair`` is the first one's id times the size of the vocabulary, plus the second one's.
+        """
+        parts = [self.text_of(p) for p in divmod(pair, self.size) if p >= 0]
+        return self.merged("".join(parts)) == parts
 
     def encode_segment(self, text: str) -> tuple[int, ...]:
-        # A prefix that no piece ends has a character outside the vocabulary as its last piece.
-        last = [-1] + [self.size + ord(c) for c in text]
-        size, tested, done = self.size, self.compatible.get, -1
+        # Where no longer piece fits, a prefix's last piece is its last character, maybe one outside the vocabulary.
+        size, compatible, characters, done = self.size, self.compatible, self.characters, -1
+        last = [-1] + [characters[c] if c in characters else size + ord(c) for c in text]
         for end, (piece, length) in self.automaton.iter(text):  # longest first at each end
             if end != done:
-                before = last[end + 1 - length]
-                fits = tested(before * size + piece)
-                if fits or (fits is None and self.test(before, piece)):
+                if compatible[last[end + 1 - length] * size + piece]:
                     last[end + 1] = piece
                     done = end
         ids: list[int] = []
@@ -116,17 +139,8 @@ class PieceEncoder:
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        known, out = self.known, []
-        for segment in self.segment.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(segment)
-            if ids is None:
-                ids = self.encode_segment(segment)
-                if len(segment) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[segment] = ids
-            out += ids
-        return out
+        segments = self.segment.findall(SPACE + text.replace(" ", SPACE))
+        return list(chain.from_iterable(map(self.known.__getitem__, segments)))
 
 
 @lru_cache(maxsize=2)
@@ -152,7 +166,9 @@ def _decoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.
     for batch in batches:
         for begin in range(0, batch.num_rows, 256):
             part = batch.slice(begin, 256)
-            texts = [None if ids is None else model.decode(ids) for ids in part.column(part.num_columns - 1).to_pylist()]
+            ids = part.column(part.num_columns - 1)
+            lists = np.split(ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0))[:-1])
+            texts = [model.decode(row.tolist()) if there else None for row, there in zip(lists, ids.is_valid().to_pylist())]
             columns = [*part.columns, pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "decoded"])
 
