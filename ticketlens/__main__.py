@@ -3,7 +3,8 @@
 Commands:
   build    stage, publish and rebuild the support-quality model for an environment
   check    build, then run the declared key checks; exit status 1 when any check fails
-  load     load every billing export of <data_dir> into a new partitioned table
+  load     load every billing export of <data_dir> into a new partitioned table; with --table and
+           --work, apply the exports that landed since the last run to a lasting one
   query    run one job by name and print its rows
 """
 
@@ -32,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--env", default="prod")
     parser.add_argument("--job", help="job name for the query command")
+    parser.add_argument("--table", help="lasting subscription table of the load command")
+    parser.add_argument("--work", help="lasting folder for the ledger and checkpoint of that table")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ticketlens-{args.command}").getOrCreate()
     if args.command == "build":
@@ -45,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"key checks failed: {failure}", file=sys.stderr)
             return 1
     elif args.command == "load":
-        subscriptions.subscription_export_load(spark, args.data_dir).show()
+        if args.table or args.work:
+            streams.subscription_stream_load(spark, args.data_dir, args.table, args.work).show()
+        else:
+            subscriptions.subscription_export_load(spark, args.data_dir).show()
     else:
         _job(args.job)(spark, args.data_dir).show(truncate=False)
     return 0

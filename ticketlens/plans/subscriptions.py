@@ -20,6 +20,7 @@ Two equivalent ways to get the table:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -483,9 +484,19 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, landing_path
     """Apply one landed batch to ``table`` by upsert on id.
 
     Raises ``RepeatedMatchedId`` (changing nothing) when the batch repeats an id the table
-    holds. Only the id and date columns of the table are scanned to find matches; only the
-    affected partitions are read (a static filter on the partition column prunes the rest)
-    and rewritten. Not atomic across partitions, and meant for a single writer.
+    holds. Not atomic across partitions, and meant for a single writer; a stop between the two
+    steps, or during the second, is mended by repeating ``apply_staged``.
+    """
+    apply_staged(spark, table, staging_path, stage_upsert(spark, table, batch, landing_path, staging_path))
+
+
+def stage_upsert(
+    spark: SparkSession, table: str, batch: DataFrame, landing_path: str, staging_path: str
+) -> list[dt.date]:
+    """Merge a batch with the partitions it affects, write them to ``staging_path`` and return their dates.
+
+    The table stays as it is. Only its id and date columns are scanned to find matches; only
+    the affected partitions are read (a static filter on the partition column prunes the rest).
     """
     landed = land_batch(batch, landing_path)
     # The merge source is the batch within its own date bounds (every row, since the bounds
@@ -505,13 +516,21 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, landing_path
         ]
     finally:
         matched.unpersist()
-    current = spark.table(table).where(F.col(PARTITION_COLUMN).isin(affected))
-    tb = current.select(F.col("id").alias("__tid"), F.struct(*COLUMN_NAMES).alias("__t"))
-    bb = b.select(F.col("id").alias("__bid"), F.struct(*COLUMN_NAMES).alias("__b"))
+    current = spark.table(table).where(F.col(PARTITION_COLUMN).isin(affected)).select(*COLUMN_NAMES)
+    has_id = F.col("id").isNotNull()
+    tb = current.where(has_id).select(F.col("id").alias("__tid"), F.struct(*COLUMN_NAMES).alias("__t"))
+    bb = b.where(has_id).select(F.col("id").alias("__bid"), F.struct(*COLUMN_NAMES).alias("__b"))
     merged = tb.join(bb, F.col("__tid") == F.col("__bid"), "full").select(
         F.when(F.col("__b").isNotNull(), F.col("__b")).otherwise(F.col("__t")).alias("__row")
     ).select("__row.*")
+    # Rows without an id match nothing. In the join they would all meet in one task.
+    merged = merged.unionByName(current.where(~has_id)).unionByName(b.where(~has_id).select(*COLUMN_NAMES))
     merged.write.mode("overwrite").parquet(staging_path)
+    return affected
+
+
+def apply_staged(spark: SparkSession, table: str, staging_path: str, affected: list[dt.date]) -> None:
+    """Put the staged partitions of ``stage_upsert`` in place; repeating it changes nothing more."""
     staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES)
     overwrite_partitions(table, staged)
     kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
