@@ -170,7 +170,7 @@ def test_resampling_keeps_the_share_and_prefers_the_target(spark):
     good = [(i, made_text(i, 80), True if i < 100 else None) for i in range(300)]
     junk = [(i, " ".join(f"{w}###" for w in made_text(i, 80).split()), None) for i in range(300, 400)]
     rows = spark.createDataFrame(good + junk, "doc_id long, text string, good boolean")
-    found = resample_by_importance(rows, F.col("good"), 0.75).collect()
+    found = resample_by_importance(rows, rows.where("good"), 0.75).collect()
     assert len(found) == 400 and {r.doc_id for r in found if r.kept} == set(range(300))
 
 
@@ -185,4 +185,4 @@ def test_odd_and_empty_tables(spark, empty):
     assert score_toxicity(rows, learn_toxicity(rows.withColumn("toxic", F.lit(None).cast("int")))).count() == n
     assert replace_personal_data(rows, "k").columns == rows.columns
     assert score_texts(rows, train_language_model(rows)).count() == n
-    assert resample_by_importance(rows, F.lit(None).cast("boolean"), 0.5).where("kept").count() == n // 2
+    assert resample_by_importance(rows, rows.limit(0), 0.5).where("kept").count() == n // 2

@@ -46,9 +46,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(whole, "text"):
             grams, bounds = _ngrams(batch.column(0))
             target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            counts[0] += np.bincount(grams[np.repeat(target, np.diff(bounds))], minlength=BUCKETS)
-            counts[1] += np.bincount(grams, minlength=BUCKETS)
-    seen = np.flatnonzero(counts[1])
+            of_target = np.repeat(target, np.diff(bounds))
+            counts[0] += np.bincount(grams[of_target], minlength=BUCKETS)
+            counts[1] += np.bincount(grams[~of_target], minlength=BUCKETS)
+    seen = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays(
         [pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], names=["bucket", "target", "raw"]
     )
@@ -72,15 +73,16 @@ def _gumbel(seed: int, *columns: str) -> Column:
 
 
 def resample_by_importance(
-    documents: DataFrame, is_target: Column, share: float, id_column: str = "doc_id", text_column: str = "text", seed: int = 1
+    documents: DataFrame, target: DataFrame, share: float, id_column: str = "doc_id", text_column: str = "text", seed: int = 1
 ) -> DataFrame:
-    """Mark the ``share`` of documents sampled by their likeness to those where ``is_target`` holds.
+    """Mark the ``share`` of documents sampled by their likeness to the texts of ``target``.
 
     Replaces the text column by ``log_weight``, ``sort_key`` (with noise) and ``kept``. Exactly
     the stated share of rows is kept, rounded to whole rows; equal keys go by id. Null and empty
-    texts have weight 1, so their log weight is 0. Rows with a null ``is_target`` are no target.
+    texts have weight 1, so their log weight is 0. Without target texts all weights are 1.
     """
-    texts = documents.select(F.col(text_column).alias("text"), F.coalesce(is_target, F.lit(False)).alias("target"))
+    texts = documents.select(F.col(text_column).alias("text"), F.lit(False).alias("target"))
+    texts = texts.union(target.select(text_column, F.lit(True)))
     counts = (
         texts.mapInArrow(_counted, "bucket long, target long, raw long")
         .groupBy("bucket")
@@ -91,8 +93,8 @@ def resample_by_importance(
     found[:, counts["bucket"].to_numpy()] = counts["target"].to_numpy(), counts["raw"].to_numpy()
     # The raw share of a bucket is its prior in the target, worth ten n-grams.
     raw = (found[1] + 1) / (found[1].sum() + BUCKETS)
-    target = (found[0] + 10 * raw) / (found[0].sum() + 10)
-    ratio = np.log(target / raw)
+    wanted_share = (found[0] + 10 * raw) / (found[0].sum() + 10)
+    ratio = np.log(wanted_share / raw)
 
     new = ("log_weight", "sort_key", "kept")
     others = [F.col(f"`{c}`") for c in documents.columns if c != text_column and c not in new]

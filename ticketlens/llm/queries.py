@@ -111,11 +111,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep as large a share of all documents as is good among the labelled, those most like the good ones."""
-    labels = _table(spark, data_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = documents.join(labels, F.col("doc_id") == F.col("labelled"), "left").select("doc_id", "text", "quality")
+    good = documents.join(labels.where("quality = 1"), "doc_id", "left_semi")
     share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    return resample_by_importance(labelled, F.col("quality") == 1, share).drop("quality")
+    return resample_by_importance(documents, good, share)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
