@@ -62,6 +62,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets.get(i, ())) and r.kept == (groups[i] == i) for i, r in rows.items())
 
 
+def test_texts_revised_step_by_step_are_one_group(spark):
+    """Each text is close to the one before it only, so most links are between texts that lead no bucket."""
+    rng, words, texts = random.Random(3), made_text(70, 50).split(), []
+    for _ in range(100):
+        texts.append(" ".join(words))
+        words[rng.randrange(len(words))] = rng.choice(WORDS)
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=3, similarity=0.85)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     rng = random.Random(5)
     texts = ["", "  a  b ", "▁▁x", "<s></s><0x41>", "日本 😀\x00", "a" * 500, "don't stop. 3,141|5\n\nOK"]

@@ -9,6 +9,10 @@
 3. A link counts only if the full shingle sets confirm it. What a leader didn't link elects a
    new leader among itself, until a round confirms no link.
 4. Links are merged by a distributed union-find.
+5. Leaders miss links between two other texts. So wherever a bucket still holds several groups,
+   all pairs across them are compared, in blocks of bounded size. Counts of shingles in a few
+   cells bound what two sets can share; only pairs that this can't refute need the full sets.
+   After that, every two texts with a common bucket are in one group or too different.
 
 With 32 bands of 5 slots, two texts of similarity 0.8 share a bucket with probability
 0.999997, of 0.85 with 0.99999999.
@@ -28,6 +32,9 @@ from ticketlens.llm.superminhash import signatures
 from ticketlens.llm.words import distinct_sets, mix, shingle_hashes, slices, word_hashes
 from ticketlens.session import materialize
 
+#: Cells in which a set's shingles are counted, and nodes in a block of a bucket.
+CELLS, BLOCK = 256, 256
+
 
 def _text_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text, their bounds, and one key for each whole set."""
@@ -65,7 +72,73 @@ def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             sets, bounds, keys = _text_sets(batch.column(1), words)
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))
             same = pa.array(keys.view(np.int64) == batch.column(0).to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["node", "shingles"]).filter(same)
+            cells = pa.array([_cells(sets[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, cells], names=["node", "shingles", "cells"]).filter(same)
+
+
+def _cells(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each cell, at most 255."""
+    counts = np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _possible(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of nodes of different groups, one from each block, that may be similar enough."""
+    for batch in batches:
+        found = [np.zeros((2, 0), np.int64)]
+        for row in range(batch.num_rows):
+            sides = []
+            for column in batch.columns:
+                members = column[row].values
+                node, n, root = (members.field(k).to_numpy() for k in ("node", "n", "root"))
+                cells = np.frombuffer(b"".join(members.field("cells").to_pylist()), np.uint8).reshape(-1, CELLS)
+                sides.append((node, n, root, cells, n - cells.sum(axis=1, dtype=np.int64)))
+            (a, n_a, root_a, cells_a, more_a), (b, n_b, root_b, cells_b, more_b) = sides
+            close = np.minimum.outer(n_a, n_b) >= (similarity - 1e-12) * np.maximum.outer(n_a, n_b)
+            x, y = np.nonzero(close & (root_a[:, None] != root_b))
+            for begin in range(0, len(x), 1 << 14):
+                i, j = x[begin : begin + (1 << 14)], y[begin : begin + (1 << 14)]
+                common = np.minimum(cells_a[i], cells_b[j]).sum(axis=1, dtype=np.int64) + np.minimum(more_a[i], more_b[j])
+                maybe = common >= (similarity - 1e-12) * (n_a[i] + n_b[j] - common)
+                found.append(np.sort(np.stack([a[i[maybe]], b[j[maybe]]]), axis=0))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["node", "leader"])
+
+
+def _across_groups(entries: DataFrame, roots: DataFrame | None, cells: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of nodes that share a bucket but no group and may be similar enough.
+
+    The nodes of each bucket are dealt into blocks, and blocks are compared with each other. A
+    group that fills blocks of its own is never compared with itself.
+    """
+    members = entries.select("bucket", "node", "n")
+    if roots is None:
+        members = members.withColumn("root", F.col("node"))
+    else:
+        members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    held = materialize(members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("own")), "held")
+    mixed = held.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum(F.when(F.col("own") < BLOCK, F.col("own"))).alias("rest")
+    )
+    large = held.where(F.col("own") >= BLOCK).withColumn("home", F.col("root"))
+    parts = F.ceil(F.coalesce("own", "rest") / BLOCK)
+    blocks = (
+        members.join(mixed.where("groups > 1"), "bucket")
+        .join(large, ["bucket", "root"], "left")
+        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+        .join(cells, "node")
+        .groupBy("bucket", "home", "part")
+        .agg(F.collect_list(F.struct("node", "n", "root", "cells")).alias("members"))
+        .withColumn("block", F.monotonically_increasing_id())
+    )
+    blocks = materialize(blocks, "blocks")
+    a = blocks.select("bucket", F.col("block").alias("a"), F.col("home").alias("home_a"))
+    b = blocks.select("bucket", F.col("block").alias("b"), F.col("home").alias("home_b"))
+    beside = a.join(b, "bucket").where("a <= b and (home_a is null or home_b is null or home_a <> home_b)").select("a", "b")
+    left = blocks.select(F.col("block").alias("a"), F.col("members").alias("left"))
+    right = blocks.select(F.col("block").alias("b"), F.col("members").alias("right"))
+    sides = beside.join(left, "a").join(right, "b").select("left", "right")
+    return sides.mapInArrow(partial(_possible, similarity=similarity), "node long, leader long").where("node <> leader").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -132,13 +205,22 @@ def near_duplicates(
     asked = entries.select("node").distinct().join(sets.select("node", "id"), "node")
     named = texts.join(asked.withColumnRenamed("id", "asked"), F.col("id").eqNullSafe(F.col("asked")))
     shingles = materialize(
-        named.select("node", "text").mapInArrow(partial(_shingled, words=words), "node long, shingles array<long>"),
+        named.select("node", "text").mapInArrow(partial(_shingled, words=words), "node long, shingles array<long>, cells binary"),
         "shingles",
     )
+    cells = shingles.select("node", "cells").dropDuplicates(["node"])
+    shingles = shingles.drop("cells")
     theirs = shingles.select(F.col("node").alias("leader"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     alike = common >= F.lit(similarity - 1e-12) * (F.size("shingles") + F.size("others") - common)
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(theirs, "leader").join(shingles, "node")
+        return materialize(both.where(alike).select("node", "leader").distinct(), "confirmed")
+
+    def joined(links: DataFrame) -> DataFrame:
+        return components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+
     links = None
     while True:
         leaders = waiting.groupBy("bucket").agg(F.max(F.struct("weight", "node", "n")).alias("top"))
@@ -149,19 +231,20 @@ def near_duplicates(
             "led",
         )
         close = F.least("n", "leader_n") >= F.lit(similarity - 1e-12) * F.greatest("n", "leader_n")
-        pairs = led.where(close).select("node", "leader").distinct()
-        found = materialize(
-            pairs.join(theirs, "leader").join(shingles, "node").where(alike).select("node", "leader").distinct(),
-            "confirmed",
-        )
+        found = confirmed(led.where(close).select("node", "leader").distinct())
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         waiting = led.join(found, ["node", "leader"], "left_anti").select("bucket", "node", "n", "weight")
 
+    roots = None if links is None else joined(links)
+    found = confirmed(materialize(_across_groups(entries, roots, cells, similarity), "across"))
+    if not found.isEmpty():
+        links = found if links is None else links.union(found)
+        roots = joined(links)
+
     groups = sets.select("node", "id")
-    if links is not None:
-        roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    if roots is not None:
         groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         smallest = groups.groupBy("root").agg(F.min("id").alias("component_id"))
         groups = groups.join(smallest, "root").select("node", "component_id")
