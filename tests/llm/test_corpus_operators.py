@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -107,6 +108,16 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert {r.doc_id: r.benchmark_items for r in found.collect()} == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_passages_with_a_fifth_of_the_words_replaced_anywhere(spark):
+    item, texts = made_text(41, 15).split(), []
+    for n in (1, 2, 3):
+        for places in combinations(range(15), n):
+            texts.append(" ".join(["before", *("OTHER" if k in places else w for k, w in enumerate(item)), "after"]))
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = find_benchmark_passages(spark.createDataFrame([(t,) for t in texts], "text string"), benchmark)
+    assert found.where("size(benchmark_items) = 1").count() == len(texts) == 575
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = random.Random(6)
     rows = []

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ticketlens.llm.words import mix, slices, words_of
 from ticketlens.session import materialize
 
-#: Places of the words that count, from the first word of a run.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 7, 9))
+#: Places of the words that count, from the first word of a run. Wherever a fifth of the words of
+#: a run of 12 to 17 or 20 words is replaced, at least one mask fits between them.
+MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 7, 9), (0, 1, 2, 6, 9, 10), (0, 1, 2, 3, 4, 5))
 #: Bits of the filter that documents' hashes pass before the join: 4 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 25
 
@@ -66,12 +67,11 @@ def _hits(batches: Iterator[pa.RecordBatch], listed: np.ndarray) -> Iterator[pa.
 
 
 def best_overlap(same: np.ndarray, share: float) -> int:
-    """Length of the best run of which at least about ``share`` is true, starting and ending with true."""
+    """Length of the longest run of which at least ``share`` is true."""
     gain = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - share, -share))])
-    low = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - low))
-    begin = int(np.flatnonzero(gain[: end + 1] == low[end])[0])
-    return end - begin
+    # A run reaches the share if the gain at its end is no lower than at its begin.
+    begins = np.searchsorted(-np.minimum.accumulate(gain), -gain - 1e-9)
+    return int(np.max(np.arange(len(gain)) - begins))
 
 
 def _verified(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Add ``benchmark_items``, the ids of items of which a document holds a passage.
 
-    A passage is a run of at least ``min_words`` words of which about ``share`` stand in the
+    A passage is a run of at least ``min_words`` words of which at least ``share`` stand in the
     same order and distance in both texts. Null and empty texts hold none, nor do items without
     an id or shorter than a passage give any. All rows and columns stay; a column already named
     ``benchmark_items`` is replaced. The array is empty for clean documents.
