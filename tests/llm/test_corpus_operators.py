@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -145,6 +146,19 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert len(card) == 16 and sum(card[1::2] + [d * 2 // 10 + d * 2 % 10 for d in card[::2]]) % 10 == 0
 
 
+def test_secrets_in_any_case_and_quotes_and_addresses_after_phone_numbers(spark):
+    key = "9233A8EC" * 5  # made up for the test, as are all values below
+    texts = [f'TOKEN = "{key}"', 'password = "hunter-two"', '{"Secret": "abcdefgh"}', key, "+1 (826) 555-4081 190.137.223.204"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = {r.i: r.text for r in replace_personal_data(rows, "k").collect()}
+    assert re.fullmatch('TOKEN = "[0-9A-F]{40}"', found[0]) and key not in found[0]
+    assert re.fullmatch('password = "[a-z]{6}-[a-z]{3}"', found[1]) and "hunter" not in found[1]
+    assert re.fullmatch('{"Secret": "[a-z]{8}"}', found[2]) and "abcdefgh" not in found[2]
+    assert re.fullmatch("[0-9A-F]{40}", found[3]) and found[3] != key
+    assert re.fullmatch(r"\+\d \(\d{3}\) \d{3}-\d{4} \d+(\.\d+){3}", found[4])
+    assert "555-4081" not in found[4] and "137.223" not in found[4]
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-30, 30, (300, 8)) / 64

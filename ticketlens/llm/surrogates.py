@@ -20,20 +20,21 @@ _TITLES = {
     "female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа",
     "male": "Mr|Herr|Monsieur|Señor|Sr|господин",
 }
+_KEYWORDS = "(?i:password|passwd|secret|token|api_key)"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 #: What is found, in the order in which types are tried at each place.
 PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}",
-    "secret": r"\b(?:password|passwd|secret|token|api_key)\s?[=:]\s?[^\s\"']{6,}|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b[0-9a-f]{40}\b",
+    "secret": rf"\b{_KEYWORDS}[\"']?\s?[=:]\s?[\"']?[^\s\"']{{6,}}|\b(?:AKIA|ASIA)[0-9A-Z]{{16}}\b|\b[0-9a-fA-F]{{40}}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?|\d[ .-])?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}(?:[ .-]\d{2,4}){1,2}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
+    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?|\d[ .-])?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}(?:[ .-]\d{2,4}){1,2}(?![\w-]|\.\d)|(?<!\w)\+\d{8,15}(?!\w)",
     "person": rf"\b(?:{_TITLES['female']}|{_TITLES['male']})\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: A text without a digit, an @ or one of these holds no entity; that is cheap to see.
-_HINTS = "password passwd secret token api_key Mr Ms Miss Frau Madame Mme Herr Monsieur Señor Sr госпо".split()
+#: A text without a digit, an @, a keyword or one of these holds no entity; that is cheap to see.
+_HINTS = "Mr Ms Miss Frau Madame Mme Herr Monsieur Señor Sr госпо".split()
 
 _GIVEN = {
     "female": "Anna Clara Elena Emma Julia Laura Lena Lucia Maria Marta Nina Nora Olga Paula Sara Vera",
@@ -65,14 +66,14 @@ def _pick(words: str, number: Column) -> Column:
 
 def _like(text: Column, digest: Column) -> Column:
     """Each digit, small and capital letter becomes another of its kind; a hexadecimal text stays one."""
-    hexadecimal = text.rlike("^[0-9a-f]+$")
+    hexadecimal = text.rlike("^[0-9a-fA-F]+$")
 
     def letter(c: Column, i: Column) -> Column:
         small = F.when(hexadecimal, F.char(_draw(digest, i, 6) + 97)).otherwise(F.char(_draw(digest, i, 26) + 97))
         return (
             F.when(c.rlike("[0-9]"), _draw(digest, i, 10).cast("string"))
             .when(c.rlike("[a-z]"), small)
-            .when(c.rlike("[A-Z]"), F.char(_draw(digest, i, 26) + 65))
+            .when(c.rlike("[A-Z]"), F.upper(small))
             .when(c.rlike(r"\p{IsCyrillic}"), F.when(c.rlike(r"\p{Lu}"), F.upper(_pick("а б в г д е и к", _draw(digest, i, 8)))).otherwise(_pick("а б в г д е и к", _draw(digest, i, 8))))
             .when(c.rlike(r"\p{L}"), F.char(_draw(digest, i, 26) + F.when(c.rlike(r"\p{Lu}"), 65).otherwise(97)))
             .otherwise(c)
@@ -131,7 +132,7 @@ def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Co
     domain_digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("domain"), domain), 512)
     host, end = F.regexp_extract(domain, r"^(.*)\.", 1), F.substring_index(domain, ".", -1)
     octets = F.concat_ws(".", *[(_draw(digest, F.lit(5 * i), 254) + 1).cast("string") for i in range(4)])
-    label = F.regexp_extract(canonical, r"^(?:\w+\s?[=:]\s?|AKIA|ASIA)?", 0)
+    label = F.regexp_extract(canonical, r"^(?:\w+[\"']?\s?[=:]\s?[\"']?|AKIA|ASIA)?", 0)
     return (
         F.when(kind == "email", F.concat(_like(local, digest), F.lit("@"), _like(host, domain_digest), F.lit("."), end))
         .when(kind == "ip", octets)
@@ -159,7 +160,7 @@ def _in_format(kind: Column, entity: Column, surrogate: Column) -> Column:
 
 
 def _entities(text: Column) -> Column:
-    hinted = reduce(lambda a, b: a | b, [text.contains(word) for word in _HINTS], text.rlike("[0-9@]"))
+    hinted = reduce(lambda a, b: a | b, [text.contains(word) for word in _HINTS], text.rlike(f"[0-9@]|{_KEYWORDS}"))
     return F.when(hinted, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
 
 
