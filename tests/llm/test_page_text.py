@@ -29,6 +29,16 @@ def test_pages_without_landmarks_and_damaged_pages():
     assert text_of("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>") == "a\nb\nc\nd"
 
 
+def test_only_what_an_element_is_leaves_it_out():
+    assert text_of('<div><p style="overflow:hidden">a</p><p title="The hidden garden">b</p><p data-role="nav">c</p><p>d</p></div>') == "a\nb\nc\nd"
+    assert text_of("<div><p>a</p><p hidden>b</p><p HIDDEN=''>c</p><p class=promo>d</p></div>") == "a"
+    assert text_of('<p>Top</p><div class="has-sidebar"><p>Text</p><div class="sidebar">More</div></div>') == "Top\nText"
+    wrapped = '<p>Top</p><div class="sidebar-layout"><p>x</p><article><p>Text</p><p class="share">Share</p></article></div>'
+    assert text_of(wrapped) == "Text"
+    assert text_of(wrapped.replace("article>", "main>")) == "Text"
+    assert text_of('<article>Text</article><div class="related"><article>Other</article></div>') == "Text"
+
+
 def test_alignment_keeps_order_and_skips_what_only_one_page_has():
     short, _ = layout(read_blocks("<div><h1>a</h1><p>b</p></div>")[0])
     longer, _ = layout(read_blocks("<div><ul><li>x</li></ul><h1>a</h1><pre>y</pre><p>b</p></div>")[0])

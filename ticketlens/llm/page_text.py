@@ -26,7 +26,9 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[/!?][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""",
     re.S,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: Class names that begin so tell what an element holds or lacks, not what it is.
+_HOLDS = re.compile(r"(?:has|have|with|without|no)[-_]\S*")
 _RAW = {name: re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I) for name in ("script", "style", "textarea", "title", "iframe", "noscript")}
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -61,26 +63,39 @@ class _Node:
         return self.children[-1]
 
 
-def _left_out(tag: str, attributes: str, in_main: bool, by_class: bool) -> bool:
+#: Whether an element is left out: not at all, because of its names, or whatever it holds.
+_KEPT, _BY_NAME, _WHOLLY = range(3)
+
+
+def _left_out(tag: str, attributes: str, in_main: bool, by_class: bool) -> int:
     if tag in _LEFT_OUT or (tag == "header" and not in_main):
-        return True
+        return _WHOLLY
     if not by_class or not attributes or tag in ("html", "body", "main", "article"):
-        return False
-    for match in _NAMED.finditer(attributes):
-        if match[0].lower() == "hidden":
-            return True
-        words = set(re.split(r"[^a-z]+", (match[1] or match[2] or match[3] or "").lower()))
-        if words & _NAMES_LEFT_OUT or (words & _HEADERS and not in_main):
-            return True
-    return False
+        return _KEPT
+    out = _KEPT
+    for match in _ATTRIBUTE.finditer(attributes):
+        name = match[1].lower()
+        if name == "hidden":
+            return _WHOLLY
+        if name in ("class", "id", "role"):
+            value = _HOLDS.sub(" ", (match[2] or match[3] or match[4] or "").lower())
+            words = set(re.split(r"[^a-z]+", value))
+            if words & _NAMES_LEFT_OUT or (words & _HEADERS and not in_main):
+                out = _BY_NAME
+    return out
 
 
 def read_blocks(html: str, by_class: bool = True) -> tuple[_Node, list[tuple[_Node, str]]]:
-    """The page's tree and its blocks of text in page order, each with its node."""
+    """The page's tree and its blocks of text in page order, each with its node.
+
+    An article in an element that is left out by its names is read only if no other is found,
+    since such an element may be a wrapper of the whole page or a list of other articles.
+    """
     root = _Node("")
-    # Each open element: tag, node, whether it is left out, whether it is in the main part.
-    stack: list[tuple[str, _Node, bool, bool]] = [("", root, False, False)]
-    blocks: list[tuple[_Node, str, bool]] = []
+    # Each open element: tag, node, how it is left out, and its part: 0 outside of the main part,
+    # 1 in an article within an element left out by its names, 2 in the main part.
+    stack: list[tuple[str, _Node, int, int]] = [("", root, _KEPT, 0)]
+    blocks: list[tuple[_Node, str, int]] = []
     parts: list[str] = []
 
     def flush() -> None:
@@ -124,16 +139,18 @@ def read_blocks(html: str, by_class: bool = True) -> tuple[_Node, list[tuple[_No
                 break
             if stack[depth][0] in _BLOCKS:
                 break
-        _, node, out, in_main = stack[-1]
-        out = out or _left_out(tag, match[3], in_main, by_class)
-        in_main = in_main or tag in _MAIN
+        _, node, out, part = stack[-1]
+        if tag in _MAIN and not part and out != _WHOLLY:
+            part = 1 if out and tag == "article" else 2
+            out = _KEPT
+        out = max(out, _left_out(tag, match[3], part > 0, by_class))
         if tag in _BLOCKS and not out:
             node = node.child(tag)
         if not match[0].endswith("/>") or tag in _BLOCKS:
-            stack.append((tag, node, out, in_main))
+            stack.append((tag, node, out, part))
     flush()
-    in_main = [(node, text) for node, text, main in blocks if main]
-    found = in_main or [(node, text) for node, text, _ in blocks]
+    best = max((part for _, _, part in blocks), default=0)
+    found = [(node, text) for node, text, part in blocks if part == best]
     return (root, found) if found or not by_class else read_blocks(html, by_class=False)
 
 
