@@ -28,9 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicates keep the document with the smallest id; five words, similarity 0.8."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicates keep one row, that with the smallest id; five words, similarity 0.8.
+
+    Ids may be missing or stand for several texts, so rows are told apart by id and text. Rows
+    without an id are kept only if no copy has one. Rows without words are no copies and stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    found = near_duplicates(docs.select(key.alias("__key"), "text"), "__key").where("n_shingles > 0")
+    copies = found.groupBy("__key").agg(F.first("kept").alias("__kept"), F.count(F.lit(1)).alias("__rows"))
+    copies = materialize(copies.where("__rows > 1 or not __kept"), "copies")
+    marked = docs.withColumn("__key", key).join(copies, "__key", "left")
+    repeated = marked.where("__kept").dropDuplicates(["__key"])
+    return marked.where("__kept is null").union(repeated).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from corpus_pipeline import keep_one_of_each_group
 from ticketlens.llm.decontamination import find_benchmark_passages
 from ticketlens.llm.importance import resample_by_importance
 from ticketlens.llm.language_model import score_texts, train_language_model
@@ -64,6 +65,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets.get(i, ())) and r.kept == (groups[i] == i) for i, r in rows.items())
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (made_text(80 + k, 60) for k in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, ""), (4, ""), (None, None)]
+    found = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    expected = [(1, a), (2, b), (3, c), (None, d), (4, ""), (4, ""), (None, None)]
+    assert Counter(tuple(r) for r in found.collect()) == Counter(expected)
+
+
 def test_texts_revised_step_by_step_are_one_group(spark):
     """Each text is close to the one before it only, so most links are between texts that lead no bucket."""
     rng, words, texts = random.Random(3), made_text(70, 50).split(), []
