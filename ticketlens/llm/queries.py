@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketlens.llm.decontamination import find_benchmark_passages
 from ticketlens.llm.importance import resample_by_importance
 from ticketlens.llm.language_model import score_texts, train_language_model
+from ticketlens.llm.licences import scan_licences
 from ticketlens.llm.near_duplicates import near_duplicates
 from ticketlens.llm.page_text import extract_page_text
 from ticketlens.llm.pieces import decode_pieces, encode_pieces
@@ -122,3 +123,28 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page, without menus, adverts and other parts around it."""
     texts = extract_page_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Share of a notice's words that must be found to name its licence.
+NOTICE_SHARE = 0.8
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names in a phrase or by most of a notice, and where phrases stand.
+
+    ``score`` is 1 where a phrase stands, else the greatest share of a notice that was found.
+    """
+    found = scan_licences(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    notices = F.filter("notices", lambda n: n["share"] >= NOTICE_SHARE)
+    by_phrase = F.array_sort(F.array_distinct("phrases.label"))
+    by_any = F.array_sort(F.array_union("phrases.label", notices["label"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        F.array_join(by_phrase, ",").alias("base_labels"),
+        F.array_join(by_any, ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )

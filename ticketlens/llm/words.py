@@ -1,8 +1,9 @@
 """Words of whole texts as 64-bit hashes, computed over Arrow string buffers.
 
 A word is a run of bytes other than space and the control characters 0x09 to 0x0D, with A-Z
-lower-cased; all other characters stay as they are. Hashing works on the UTF-8 bytes of a
-whole batch at once, so no Python string is made per word.
+lower-cased; all other characters stay as they are. Callers may name other bytes that part
+words, or keep the case. Hashing works on the UTF-8 bytes of a whole batch at once, so no
+Python string is made per word.
 """
 
 from __future__ import annotations
@@ -31,13 +32,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    lower = np.arange(256, dtype=np.uint64)
-    lower[65:91] += np.uint64(32)
-    return mix((lower + np.uint64(1)) * np.uint64(_BASE))
+def _byte_values(same_case: bool) -> np.ndarray:
+    values = np.arange(256, dtype=np.uint64)
+    if not same_case:
+        values[65:91] += np.uint64(32)
+    return mix((values + np.uint64(1)) * np.uint64(_BASE))
 
 
-_VALUES = _byte_values()
+#: Value of each byte, with A-Z lower-cased and as it is.
+_VALUES = [_byte_values(same_case) for same_case in (False, True)]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -81,26 +84,32 @@ class Words(NamedTuple):
     prefixes: np.ndarray
 
 
-def words_of(column: pa.Array | pa.ChunkedArray, prefixes: tuple[int, ...] = ()) -> Words:
-    """Split whole texts into words and hash them, and if asked their first bytes too."""
+def words_of(
+    column: pa.Array | pa.ChunkedArray, prefixes: tuple[int, ...] = (), breaks: np.ndarray = _SPACE, same_case: bool = False
+) -> Words:
+    """Split whole texts into words and hash them, and if asked their first bytes too.
+
+    ``breaks`` tells for each of the 256 bytes whether it parts words; ``same_case`` keeps A-Z apart from a-z.
+    """
+    values = _VALUES[same_case]
     raw, offsets = utf8(column)
     hashes, starts, ends, heads = [], [], [], []
     begin = 0
     while begin < len(raw):
         end = min(len(raw), begin + CHUNK_BYTES)
         if end < len(raw):  # cut at white space or at the end of a text, never inside a word
-            spaces = np.flatnonzero(_SPACE[raw[begin:end]])
+            spaces = np.flatnonzero(breaks[raw[begin:end]])
             last_text = int(offsets[np.searchsorted(offsets, end, "right") - 1])
             cut = max(begin + int(spaces[-1]) + 1 if len(spaces) else 0, last_text)
             if cut <= begin:  # one very long word: take it whole
-                following = np.flatnonzero(_SPACE[raw[end:]])
+                following = np.flatnonzero(breaks[raw[end:]])
                 cut = min(
                     end + int(following[0]) if len(following) else len(raw),
                     int(offsets[np.searchsorted(offsets, end, "left")]),
                 )
             end = max(cut, begin + 1)
         part = raw[begin:end]
-        solid = ~_SPACE[part]
+        solid = ~breaks[part]
         first = solid.copy()
         first[1:] &= ~solid[:-1]
         last = solid.copy()
@@ -111,7 +120,7 @@ def words_of(column: pa.Array | pa.ChunkedArray, prefixes: tuple[int, ...] = ())
         last[inner - 1] = solid[inner - 1]
         a, b = np.flatnonzero(first), np.flatnonzero(last)
         power, inverse = _power_tables(max(len(part), CHUNK_BYTES))
-        total = np.cumsum(_VALUES[part] * power[: len(part)], dtype=np.uint64)
+        total = np.cumsum(values[part] * power[: len(part)], dtype=np.uint64)
         before = np.where(a > 0, total[a - 1], np.uint64(0)) if len(a) else total[:0]
         hashes.append(mix((total[b] - before) * inverse[a]))
         if prefixes:
