@@ -42,6 +42,20 @@ def odd_rows(spark):
     )
 
 
+def test_series_of_revisions_stay_one_group(spark):
+    """Each text is a revision of the one before, so the first and last have little in common."""
+    rng, texts = random.Random(9), {}
+    for series in range(4):
+        words = made_text(series + 50, 150).split()
+        for revision in range(60):
+            words[rng.randrange(len(words))] = rng.choice(WORDS) + str(revision)
+            words[rng.randrange(len(words))] = rng.choice(WORDS) + str(revision)
+            texts[series * 100 + revision] = " ".join(words)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_duplicates(rows, words=3, similarity=0.85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 100 * 100 for i in texts}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), {}
     for group in range(12):

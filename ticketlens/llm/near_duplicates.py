@@ -4,15 +4,17 @@
    sets are one node from here on, so exact copies cost one comparison in all.
 2. Nodes that agree on all slots of a band share a bucket. In each bucket, every node is
    compared with one leader: the node whose buckets are the fullest. In a group of edited
-   copies that is the text closest to all others, so one comparison a node joins the group,
-   and the number of comparisons grows with the nodes, never with their pairs.
-3. A link counts only if the full shingle sets confirm it. What a leader didn't link elects a
-   new leader among itself, until a round confirms no link.
-4. Links are merged by a distributed union-find.
-5. Leaders miss links between two other texts. So wherever a bucket still holds several groups,
-   all pairs across them are compared, in blocks of bounded size. Counts of shingles in a few
-   cells bound what two sets can share; only pairs that this can't refute need the full sets.
-   After that, every two texts with a common bucket are in one group or too different.
+   copies that is the text closest to all others, so one comparison a node joins most of the
+   group, and the number of comparisons grows with the nodes, never with their pairs.
+3. A link counts only if the full shingle sets confirm it. Links are merged by a distributed
+   union-find.
+4. Nodes outside the largest group of a bucket are then compared with one member of that group.
+   Each bucket draws a member of its own, so a node meets as many of them as it has buckets.
+   Buckets whose groups have merged draw again.
+5. Where a bucket still holds several groups, all pairs across them are compared, in blocks of
+   bounded size. Counts of shingles in a few cells bound what two sets can share; only pairs
+   that this can't refute need the full sets. After that, every two texts with a common bucket
+   are in one group or too different.
 
 With 32 bands of 5 slots, two texts of similarity 0.8 share a bucket with probability
 0.999997, of 0.85 with 0.99999999.
@@ -105,17 +107,19 @@ def _possible(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["node", "leader"])
 
 
-def _across_groups(entries: DataFrame, roots: DataFrame | None, cells: DataFrame, similarity: float) -> DataFrame:
+def _grouped(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of all buckets with the group (``root``) that each is in."""
+    members = entries.select("bucket", "node", "n").join(roots, "node", "left")
+    return members.withColumn("root", F.coalesce("root", "node"))
+
+
+def _across_groups(entries: DataFrame, roots: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
     """All pairs of nodes that share a bucket but no group and may be similar enough.
 
     The nodes of each bucket are dealt into blocks, and blocks are compared with each other. A
     group that fills blocks of its own is never compared with itself.
     """
-    members = entries.select("bucket", "node", "n")
-    if roots is None:
-        members = members.withColumn("root", F.col("node"))
-    else:
-        members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = _grouped(entries, roots)
     held = materialize(members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("own")), "held")
     mixed = held.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("groups"), F.sum(F.when(F.col("own") < BLOCK, F.col("own"))).alias("rest")
@@ -221,35 +225,39 @@ def near_duplicates(
     def joined(links: DataFrame) -> DataFrame:
         return components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
 
-    links = None
+    leaders = waiting.groupBy("bucket").agg(F.max(F.struct("weight", "node", "n")).alias("top"))
+    led = waiting.join(leaders, "bucket").select("node", "n", F.col("top.node").alias("leader"), F.col("top.n").alias("leader_n"))
+    close = F.least("n", "leader_n") >= F.lit(similarity - 1e-12) * F.greatest("n", "leader_n")
+    met = led.where(close & (F.col("node") != F.col("leader"))).select("node", "leader").distinct()
+    roots = joined(confirmed(met))
+
+    before, draw = full.select("bucket", F.col("size").alias("before")), 0
     while True:
-        leaders = waiting.groupBy("bucket").agg(F.max(F.struct("weight", "node", "n")).alias("top"))
-        led = materialize(
-            waiting.join(leaders, "bucket")
-            .where(F.col("node") != F.col("top.node"))
-            .select("bucket", "node", "n", "weight", F.col("top.node").alias("leader"), F.col("top.n").alias("leader_n")),
-            "led",
+        draw += 1
+        members = _grouped(entries, roots)
+        drawn = F.struct(F.xxhash64("node", "bucket", F.lit(draw)), "node", "n")
+        held = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("own"), F.max(drawn).alias("top"))
+        largest = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("own", "root", "top")).alias("largest"))
+        merging = largest.join(before, "bucket").where("groups > 1 and groups < before")
+        merging = materialize(
+            merging.select("bucket", "groups", *[F.col(f"largest.{c}").alias(a) for c, a in (("root", "home"), ("top.node", "leader"), ("top.n", "leader_n"))]),
+            "merging",
         )
-        close = F.least("n", "leader_n") >= F.lit(similarity - 1e-12) * F.greatest("n", "leader_n")
-        found = confirmed(led.where(close).select("node", "leader").distinct())
+        met = members.join(merging, "bucket").where(close & (F.col("root") != F.col("home"))).select("node", "leader").distinct()
+        found = confirmed(met)
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        waiting = led.join(found, ["node", "leader"], "left_anti").select("bucket", "node", "n", "weight")
+        roots = joined(found.union(roots.where("node <> root").select("node", "root")))
+        before = merging.select("bucket", F.col("groups").alias("before"))
 
-    roots = None if links is None else joined(links)
     found = confirmed(materialize(_across_groups(entries, roots, cells, similarity), "across"))
     if not found.isEmpty():
-        links = found if links is None else links.union(found)
-        roots = joined(links)
+        roots = joined(found.union(roots.where("node <> root").select("node", "root")))
 
     groups = sets.select("node", "id")
-    if roots is not None:
-        groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        smallest = groups.groupBy("root").agg(F.min("id").alias("component_id"))
-        groups = groups.join(smallest, "root").select("node", "component_id")
-    else:
-        groups = groups.select("node", F.col("id").alias("component_id"))
+    groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = groups.groupBy("root").agg(F.min("id").alias("component_id"))
+    groups = groups.join(smallest, "root").select("node", "component_id")
     out = signed.select("id", "n_shingles", "node").join(groups, "node", "left")
     component = F.coalesce("component_id", "id")
     return out.select(
