@@ -110,11 +110,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_products(embeddings, F.col("vec_id") % 20 == 0)
 
 
+#: Good documents that the target is counted from at most, picked by a hash of their ids.
+TARGET_SAMPLE = 20_000
+
+
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep as large a share of all documents as is good among the labelled, those most like the good ones."""
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    good = documents.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    picked = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_SAMPLE)
+    good = documents.join(F.broadcast(picked), "doc_id", "left_semi")
     share = labels.agg(F.avg("quality")).first()[0] or 0.0
     return resample_by_importance(documents, good, share)
 
