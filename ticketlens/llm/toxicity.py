@@ -231,10 +231,12 @@ def learn_toxicity(labelled: DataFrame, toxic_sample: int = 1_500, clean_sample:
     return fit_toxicity(picked["text"].combine_chunks(), toxic, weights)
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel, at_least: float) -> Iterator[pa.RecordBatch]:
+def _scored(
+    batches: Iterator[pa.RecordBatch], model: ToxicityModel, at_least: float, keep_text: bool
+) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for whole in batches:
-        for batch in slices(whole, "__text"):
+        for batch in slices(whole, "__text", 1 << 20):
             words = words_of(batch.column(batch.num_columns - 1), PREFIXES)
             chance = _word_probabilities(_features(words), words.bounds, model)
             score = _probable(_document_features(chance, words.bounds) @ model.document)
@@ -245,16 +247,17 @@ def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel, at_least: f
                 start = len(raw[offsets[text] : words.starts[w]].tobytes().decode())
                 length = len(raw[words.starts[w] : words.ends[w]].tobytes().decode())
                 spans[text].append({"start": start, "end": start + length})
+            kept = batch.num_columns - (not keep_text)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(score), pa.array(spans, pa.list_(span))],
-                names=[*batch.schema.names[:-1], "toxicity", "toxic_spans"],
+                [*batch.columns[:kept], pa.array(score), pa.array(spans, pa.list_(span))],
+                names=[*batch.schema.names[:kept], "toxicity", "toxic_spans"],
             )
 
 
 def score_toxicity(
-    documents: DataFrame, model: ToxicityModel, text_column: str = "text", at_least: float = 0.5
+    documents: DataFrame, model: ToxicityModel, text_column: str = "text", at_least: float = 0.5, keep_text: bool = False
 ) -> DataFrame:
-    """Replace the text column by ``toxicity`` (0 to 1) and ``toxic_spans``.
+    """Replace the text column by ``toxicity`` (0 to 1) and ``toxic_spans``, or keep it and add them.
 
     Spans are start and end in characters of the words that are toxic with probability
     ``at_least``. Null and empty texts have no spans and the score of a text without toxic
@@ -263,6 +266,7 @@ def score_toxicity(
     new = ("toxicity", "toxic_spans")
     others = [F.col(f"`{c}`") for c in documents.columns if c != text_column and c not in new]
     rows = documents.select(*others, F.col(text_column).alias("__text"))
-    schema = rows.drop("__text").schema.add("toxicity", "double")
+    schema = (rows if keep_text else rows.drop("__text")).schema.add("toxicity", "double")
     schema = schema.add("toxic_spans", T.ArrayType(T.StructType().add("start", "long").add("end", "long")))
-    return rows.mapInArrow(partial(_scored, model=model, at_least=at_least), schema)
+    scored = rows.mapInArrow(partial(_scored, model=model, at_least=at_least, keep_text=keep_text), schema)
+    return scored.withColumnRenamed("__text", text_column)
