@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score below 0.7, learning from all labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = score_toxicity(docs.withColumn("__scored", F.col("text")), model, "__scored")
+    scored = score_toxicity(docs, model, keep_text=True)
     return scored.where("toxicity < 0.7").select(docs.columns)
 
 
