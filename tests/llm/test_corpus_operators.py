@@ -169,6 +169,25 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert len(card) == 16 and sum(card[1::2] + [d * 2 // 10 + d * 2 % 10 for d in card[::2]]) % 10 == 0
 
 
+def test_a_family_shares_its_name_and_its_members_differ(spark):
+    given = [a + b for a in ("Al", "Be", "Cor", "Do", "Em", "Fa") for b in ("bin", "dor", "gan", "la", "mir", "na", "ric")]
+    texts = ["Mr John Smith met Mr Smith.", "Mr. Smith, Mr. John Smith", "Mr Jones"] + [f"Mr {name} Smith" for name in given]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = {r.i: r.text for r in replace_personal_data(rows, "k").collect()}
+    first, last = re.fullmatch(r"Mr (\S+) (\w+) met Mr \2\.", found[0]).groups()
+    assert (first, last) != ("John", "Smith") and found[1] == f"Mr. {last}, Mr. {first} {last}"
+    assert last not in found[2]
+    names = {found[i] for i in range(3, len(texts))} | {f"Mr {first} {last}"}
+    assert len(names) == len(given) + 1 and all(name.endswith(f" {last}") for name in names)
+
+
+def test_very_long_words_and_addresses(spark):
+    texts = ["x" * 1_000_000, "a@" + "b." * 2000, "a@" + "b." * 2000 + "org", "1." * 100_000, "Aa-" * 100_000, "token=" + "x" * 20_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = {r.i: r.text for r in replace_personal_data(rows, "k").collect()}
+    assert [found[i] == texts[i] for i in range(6)] == [True, True, False, True, True, False]
+
+
 def test_secrets_in_any_case_and_quotes_and_addresses_after_phone_numbers(spark):
     key = "9233A8EC" * 5  # made up for the test, as are all values below
     texts = [f'TOKEN = "{key}"', 'password = "hunter-two"', '{"Secret": "abcdefgh"}', key, "+1 (826) 555-4081 190.137.223.204"]

@@ -2,8 +2,9 @@
 
 Everything is column expressions and joins. Each entity is reduced to a canonical form (a phone
 number to its digits, an address to lower case), from which a secret key derives the surrogate.
-So one person's number gets the same surrogate in every document and notation. Surrogates of
-all entities are compared over the whole table: where two entities would share one, or a
+So one person's number gets the same surrogate in every document and notation. A person's
+family name has a surrogate of its own, which "Mr John Smith" and "Mr Smith" share. Surrogates
+of all entities are compared over the whole table: where two entities would share one, or a
 surrogate is itself someone's entity, another is derived until all differ.
 """
 
@@ -24,7 +25,7 @@ _KEYWORDS = "(?i:password|passwd|secret|token|api_key)"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 #: What is found, in the order in which types are tried at each place.
 PATTERNS = {
-    "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-][\w.-]*\.\p{L}{2,}",
     "secret": rf"\b{_KEYWORDS}[\"']?\s?[=:]\s?[\"']?[^\s\"']{{6,}}|\b(?:AKIA|ASIA)[0-9A-Z]{{16}}\b|\b[0-9a-fA-F]{{40}}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
@@ -52,7 +53,13 @@ def _type_of(entity: Column) -> Column:
 
 def _canonical(kind: Column, entity: Column) -> Column:
     digits = F.regexp_replace(entity, r"\D", "")
-    return F.when(kind.isin("card", "ssn", "phone"), digits).when(kind == "email", F.lower(entity)).otherwise(entity)
+    gender = F.when(entity.rlike(rf"^(?:{_TITLES['female']})\b"), "female ").otherwise("male ")
+    return (
+        F.when(kind.isin("card", "ssn", "phone"), digits)
+        .when(kind == "email", F.lower(entity))
+        .when(kind == "person", F.concat(gender, F.regexp_replace(entity, r"^\S+ ", "")))
+        .otherwise(entity)
+    )
 
 
 def _draw(digest: Column, place: Column, choices: int) -> Column:
@@ -61,7 +68,7 @@ def _draw(digest: Column, place: Column, choices: int) -> Column:
 
 
 def _pick(words: str, number: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(w) for w in words.split()]), (number + 1).cast("int"))
+    return F.split_part(F.lit(words), F.lit(" "), (number + 1).cast("int"))
 
 
 def _like(text: Column, digest: Column) -> Column:
@@ -105,29 +112,39 @@ def _check_digit_fixed(card: Column, original: Column) -> Column:
     return F.when(total(original) % 10 == 0, F.concat(body, check)).otherwise(card)
 
 
-def _person(name: Column, digest: Column) -> Column:
-    """Another name with the same title, in the same script and with a given name of the same gender."""
-    parts = F.split(name, " ")
-    cyrillic = name.rlike(r"\p{IsCyrillic}")
-    female = name.rlike(rf"^(?:{_TITLES['female']})\b")
+def _digest(key: str, kind: Column | str, attempt: Column, canonical: Column) -> Column:
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    return F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), canonical), 512)
+
+
+def _syllables(name: Column, digest: Column, places: range) -> Column:
+    """A made up name in the script of another one."""
+    made = [
+        F.initcap(F.concat(*[_pick(syllables, _draw(digest, F.lit(3 * k), 32)) for k in places]))
+        for syllables in (_SYLLABLES_CYRILLIC, _SYLLABLES)
+    ]
+    return F.when(name.rlike(r"\p{IsCyrillic}"), made[0]).otherwise(made[1])
 
-    def given(names: dict[str, str]) -> Column:
-        n = {k: len(v.split()) for k, v in names.items()}
-        return F.when(female, _pick(names["female"], _draw(digest, F.lit(0), n["female"]))).otherwise(
-            _pick(names["male"], _draw(digest, F.lit(0), n["male"]))
-        )
 
-    def family(syllables: str) -> Column:
-        return F.initcap(F.concat(*[_pick(syllables, _draw(digest, F.lit(3 * k), 32)) for k in range(1, 5)]))
+def _given(canonical: Column, attempt: Column, digest: Column) -> Column:
+    """Another given name for "female Anna Muster", in the same script and of the same gender.
 
-    first = F.when(cyrillic, given(_GIVEN_CYRILLIC)).otherwise(given(_GIVEN))
-    last = F.when(cyrillic, family(_SYLLABLES_CYRILLIC)).otherwise(family(_SYLLABLES))
-    return F.when(F.size(parts) > 2, F.concat_ws(" ", parts[0], first, last)).otherwise(F.concat_ws(" ", parts[0], last))
+    Names run out in a large family, so from the second attempt on a made up name is joined to it.
+    """
+
+    def listed(names: dict[str, str]) -> Column:
+        picked = {k: _pick(v, _draw(digest, F.lit(0), len(v.split()))) for k, v in names.items()}
+        return F.when(canonical.startswith("female"), picked["female"]).otherwise(picked["male"])
+
+    first = F.when(canonical.rlike(r"\p{IsCyrillic}"), listed(_GIVEN_CYRILLIC)).otherwise(listed(_GIVEN))
+    return F.when(attempt > 0, F.concat_ws("-", first, _syllables(canonical, digest, range(5, 9)))).otherwise(first)
 
 
-def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
-    """The canonical form of the surrogate that the key derives for an entity."""
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), canonical), 512)
+def _surrogate(kind: Column, canonical: Column, attempt: Column, digest: Column, key: str) -> Column:
+    """The canonical form of the surrogate that an entity's digest gives.
+
+    A person keeps the family name here; that is an entity of the kind ``family``.
+    """
     local, domain = F.substring_index(canonical, "@", 1), F.substring_index(canonical, "@", -1)
     domain_digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("domain"), domain), 512)
     host, end = F.regexp_extract(domain, r"^(.*)\.", 1), F.substring_index(domain, ".", -1)
@@ -140,7 +157,8 @@ def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Co
         .when(kind == "phone", _digits(canonical, digest, 1))
         .when(kind == "ssn", _digits(canonical, digest, 0))
         .when(kind == "secret", F.concat(label, _like(F.substr(canonical, F.length(label) + 1), digest)))
-        .otherwise(_person(canonical, digest))
+        .when(kind == "family", _syllables(canonical, digest, range(1, 5)))
+        .otherwise(F.concat_ws(" ", F.substring_index(canonical, " ", 1), _given(canonical, attempt, digest), _last(canonical)))
     )
 
 
@@ -159,6 +177,19 @@ def _in_format(kind: Column, entity: Column, surrogate: Column) -> Column:
     return F.when(kind.isin("card", "ssn", "phone"), written).otherwise(surrogate)
 
 
+def _last(name: Column) -> Column:
+    return F.substring_index(name, " ", -1)
+
+
+def _keyed(found: DataFrame) -> DataFrame:
+    """Add kind and canonical form to rows with an entity; persons become a family and, with a given name, a person."""
+    kinds = found.withColumn("kind", _type_of(F.col("entity")))
+    person = F.col("kind") == "person"
+    families = kinds.where(person).withColumn("entity", _last(F.col("entity"))).withColumn("kind", F.lit("family"))
+    rows = kinds.where(~person | F.col("entity").rlike(r" .* ")).union(families)
+    return rows.withColumn("canonical", _canonical(F.col("kind"), F.col("entity"))).distinct()
+
+
 def _entities(text: Column) -> Column:
     hinted = reduce(lambda a, b: a | b, [text.contains(word) for word in _HINTS], text.rlike(f"[0-9@]|{_KEYWORDS}"))
     return F.when(hinted, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
@@ -167,13 +198,14 @@ def _entities(text: Column) -> Column:
 def _clashes(texts: DataFrame, key: str) -> DataFrame:
     """Entities (kind, canonical) whose first surrogate is taken, with the ``attempt`` that is free."""
     found = texts.select(F.explode(F.array_distinct(_entities(F.col("text")))).alias("entity")).distinct()
-    kind = found.select("entity", _type_of(F.col("entity")).alias("kind"))
-    known = materialize(kind.select("kind", _canonical(F.col("kind"), F.col("entity")).alias("canonical")).distinct(), "entities")
+    known = materialize(_keyed(found).select("kind", "canonical").distinct(), "entities")
     drawn = known.select("kind", "canonical", F.lit(0).alias("attempt"))
     changed = None
     while True:
-        surrogate = _surrogate(F.col("kind"), F.col("canonical"), F.col("attempt"), key)
-        drawn = materialize(drawn.withColumn("surrogate", surrogate), "surrogates")
+        kind, canonical, attempt = F.col("kind"), F.col("canonical"), F.col("attempt")
+        drawn = drawn.withColumn("digest", _digest(key, kind, attempt, canonical))
+        drawn = drawn.withColumn("surrogate", _surrogate(kind, canonical, attempt, F.col("digest"), key)).drop("digest")
+        drawn = materialize(drawn, "surrogates")
         # Of all entities that share a surrogate, the least in order keeps it.
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "canonical")).alias("first"), F.count(F.lit(1)).alias("n"))
         shared = drawn.join(first.where("n > 1"), ["kind", "surrogate"]).where(F.struct("attempt", "canonical") != F.col("first"))
@@ -190,8 +222,9 @@ def _clashes(texts: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """Replace e-mail and IP addresses, card, social security and phone numbers, secrets and titled names.
 
-    Rows, columns and all other text stay as they are; null and empty texts too. Whoever has
-    ``key`` can derive the surrogates again, so keep it secret.
+    Rows, columns and all other text stay as they are; null and empty texts too. Very long
+    texts and words take time in proportion to their length. Names are found after a title only.
+    Whoever has ``key`` can derive the surrogates again, so keep it secret.
     """
     text = F.col(f"`{text_column}`")
     changed = _clashes(documents.select(text.alias("text")), key)
@@ -201,24 +234,44 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
         # Texts with a clashing entity get its attempt; they are few, found by their own hash.
         rows = documents.select(text.alias("text")).where(F.size(_entities(F.col("text"))) > 0).distinct()
         each = rows.select(F.xxhash64("text").alias("__key"), F.explode(_entities(F.col("text"))).alias("entity")).distinct()
-        each = each.withColumn("kind", _type_of(F.col("entity")))
-        each = each.withColumn("canonical", _canonical(F.col("kind"), F.col("entity")))
-        maps = each.join(changed, ["kind", "canonical"]).groupBy("__key").agg(
+        maps = _keyed(each).join(changed, ["kind", "canonical"]).groupBy("__key").agg(
             F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("__attempts")
         )
         others = documents.join(maps, F.xxhash64(text) == F.col("__key"), "left")
         attempts = F.col("__attempts")
 
-    def replaced(entity: Column) -> Column:
-        kind = _type_of(entity)
-        attempt = F.coalesce(F.element_at(attempts, entity), F.lit(0))
-        return _in_format(kind, entity, _surrogate(kind, _canonical(kind, entity), attempt, key))
+    def attempt(entity: Column) -> Column:
+        return F.coalesce(F.element_at(attempts, entity), F.lit(0)) if changed is not None else F.lit(0)
+
+    # Each step names what the next one uses several times, so that it is computed once.
+    def typed(entity: Column) -> Column:
+        return F.struct(entity.alias("entity"), _type_of(entity).alias("kind"), _last(entity).alias("family"), attempt(entity).alias("attempt"))
+
+    def formed(x: Column) -> Column:
+        family = F.when(x["kind"] == "person", _digest(key, "family", attempt(x["family"]), x["family"]))
+        return F.struct(x.alias("x"), _canonical(x["kind"], x["entity"]).alias("canonical"), family.alias("of_family"))
+
+    def digested(y: Column) -> Column:
+        digest = _digest(key, y["x"]["kind"], y["x"]["attempt"], y["canonical"])
+        return F.struct(y["x"].alias("x"), y["canonical"].alias("canonical"), y["of_family"].alias("of_family"), digest.alias("digest"))
+
+    def drawn(z: Column) -> Column:
+        x = z["x"]
+        surrogate = _surrogate(x["kind"], z["canonical"], x["attempt"], z["digest"], key)
+        return F.struct(x.alias("x"), z["of_family"].alias("of_family"), surrogate.alias("surrogate"))
+
+    def written(z: Column) -> Column:
+        x = z["x"]
+        given = F.when(x["entity"].rlike(r" .* "), F.split_part(z["surrogate"], F.lit(" "), F.lit(2)))
+        name = F.concat_ws(" ", F.substring_index(x["entity"], " ", 1), given, _syllables(x["family"], z["of_family"], range(1, 5)))
+        return F.when(x["kind"] == "person", name).otherwise(_in_format(x["kind"], x["entity"], z["surrogate"]))
 
     # The entities have a column of their own, so that each text is searched for them once.
     found = F.col("__found")
     between = F.split(text, ANY, -1)
+    surrogates = reduce(F.transform, [typed, formed, digested, drawn, written], found)
     joined = F.array_join(
-        F.flatten(F.zip_with(between, F.transform(found, replaced), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), ""
+        F.flatten(F.zip_with(between, surrogates, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), ""
     )
     new = F.when(F.size(found) > 0, joined).otherwise(text)
     columns = [new.alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns]
