@@ -266,7 +266,7 @@ def score_toxicity(
     new = ("toxicity", "toxic_spans")
     others = [F.col(f"`{c}`") for c in documents.columns if c != text_column and c not in new]
     rows = documents.select(*others, F.col(text_column).alias("__text"))
-    schema = (rows if keep_text else rows.drop("__text")).schema.add("toxicity", "double")
+    schema = T.StructType([*rows.schema.fields] if keep_text else rows.schema.fields[:-1]).add("toxicity", "double")
     schema = schema.add("toxic_spans", T.ArrayType(T.StructType().add("start", "long").add("end", "long")))
     scored = rows.mapInArrow(partial(_scored, model=model, at_least=at_least, keep_text=keep_text), schema)
     return scored.withColumnRenamed("__text", text_column)
