@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.words import mix, slices, words_of
+from ticketlens.llm.words import in_small_batches, mix, slices, words_of
 from ticketlens.session import materialize
 
 #: Places of the words that count, from the first word of a run. Wherever a fifth of the words of
@@ -127,7 +127,7 @@ def find_benchmark_passages(
     keyed = documents.where(F.length(text_column) > 0).select(
         F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")
     )
-    hits = keyed.mapInArrow(partial(_hits, listed=listed), "key long, seed long, at long")
+    hits = in_small_batches(keyed).mapInArrow(partial(_hits, listed=listed), "key long, seed long, at long")
     shifts = materialize(
         hits.join(seeds, "seed")
         .select("key", "item", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlens.llm.words import mix, slices, words_of
+from ticketlens.llm.words import in_small_batches, mix, slices, words_of
 
 #: Label and phrase; a phrase counts only as a whole.
 PHRASES = [
@@ -196,7 +196,7 @@ def _scanned(
 ) -> Iterator[pa.RecordBatch]:
     known = templates(phrases, notices)
     for whole in batches:
-        for batch in slices(whole, "__text", 1 << 20):
+        for batch in slices(whole, "__text"):
             words = words_of(batch.column(batch.num_columns - 1), breaks=_BREAKS)
             pairs = _pairs(words.hashes[:-1], words.hashes[1:])
             found = known.pairs[np.searchsorted(known.pairs, pairs) % len(known.pairs)] == pairs
@@ -242,4 +242,4 @@ def scan_licences(
     phrase = T.StructType().add("label", "string").add("start", "long")
     notice = T.StructType().add("label", "string").add("start", "long").add("end", "long").add("share", "double")
     schema = rows.drop("__text").schema.add("n_words", "long").add("phrases", T.ArrayType(phrase)).add("notices", T.ArrayType(notice))
-    return rows.mapInArrow(partial(_scanned, phrases=tuple(phrases), notices=tuple(notices)), schema)
+    return in_small_batches(rows).mapInArrow(partial(_scanned, phrases=tuple(phrases), notices=tuple(notices)), schema)

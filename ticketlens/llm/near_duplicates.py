@@ -31,13 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.superminhash import signatures
-from ticketlens.llm.words import distinct_sets, mix, shingle_hashes, slices, word_hashes
+from ticketlens.llm.words import distinct_sets, in_small_batches, mix, shingle_hashes, slices, word_hashes
 from ticketlens.session import materialize
 
 #: Cells in which a set's shingles are counted, and nodes in a block of a bucket.
 CELLS, BLOCK = 256, 256
-#: Bytes of text signed at a time; a signature in the making takes some 60 bytes for each of them.
-SLICE = 1 << 20
 
 
 def _text_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,7 +48,7 @@ def _text_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def _signed(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, "text", SLICE):
+        for batch in slices(whole, "text"):
             sets, bounds, keys = _text_sets(batch.column(1), words)
             slots = signatures(sets, bounds, bands * rows).view(np.uint64).reshape(-1, bands, rows)
             band = np.tile(np.arange(bands, dtype=np.uint64), (len(keys), 1))
@@ -72,7 +70,7 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int
 def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """The full sets of the asked nodes; a repeated id with another text isn't the asked node."""
     for whole in batches:
-        for batch in slices(whole, "text", SLICE):
+        for batch in slices(whole, "text"):
             sets, bounds, keys = _text_sets(batch.column(1), words)
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))
             same = pa.array(keys.view(np.int64) == batch.column(0).to_numpy(zero_copy_only=False))
@@ -193,7 +191,7 @@ def near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     signed = materialize(
-        texts.mapInArrow(
+        in_small_batches(texts).mapInArrow(
             partial(_signed, words=words, bands=bands, rows=rows),
             f"id {id_type}, n_shingles long, node long, bands array<long>",
         ),

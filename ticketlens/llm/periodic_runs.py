@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlens.llm.words import mix, slices, utf8, words_of
+from ticketlens.llm.words import in_small_batches, mix, slices, utf8, words_of
 
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 #: Comparisons made at once; bounds the memory of a step.
@@ -96,7 +96,7 @@ def find_runs(words: np.ndarray, longest: int, times: int = 4, least: int = 6) -
 
 def _collapsed(batches: Iterator[pa.RecordBatch], times: int, least: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, "__text", 1 << 20):
+        for batch in slices(whole, "__text"):
             texts = batch.column(batch.num_columns - 1)
             read = words_of(texts, same_case=True)
             counts = np.diff(read.bounds)
@@ -136,4 +136,4 @@ def collapse_runs(documents: DataFrame, text_column: str = "text", times: int =
     rows = documents.select(*others, F.col(text_column).alias("__text"))
     run = T.StructType().add("start", "long").add("length", "long").add("period", "long")
     schema = rows.drop("__text").schema.add("runs", T.ArrayType(run)).add("collapsed", "string")
-    return rows.mapInArrow(partial(_collapsed, times=times, least=least), schema)
+    return in_small_batches(rows).mapInArrow(partial(_collapsed, times=times, least=least), schema)

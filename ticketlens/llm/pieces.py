@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from ticketlens.llm.words import in_small_batches
+
 SPACE = "▁"
 #: Characters that often follow a word.
 MARKS = ".,;:!?)\"$#*%"
@@ -189,7 +191,7 @@ def encode_pieces(
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text_column, "ids")]
     rows = documents.select(*others, F.col(text_column).alias("__text"))
     schema = rows.drop("__text").schema.add("ids", T.ArrayType(T.IntegerType()))
-    return rows.mapInArrow(partial(_encoded, model_file=_model(model_file), add_end=add_end), schema)
+    return in_small_batches(rows).mapInArrow(partial(_encoded, model_file=_model(model_file), add_end=add_end), schema)
 
 
 def decode_pieces(encoded: DataFrame, ids_column: str = "ids", model_file: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlens.llm.words import Words, mix, shingle_hashes, slices, utf8, words_of
+from ticketlens.llm.words import Words, in_small_batches, mix, shingle_hashes, slices, utf8, words_of
 
 PREFIXES = (3, 4, 5, 6)
 BUCKETS = 1 << 20
@@ -132,7 +132,7 @@ def _first_of_copies(rows: pa.RecordBatch) -> np.ndarray:
     """
     seen: set[int] = set()
     first, begin = [], 0
-    for part in slices(rows, "text", 1 << 20):
+    for part in slices(rows, "text"):
         shingles, bounds = shingle_hashes(*words_of(part.column(0))[:2], 5)
         some = np.flatnonzero(np.diff(bounds))
         if len(some):
@@ -182,7 +182,7 @@ def fit_toxicity(
     if not 0 < toxic.sum() < len(toxic):
         return model
     read = []
-    for part in slices(rows, "text", 1 << 20):
+    for part in slices(rows, "text"):
         words = words_of(part.column(0), PREFIXES)
         read.append((_features(words), words.bounds))
     chain, step, features, labels = _training_chains(read, toxic)
@@ -236,7 +236,7 @@ def _scored(
 ) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for whole in batches:
-        for batch in slices(whole, "__text", 1 << 20):
+        for batch in slices(whole, "__text"):
             words = words_of(batch.column(batch.num_columns - 1), PREFIXES)
             chance = _word_probabilities(_features(words), words.bounds, model)
             score = _probable(_document_features(chance, words.bounds) @ model.document)
@@ -268,5 +268,5 @@ def score_toxicity(
     rows = documents.select(*others, F.col(text_column).alias("__text"))
     schema = T.StructType([*rows.schema.fields] if keep_text else rows.schema.fields[:-1]).add("toxicity", "double")
     schema = schema.add("toxic_spans", T.ArrayType(T.StructType().add("start", "long").add("end", "long")))
-    scored = rows.mapInArrow(partial(_scored, model=model, at_least=at_least, keep_text=keep_text), schema)
+    scored = in_small_batches(rows).mapInArrow(partial(_scored, model=model, at_least=at_least, keep_text=keep_text), schema)
     return scored.withColumnRenamed("__text", text_column)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes hashed at a time; bounds the memory of the helper arrays.
 CHUNK_BYTES = 1 << 17
@@ -173,7 +174,7 @@ def distinct_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     return (np.concatenate(parts) if parts else values[:0]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows whose texts hold about ``limit`` bytes at most.
 
     A single longer text forms a run of its own.
@@ -187,3 +188,14 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator
         end = max(begin + 1, int(np.searchsorted(ends, done + limit, "right")))
         yield batch.slice(begin, end - begin)
         begin = end
+
+
+_BATCH_SETTING, _DEFAULT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Hand texts to Python in batches of 8 MB, or as large as the session says if it doesn't keep the default."""
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_SETTING) == _DEFAULT_BYTES:
+        conf.set(_BATCH_SETTING, "8m")
+    return rows
