@@ -33,7 +33,7 @@ SPACE = "▁"
 #: Characters that often follow a word.
 MARKS = ".,;:!?)\"$#*%"
 #: Segments, and pairs of pieces, remembered by each Python worker; as many of the ones before are kept.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 class Remembered(dict):
