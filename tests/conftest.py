@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("ticketlens-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(checkpoints))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.conftest import data_dir
 from tests.test_model_sql import bag, duck
 from ticketlens.jobs import publish as jobs
 from ticketlens.plans import publish
 from ticketlens.plans.sql import load
+from ticketlens.session import checkpoint_root
+from ticketlens.sources.csv import MissingColumns, read_csv_exports
 
 
 def test_database_names():
@@ -30,3 +34,31 @@ def test_rebuild_replaces_tables(spark):
     assert first == second
     assert spark.table("qa_model.fact_ratings").schema.simpleString().startswith("struct<rating_key:string,review_key:string")
     assert spark.table("qa_stg.stg__manual_rating").where("rating = 42").count() == 0
+
+
+def test_a_stop_while_writing_leaves_the_old_table(spark):
+    publish.ensure_database(spark, "keeps_model")
+    publish.write_table(spark.range(5), "keeps_model", "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        publish.write_table(spark.range(9).selectExpr("if(id = 8, raise_error('made to fail'), id) as id"), "keeps_model", "numbers")
+    assert spark.table("keeps_model.numbers").count() == 5
+    publish.write_table(spark.table("keeps_model.numbers").where("id > 2"), "keeps_model", "numbers")
+    assert [r.id for r in spark.table("keeps_model.numbers").orderBy("id").collect()] == [3, 4]
+    publish.write_table(spark.range(1).selectExpr("'a' as name"), "keeps_model", "numbers")
+    assert spark.table("keeps_model.numbers").first().name == "a"
+    location = spark.sql("DESCRIBE DATABASE keeps_model").where("info_name = 'Location'").first().info_value
+    assert checkpoint_root(spark) not in location
+
+
+def test_csv_files_are_bound_by_their_own_header(spark, tmp_path):
+    """Made up root causes: other column orders, an extra column, quotes and line breaks."""
+    folder = tmp_path / "autoqa_root_causes.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('autoqa_rating_id,category,count,root_cause\n007,"a ""b""\nc",2,\n')
+    (folder / "b.csv").write_text("count,extra,root_cause,category,autoqa_rating_id\n10,z,slow,late,8\n")
+    rows = read_csv_exports(spark, str(folder), "autoqa_root_causes")
+    assert rows.dtypes == [("autoqa_rating_id", "string"), ("category", "string"), ("count", "bigint"), ("root_cause", "string")]
+    assert sorted(tuple(r) for r in rows.collect()) == [("007", 'a "b"\nc', 2, None), ("8", "late", 10, "slow")]
+    (folder / "c.csv").write_text("autoqa_rating_id,category,count\n9,late,1\n")
+    with pytest.raises(MissingColumns, match="root_cause"):
+        read_csv_exports(spark, str(folder), "autoqa_root_causes")

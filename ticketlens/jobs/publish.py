@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.plans import publish
+from ticketlens.plans import publish, reports
 from ticketlens.session import use_utc
 from ticketlens.sources.tables import REVIEW_SOURCES
 
@@ -48,6 +48,21 @@ def review_model_build(spark, data_dir, env: str = "prod"):
     return _rows(spark, rows, "table_name string, row_count bigint")
 
 
+def review_model_from_csv(spark, data_dir, env: str = "prod"):
+    """Build the whole model for one environment from CSV exports; ratings with their category and review.
+
+    ``data_dir`` holds ``<table>.csv`` for each source, a file or a folder of files. They become
+    typed source tables, from which the views and model tables are published as in
+    ``review_model_build``. The returned rows come from the written tables.
+    """
+    use_utc(spark)
+    publish.import_csv_sources(spark, data_dir, REVIEW_SOURCES)
+    publish.publish_views(spark, env)
+    publish.publish_tables(spark, env, publish.build_models(spark, env))
+    database = publish.database_name(env, publish.MODEL_LAYER)
+    return reports.ratings_star_join(*[spark.table(f"{database}.{t}") for t in ("fact_ratings", "dim_category", "fact_reviews")])
+
+
 def published_model_checks(spark, data_dir, env: str = "prod"):
     """Build the model for ``env`` and run the declared key checks on the written tables."""
     review_model_build(spark, data_dir, env)

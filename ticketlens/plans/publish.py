@@ -4,18 +4,21 @@ Database names follow one rule: with no layer the database is the environment na
 ``prod`` it is the (trimmed) layer name alone, such as ``stg`` or ``model``; in any other
 environment it is ``<env>_<layer>``, such as ``dev_stg``.
 
-Views are replaced in place; model tables are written in full with ``saveAsTable`` in
-overwrite mode, so a rerun on the same input gives the same tables and nothing is appended.
-Databases are created, when absent, in a folder under the session's checkpoint root.
+Views are replaced in place; model tables are written in full to new folders that the catalog
+then points to, so a rerun on the same input gives the same tables and nothing is appended.
+Databases are created, when absent, in the session's warehouse.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators import quality
 from ticketlens.plans import marts, staging
 from ticketlens.session import ensure_database
+from ticketlens.sources.csv import read_csv_exports
 
 SOURCE_DATABASE = "source"
 STAGING_LAYER = "stg"
@@ -31,6 +34,28 @@ def database_name(env: str, layer: str | None = None) -> str:
     return f"{env}_{layer.strip()}"
 
 
+def write_table(rows: DataFrame, database: str, name: str) -> None:
+    """Replace a table by ``rows``, which may read the old one.
+
+    The rows go to a new folder under the database's location, and only then does the catalog
+    entry point to it. A stop while writing leaves the old table as it was. Folders of replaced
+    tables stay for readers that still use them.
+    """
+    spark = rows.sparkSession
+    location = spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first().info_value
+    path = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    table = f"{database}.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        kept = spark.table(table).schema.simpleString() == rows.schema.simpleString()
+        if kept and not any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
 def register_parquet_sources(spark: SparkSession, data_dir: str, tables: list[str], database: str = SOURCE_DATABASE) -> None:
     """Expose each ``<table>.parquet`` of a folder as an external table ``database.table``."""
     ensure_database(spark, database)
@@ -41,6 +66,18 @@ def register_parquet_sources(spark: SparkSession, data_dir: str, tables: list[st
         )
 
 
+def import_csv_sources(spark: SparkSession, folder: str, tables: list[str], database: str = SOURCE_DATABASE) -> None:
+    """Write the CSV exports ``<table>.csv`` of a folder (files or folders of files) as typed tables.
+
+    A CSV file with quoted line breaks can't be split among tasks, so each is read once, here;
+    everything after reads Parquet. All headers are checked before any table is written.
+    """
+    ensure_database(spark, database)
+    sources = {table: read_csv_exports(spark, f"{folder.rstrip('/')}/{table}.csv", table) for table in tables}
+    for table, rows in sources.items():
+        write_table(rows, database, table)
+
+
 def publish_views(spark: SparkSession, env: str, source_database: str = SOURCE_DATABASE) -> list[tuple[str, str]]:
     """Create or replace the six staging views for ``env``; returns (database, view) pairs."""
     database = database_name(env, STAGING_LAYER)
@@ -68,7 +105,7 @@ def publish_tables(spark: SparkSession, env: str, models: dict[str, DataFrame])
     ensure_database(spark, database)
     out = []
     for name, df in models.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        write_table(df, database, name)
         out.append((database, name))
     return out
 

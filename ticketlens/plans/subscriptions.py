@@ -184,17 +184,14 @@ def file_checks(documents: DataFrame) -> DataFrame:
     entries = elements.where("is_object").select("file_name", F.explode("sub_map").alias("key", "value"))
     entry_rank = entries.select("file_name", _entry_rank().alias("rank"))
     ranks = element_rank.unionByName(entry_rank).groupBy("file_name").agg(F.min("rank").alias("rank"))
-    has_list = F.coalesce(
-        F.expr("schema_of_variant(variant_get(doc, '$.list'))").startswith("ARRAY"), F.lit(False)
-    )
     file_rank = (
-        F.when(F.col("doc").isNull(), F.lit(0))
-        .when(~has_list, F.lit(1))
+        F.when(F.col("spelling").isNull(), F.lit(0))
+        .when(F.col("unlisted"), F.lit(1))
         .otherwise(F.col("rank"))
     )
     reasons = F.array(*[F.lit(r) for r in REASONS])
     return (
-        documents.select("file_name", "landed_at", "doc")
+        documents.select("file_name", "landed_at", "spelling", F.isnull("elements").alias("unlisted"))
         .join(ranks, "file_name", "left")
         .select(
             "file_name",

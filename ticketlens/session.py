@@ -68,10 +68,9 @@ def materialize(df, purpose: str):
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
-    """Create database ``name`` under the checkpoint root unless it exists.
+    """Create database ``name`` in the session's warehouse unless it exists.
 
-    Keeps managed tables out of the default warehouse folder (which is relative to the
-    working directory unless configured).
+    Published tables have to outlast the scratch data under the checkpoint root.
     """
     if not spark.catalog.databaseExists(name):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark)}/warehouse/{name}.db'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")

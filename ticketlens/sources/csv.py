@@ -11,6 +11,10 @@ character of a quoted value is kept, CR included.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +38,7 @@ class MissingColumns(ValueError):
     """The header of a CSV export lacks declared columns."""
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every column of the files at ``path`` as text, named by the header.
 
     A file whose header differs from the first one's makes the job fail, since its columns
@@ -51,7 +55,7 @@ def _parse(col: Column, dtype: str) -> Column:
     return col.cast(dtype)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Read a CSV export of a known source table, typed and in declared column order.
 
     Raises ``MissingColumns`` when the header lacks a declared column.
@@ -64,6 +68,28 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return raw.select(*[_parse(F.col(f"`{c}`"), t).alias(c) for c, t in declared])
 
 
+def read_csv_exports(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a source table from a CSV file, or a folder of them, each with a column order of its own.
+
+    Files with the same header are read together, and columns are bound by name. Other columns
+    than the declared ones are left out. Raises ``MissingColumns`` when any file's header lacks a
+    declared column, so a file cut short to nothing is noticed too.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
+    files = [row.path for row in listing.select("path").orderBy("path").collect()]
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(read_csv_strings(spark, file).columns)  # reads the file's beginning only
+
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    with ThreadPoolExecutor(16) as pool:
+        for file, columns in zip(files, pool.map(header, files), strict=True):
+            groups[columns].append(file)
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    return reduce(DataFrame.union, [read_csv_table(spark, group, table) for group in groups.values()])
+
+
 # Candidate types in the order they are tried; a column takes the first every value fits.
 INFERENCE_ORDER = ["bigint", "double", "timestamp", "boolean"]
 

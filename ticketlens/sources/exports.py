@@ -1,25 +1,27 @@
-"""Billing export documents: parse whole documents and list their elements.
+"""Billing export documents: split whole documents into the elements of their list.
 
 An export file holds one document ``{"list": [{"customer": {...}, "subscription": {...}}, ...],
 ...}``. Most files are strict JSON; others are written as Python literals (single quotes,
-``True``/``False``/``None``). Parsing happens once per file:
+``True``/``False``/``None``). Each file is read once:
 
-1. Spark's strict JSON parser (``try_parse_json``) reads every body that is exactly one JSON
-   value, into a VARIANT; a body with anything after that value is not a document.
+1. Spark's strict JSON reader takes every body that is exactly one JSON value and gives the text
+   of each element of its ``list``.
 2. Only the bodies it rejects go to Python on the executors, through ``mapInPandas``: a body
    that is valid JSON for the standard library (for instance with repeated keys), or else a
-   Python literal read with ``ast.literal_eval`` — which evaluates no code — is rewritten
-   as strict JSON text, and Spark parses that. Other bodies are unparseable.
+   Python literal read with ``ast.literal_eval`` - which evaluates no code - gives its elements
+   as strict JSON texts. Literals are cut into elements first, so that only one element's
+   syntax tree is in memory at a time. Other bodies are unparseable.
 
-Everything after that (element listing, key checks, typing) runs in Spark SQL on the
-VARIANT. A document must fit in one task, as it is one value; the work scales with the
-number of files.
+Each element then becomes a VARIANT of its own, and everything after that (key checks, typing)
+runs in Spark SQL. So a document may be much longer than the 128 MiB that a VARIANT can hold; it
+has to fit one task as text. The work scales with the number of files.
 """
 
 from __future__ import annotations
 
 import ast
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -35,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 JSON = "json"
 LITERAL = "literal"
 
-_NORMALISED_SCHEMA = "file_name string, landed_at timestamp, json_text string, spelling string"
+_SPLIT_SCHEMA = "file_name string, landed_at timestamp, spelling string, elements array<string>"
 
 
 def _reject_constant(name: str):
@@ -59,59 +61,106 @@ def _is_plain(value) -> bool:
     return True
 
 
-def as_strict_json(body: str | None) -> tuple[str | None, str | None]:
-    """(strict JSON text, spelling) of one document, or (None, None) if it is neither spelling."""
+#: Strings and comments of a Python literal, which hide brackets, and the brackets and commas outside them.
+_LITERAL_PARTS = re.compile(r"""'(?:[^'\\\n]|\\.)*'|"(?:[^"\\\n]|\\.)*"|#[^\n]*|[\[\](){},]""", re.DOTALL)
+_LIST_KEY = re.compile(r"""[{,]\s*(?:'list'|"list")\s*:\s*\[""")
+
+
+def _cut_list(body: str) -> tuple[str, list[str]] | None:
+    """A Python dict's text with its ``list`` emptied, and the texts of the list's elements; None if it isn't that plain."""
+    depth, start, end, marks = 0, None, None, []
+    for part in _LITERAL_PARTS.finditer(body):
+        c = part.group()
+        if c in ("[", "(", "{"):
+            depth += 1
+            if depth == 2 and c == "[" and _LIST_KEY.fullmatch(body, max(body.rfind("{", 0, part.start()), body.rfind(",", 0, part.start())), part.end()):
+                if start is not None:
+                    return None
+                start, marks = part.end(), [part.end()]
+        elif c in ("]", ")", "}"):
+            depth -= 1
+            if depth == 1 and start is not None and end is None:
+                end = part.start()
+                marks.append(end + 1)
+        elif c == "," and depth == 2 and start is not None and end is None:
+            marks.append(part.end())
+        elif c[0] == "#" or (c[0] in "\"'" and body.startswith(c[0], part.end())):
+            return None
+    if end is None:
+        return None
+    texts = [body[a : b - 1] for a, b in zip(marks[:-1], marks[1:])]
+    if texts and not texts[-1].strip():
+        texts.pop()  # an empty list, or a comma after the last element
+    return body[:start] + body[end:], texts
+
+
+def _texts(elements) -> list[str] | None:
+    return [json.dumps(e, ensure_ascii=False, allow_nan=False) for e in elements] if isinstance(elements, list) else None
+
+
+def _plain_literal(text: str):
+    value = ast.literal_eval(text)
+    if not _is_plain(value):
+        raise ValueError("not a plain value")
+    return value
+
+
+def split_document(body: str | None) -> tuple[str | None, list[str] | None]:
+    """Spelling of one document and the strict JSON text of each element of its ``list``.
+
+    The spelling is None if the body is neither JSON nor a Python literal; there are no elements
+    (None) if the document has no such list.
+    """
     if body is None:
         return None, None
     try:
-        return json.dumps(json.loads(body, parse_constant=_reject_constant), ensure_ascii=False), JSON
+        value = json.loads(body, parse_constant=_reject_constant)
+        return JSON, _texts(value.get("list") if isinstance(value, dict) else None)
     except (ValueError, RecursionError):
         pass
     try:
-        value = ast.literal_eval(body)
+        cut = _cut_list(body)
+        if cut is not None:
+            _plain_literal(cut[0])
+            return LITERAL, [json.dumps(_plain_literal(text.strip()), ensure_ascii=False, allow_nan=False) for text in cut[1]]
+        value = _plain_literal(body)
+        json.dumps(value, allow_nan=False)
+        return LITERAL, _texts(value.get("list") if isinstance(value, dict) else None)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None, None
-    if not _is_plain(value):
-        return None, None
-    try:
-        return json.dumps(value, ensure_ascii=False, allow_nan=False), LITERAL
-    except (ValueError, TypeError, RecursionError):
-        return None, None
 
 
-def _rewrite_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        texts, spellings = [], []
-        for body in pdf["body"]:
-            text, spelling = as_strict_json(body)
-            texts.append(text)
-            spellings.append(spelling)
+        split = [split_document(body) for body in pdf["body"]]
         yield pd.DataFrame(
             {
                 "file_name": pdf["file_name"],
                 "landed_at": pdf["landed_at"],
-                "json_text": texts,
-                "spelling": spellings,
+                "spelling": [spelling for spelling, _ in split],
+                "elements": pd.Series([elements for _, elements in split], dtype=object),
             }
         )
 
 
-def _one_value(text: str) -> Column:
-    """The single JSON value that column ``text`` holds, else null.
+#: Only what the JSON standard allows, and no document in parts.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
 
-    The parser stops after the first value. Inside an array with a last element of our own,
+def _read_strictly(body: Column) -> Column:
+    """The document and a mark of our own after it, or anything else if the body isn't exactly one JSON object.
+
+    The reader stops after the first value. Inside an array with a last element of our own,
     whatever follows the value makes the array malformed or longer than two.
     """
-    wrapped = f"""try_variant_get(try_parse_json(concat('[', {text}, ',"end"]')), '$', 'array<variant>')"""
-    return F.expr(
-        f"CASE WHEN size({wrapped}) = 2 AND try_variant_get({wrapped}[1], '$', 'string') = 'end' THEN {wrapped}[0] END"
-    )
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"end":"end"}]'))
+    return F.from_json(wrapped, "array<struct<list: array<string>, end: string>>", _STRICT)
 
 
 def parse_documents(exports: DataFrame, allow_literals: bool = True) -> DataFrame:
-    """One row per export file: file_name, landed_at, spelling, doc (VARIANT or null).
+    """One row per export file: file_name, landed_at, spelling and elements (JSON texts, or null without a list).
 
-    ``spelling`` is 'json' or 'literal' for a parsed body and null for an unparseable one.
+    ``spelling`` is 'json' or 'literal' for a readable body and null for an unparseable one.
     With ``allow_literals=False`` only strict JSON is read and nothing runs in Python.
     """
     # A repeated key is valid JSON; its last value counts.
@@ -119,30 +168,19 @@ def parse_documents(exports: DataFrame, allow_literals: bool = True) -> DataFram
     # Parsing is per document and CPU-bound: spread the files over all task slots first, so
     # an export table stored in few large row groups is still parsed in parallel.
     spread = exports.sparkSession.sparkContext.defaultParallelism
-    files = (
-        exports.select("file_name", "landed_at", "body")
-        .repartition(spread, "file_name")
-        .withColumn("doc", _one_value("body"))
-    )
-    direct = files.where(F.col("doc").isNotNull()).select(
-        "file_name", "landed_at", F.lit(JSON).alias("spelling"), "doc"
-    )
-    rejected = files.where(F.col("doc").isNull()).select("file_name", "landed_at", "body")
+    files = exports.select("file_name", "landed_at", "body").repartition(spread, "file_name")
+    # Filters stay above an explode, so that each document is read once.
+    files = files.select("*", F.explode(F.array(_read_strictly(F.col("body")))).alias("read"))
+    whole = (F.size("read") == 2) & (F.col("read")[1]["end"] == "end") & F.col("read")[0]["list"].isNotNull()
+    files = files.withColumn("whole", F.coalesce(whole, F.lit(False)))
+    direct = files.where("whole").select("file_name", "landed_at", F.lit(JSON).alias("spelling"), F.col("read")[0]["list"].alias("elements"))
+    others = files.where("not whole").select("file_name", "landed_at", "body")
     if allow_literals:
-        rewritten = rejected.mapInPandas(_rewrite_batches, _NORMALISED_SCHEMA).select(
-            "file_name",
-            "landed_at",
-            "spelling",
-            _one_value("json_text").alias("doc"),
-        )
+        others = others.mapInPandas(_split_batches, _SPLIT_SCHEMA)
     else:
-        rewritten = rejected.select(
-            "file_name",
-            "landed_at",
-            F.lit(None).cast("string").alias("spelling"),
-            F.lit(None).cast("variant").alias("doc"),
-        )
-    return direct.unionByName(rewritten)
+        none = F.lit(None)
+        others = others.select("file_name", "landed_at", none.cast("string").alias("spelling"), none.cast("array<string>").alias("elements"))
+    return direct.unionByName(others)
 
 
 def list_elements(documents: DataFrame) -> DataFrame:
@@ -154,7 +192,9 @@ def list_elements(documents: DataFrame) -> DataFrame:
     return documents.select(
         "file_name",
         "landed_at",
-        F.posexplode(F.expr("try_variant_get(doc, '$.list', 'array<variant>')")).alias("position", "element"),
+        F.posexplode(F.transform("elements", lambda e: F.coalesce(F.try_parse_json(e), F.parse_json(F.lit("null"))))).alias(
+            "position", "element"
+        ),
     ).withColumn("position", F.col("position").cast("int"))
 
 
