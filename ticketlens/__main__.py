@@ -5,6 +5,7 @@ Commands:
   check    build, then run the declared key checks; exit status 1 when any check fails
   load     load every billing export of <data_dir> into a new partitioned table; with --table and
            --work, apply the exports that landed since the last run to a lasting one
+  daily    load the days not yet loaded into the lasting --table, and print what each day's run did
   query    run one job by name and print its rows
 """
 
@@ -29,11 +30,11 @@ def _job(name: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ticketlens")
-    parser.add_argument("command", choices=["build", "check", "load", "query"])
+    parser.add_argument("command", choices=["build", "check", "load", "daily", "query"])
     parser.add_argument("data_dir")
     parser.add_argument("--env", default="prod")
     parser.add_argument("--job", help="job name for the query command")
-    parser.add_argument("--table", help="lasting subscription table of the load command")
+    parser.add_argument("--table", help="lasting subscription table of the load and daily commands")
     parser.add_argument("--work", help="lasting folder for the ledger and checkpoint of that table")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ticketlens-{args.command}").getOrCreate()
@@ -52,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
             streams.subscription_stream_load(spark, args.data_dir, args.table, args.work).show()
         else:
             subscriptions.subscription_export_load(spark, args.data_dir).show()
+    elif args.command == "daily":
+        subscriptions.subscription_daily_load(spark, args.data_dir, args.table, args.work).orderBy("run_date").show()
     else:
         _job(args.job)(spark, args.data_dir).show(truncate=False)
     return 0

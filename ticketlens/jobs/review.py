@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions import coalesce_default, id_to_string, rating_to_score, score_to_rating, sentinel_to_null
 from ticketlens.operators import quality
 from ticketlens.operators.relational import distinct_rows, latest_per_key, tag_and_pad
-from ticketlens.plans import marts, reports, staging
+from ticketlens.plans import coaching, marts, reports, staging
 from ticketlens.plans.staging import NOT_APPLICABLE_RATING
 from ticketlens.session import materialize, use_utc
 from ticketlens.sources.tables import read_table
@@ -337,3 +337,9 @@ def review_agreement_monthly(spark, data_dir):
         _src(spark, data_dir, "manual_ratings"),
         _src(spark, data_dir, "manual_reviews"),
     )
+
+
+def review_coaching_effect(spark, data_dir):
+    """Each human review with the reviewed agent's automated scores in the 30 days before and after it."""
+    sources = [_src(spark, data_dir, t) for t in ("manual_reviews", "autoqa_reviews", "autoqa_ratings")]
+    return coaching.review_coaching_effect(*sources)

@@ -14,10 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.plans import revenue
 from ticketlens.plans import subscriptions as subs
 from ticketlens.session import materialize, scratch_dir, use_utc
 from ticketlens.sources import exports
 from ticketlens.sources.tables import read_table
+from ticketlens.streaming import subscription_load
 
 # Moment used by the as-of view of the subscription table.
 AS_OF = dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -214,6 +216,22 @@ def subscription_export_load(spark, data_dir):
     return spark.table(table).select(*subs.COLUMN_NAMES)
 
 
+def subscription_daily_load(spark, data_dir, table: str | None = None, work: str | None = None):
+    """Load the exports day by day, in one run for each UTC day on which files landed; report the runs.
+
+    Runs with the same ``table`` and lasting folder ``work`` go on where the last one stopped, from
+    any session that shares the catalog. Without them the load starts afresh in a new table.
+    """
+    if (table is None) != (work is None):
+        raise ValueError("a lasting table needs a lasting work folder, and the reverse")
+    if work is None:
+        work, table = _new_table(spark, "daily")
+    landed = _exports(spark, data_dir)
+    for day in subscription_load.open_days(spark, landed, work):
+        subscription_load.run_day(spark, landed, day, table, work)
+    return subscription_load.daily_runs(spark, work)
+
+
 def subscription_backfill(spark, data_dir):
     """Load every accepted export file into a new partitioned table in one declarative pass."""
     _, _, records, _ = _accepted(spark, data_dir)
@@ -290,3 +308,14 @@ def subscription_customer_mrr(spark, data_dir):
         F.sum("mrr").cast("long").alias("mrr_total"),
         F.countDistinct("currency_code").alias("currencies"),
     )
+
+
+def mrr_movements_monthly(spark, data_dir):
+    """New, reactivated, expanded, contracted and churned revenue of each month and currency."""
+    _, _, records, _ = _accepted(spark, data_dir)
+    return revenue.mrr_movements(records)
+
+
+def subscription_line_items(spark, data_dir):
+    """What every subscription of the loaded table is billed for, one row per item."""
+    return revenue.line_items(loaded_table(spark, data_dir))

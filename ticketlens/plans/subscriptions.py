@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -247,48 +248,36 @@ def quarantine(parsed: Exports, held_ids: DataFrame | None = None) -> DataFrame:
 
     'repeated_matched_id' depends on which earlier files were accepted, so it is resolved as
     a fixpoint: a file is rejected when an id it repeats occurs in an accepted earlier file.
-    Only files that repeat an id take part, and each round is a small join over their
-    dependencies; the rounds stop when the rejected set no longer changes. Dependencies only
-    point to earlier files, so a file's status is final after at most as many rounds as
-    there are files before it that repeat ids: the loop always ends, with the exact answer.
+    Each round finds the earliest accepted file of every id that some file repeats, with one row
+    for each id and file and never a pair of files; the rounds stop when the rejected set no
+    longer changes. A file's status depends on earlier files only, so it is final after at most
+    as many rounds as there are files before it that repeat ids: the loop always ends, with the
+    exact answer.
 
     ``held_ids`` (one column ``id``) are ids a non-empty target already holds before the
     first of these files; a file repeating one of them is always rejected.
     """
-    ok_files = parsed.checks.where(F.col("static_reason").isNull()).select("file_name", "landed_at")
-    recs = parsed.records.join(ok_files.select("file_name"), "file_name", "left_semi").where(F.col("id").isNotNull())
-    repeated = (
-        recs.groupBy("file_name", "landed_at", "id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .select(F.col("file_name").alias("f"), F.struct(F.col("landed_at"), F.col("file_name")).alias("f_order"), "id")
-    )
-    occurrences = recs.select(
-        F.col("file_name").alias("g"), F.struct(F.col("landed_at"), F.col("file_name")).alias("g_order"), "id"
-    ).distinct()
-    deps = (
-        repeated.join(occurrences, "id")
-        .where(F.col("g_order") < F.col("f_order"))
-        .select("f", "g")
-        .distinct()
-        .cache()
-    )
-    spark = deps.sparkSession
-    base = (
-        repeated.join(held_ids.select("id").distinct(), "id").select("f").distinct().cache()
-        if held_ids is not None
-        else spark.createDataFrame([], "f string")
-    )
-    rejected = base
-    previous = -1
-    converged = deps.isEmpty()
+    ok_files = parsed.checks.where(F.col("static_reason").isNull()).select("file_name")
+    recs = parsed.records.join(ok_files, "file_name", "left_semi").where(F.col("id").isNotNull())
+    counts = recs.groupBy("id", "file_name", load_order().alias("order")).agg(F.count(F.lit(1)).alias("n"))
+    # Only ids that some file repeats can reject a file.
+    seen = counts.join(counts.where(F.col("n") > 1).select("id").distinct(), "id", "left_semi").cache()
+    repeated = seen.where(F.col("n") > 1)
+    base = repeated.select("file_name").limit(0)
+    if held_ids is not None:
+        base = repeated.join(held_ids.select("id").distinct(), "id", "left_semi").select("file_name").distinct()
+    rejected = base = base.cache()
+    size, converged = base.count(), repeated.isEmpty()
     while not converged:
-        live = deps.join(rejected.withColumnRenamed("f", "g"), "g", "left_anti")
-        new_rejected = live.select("f").unionByName(base).distinct().cache()
-        size = new_rejected.count()
-        converged = size == previous and new_rejected.exceptAll(rejected).count() == 0
-        rejected = new_rejected
-        previous = size
-    deps.unpersist()
-    by_repeat = rejected.select(F.col("f").alias("file_name"), F.lit("repeated_matched_id").alias("repeat_reason"))
+        accepted = seen.join(rejected, "file_name", "left_anti")
+        first = accepted.groupBy("id").agg(F.min("order").alias("first"))
+        late = repeated.join(first, "id").where(F.col("first") < F.col("order")).select("file_name")
+        now = late.unionByName(base).distinct().cache()
+        previous, size = size, now.count()
+        converged = size == previous and now.exceptAll(rejected).isEmpty()
+        rejected = now
+    seen.unpersist()
+    by_repeat = rejected.select("file_name", F.lit("repeated_matched_id").alias("repeat_reason"))
     return (
         parsed.checks.join(by_repeat, "file_name", "left")
         .select("file_name", "landed_at", F.coalesce("static_reason", "repeat_reason").alias("reason"))
@@ -484,16 +473,30 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, landing_path
     holds. Not atomic across partitions, and meant for a single writer; a stop between the two
     steps, or during the second, is mended by repeating ``apply_staged``.
     """
-    apply_staged(spark, table, staging_path, stage_upsert(spark, table, batch, landing_path, staging_path))
+    apply_staged(spark, table, staging_path, stage_upsert(spark, table, batch, landing_path, staging_path).dates)
 
 
-def stage_upsert(
-    spark: SparkSession, table: str, batch: DataFrame, landing_path: str, staging_path: str
-) -> list[dt.date]:
-    """Merge a batch with the partitions it affects, write them to ``staging_path`` and return their dates.
+class StagedUpsert(NamedTuple):
+    """What a staged batch changes: the partitions' dates, rows it adds and stored rows it replaces."""
+
+    dates: list[dt.date]
+    inserted_rows: int
+    updated_rows: int
 
-    The table stays as it is. Only its id and date columns are scanned to find matches; only
-    the affected partitions are read (a static filter on the partition column prunes the rest).
+
+def stage_upsert(
+    spark: SparkSession,
+    table: str,
+    batch: DataFrame,
+    landing_path: str,
+    staging_path: str,
+    held_dates: list[dt.date] | None = None,
+) -> StagedUpsert:
+    """Merge a batch with the partitions it affects and write them to ``staging_path``.
+
+    The table stays as it is. Matches are looked for in the id and date columns of the partitions
+    of ``held_dates`` (see ``id_index``), or of all partitions without it; only the affected
+    partitions are read in full (a static filter on the partition column prunes the rest).
     """
     landed = land_batch(batch, landing_path)
     # The merge source is the batch within its own date bounds (every row, since the bounds
@@ -501,18 +504,19 @@ def stage_upsert(
     b = date_range_filter(landed, PARTITION_COLUMN, batch_date_bounds(landed, PARTITION_COLUMN))
     batch_ids = b.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     held = spark.table(table).where(F.col("id").isNotNull()).select("id", PARTITION_COLUMN)
+    if held_dates is not None:
+        held = held.where(F.col(PARTITION_COLUMN).isin(held_dates))
     matched = held.join(batch_ids, "id").cache()
     try:
-        if not matched.where(F.col("n") > 1).isEmpty():
-            raise RepeatedMatchedId(table)
         # The dates a batch touches are bounded by its own size; they drive partition pruning.
-        affected = [
-            r[0]
-            for r in b.select(PARTITION_COLUMN).union(matched.select(PARTITION_COLUMN)).distinct().collect()
-            if r[0] is not None
-        ]
+        old = matched.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max("n").alias("n")).collect()
+        if any(r.n > 1 for r in old):
+            raise RepeatedMatchedId(table)
+        matched_ids = matched.select("id").distinct().count()
     finally:
         matched.unpersist()
+    new = b.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
+    affected = list({r[0] for r in old + new} - {None})
     current = spark.table(table).where(F.col(PARTITION_COLUMN).isin(affected)).select(*COLUMN_NAMES)
     has_id = F.col("id").isNotNull()
     tb = current.where(has_id).select(F.col("id").alias("__tid"), F.struct(*COLUMN_NAMES).alias("__t"))
@@ -523,7 +527,7 @@ def stage_upsert(
     # Rows without an id match nothing. In the join they would all meet in one task.
     merged = merged.unionByName(current.where(~has_id)).unionByName(b.where(~has_id).select(*COLUMN_NAMES))
     merged.write.mode("overwrite").parquet(staging_path)
-    return affected
+    return StagedUpsert(affected, sum(r["rows"] for r in new) - matched_ids, sum(r["rows"] for r in old))
 
 
 def apply_staged(spark: SparkSession, table: str, staging_path: str, affected: list[dt.date]) -> None:
