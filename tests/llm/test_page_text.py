@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ticketlens.llm.page_text import align, extract_page_text, layout, read_blocks
+import random
+import re
+
+from ticketlens.llm.page_text import _tree, align, extract_page_text, layout, read_blocks
 
 
 def text_of(html: str) -> str:
@@ -55,3 +58,35 @@ def test_template_of_a_host_is_dropped_and_varying_text_kept(spark):
     assert all(texts[i] == f"Text {i}" for i in range(20))
     assert texts[100] == "Welcome to our site"
     assert (texts[200], texts[201], texts[202]) == ("", "", "Alone")
+
+
+def largest_match(a, b):
+    """Plain recursive size of the largest match, as a check."""
+    if a.label != b.label:
+        return 0
+    best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+    for i, x in enumerate(a.children, 1):
+        for j, y in enumerate(b.children, 1):
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + largest_match(x, y))
+    return 1 + best[-1][-1]
+
+
+def test_alignment_is_the_largest_there_is():
+    def page(rng, depth=0):
+        return "<" + rng.choice("ab") + "".join(page(rng, depth + 1) for _ in range(rng.randrange(5 - depth))) + ">"
+
+    rng = random.Random(5)
+    for _ in range(300):
+        one, two = f"<r{page(rng)}{page(rng)}>", f"<r{page(rng)}{page(rng)}>"
+        found = align(one, two)
+        assert len(found) == len(set(found.values())) == largest_match(_tree(one, {}), _tree(two, {}))
+        labels = [re.findall(r"<(\w)", text) for text in (one, two)]
+        assert all(labels[0][i] == labels[1][j] for i, j in found.items())
+        assert sorted(found.values()) == [found[i] for i in sorted(found)]
+
+
+def test_deep_and_long_pages_are_aligned():
+    deep = [layout(read_blocks("<div>" * n + "<p>x</p>")[0])[0] for n in (3000, 2900)]
+    assert len(align(*deep)) == 2901
+    long = ["<r" + "<a>" * k + "<b>" * 5000 + "<c>>" for k in (1, 2)]
+    assert len(align(*long)) == 5003

@@ -10,9 +10,10 @@ so elements that say what they are, by name, role or class, are left out beforeh
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -170,43 +171,92 @@ def layout(root: _Node) -> tuple[str, dict[int, int]]:
     return "".join(out), numbers
 
 
-def _tree(text: str) -> tuple[str, int, list]:
-    """Read a layout: label, number and children of each node."""
-    top: tuple[str, int, list] = ("", -1, [])
-    open_nodes, count = [top], 0
+class _Part(NamedTuple):
+    """A node of a layout with all below it; parts of equal shape have the same layout."""
+
+    label: str
+    number: int
+    children: list[_Part]
+    shape: int
+    size: int
+
+
+def _tree(text: str, shapes: dict[tuple, int]) -> _Part:
+    """Read a layout. Nodes are numbered from the top, each before those below it."""
+    top: list[_Part] = []
+    open_nodes: list[tuple[str, int, list[_Part]]] = [("", -1, top)]
+    count = 0
     for label in re.findall(r"<[^<>]*|>", text):
-        if label == ">":
-            open_nodes.pop()
-        else:
-            node = (label[1:], count, [])
+        if label != ">":
+            open_nodes.append((label[1:], count, []))
             count += 1
-            open_nodes[-1][2].append(node)
-            open_nodes.append(node)
-    return top[2][0]
+            continue
+        name, number, children = open_nodes.pop()
+        shape = shapes.setdefault((name, *[c.shape for c in children]), len(shapes))
+        open_nodes[-1][2].append(_Part(name, number, children, shape, 1 + sum(c.size for c in children)))
+    return top[0]
+
+
+def _equal_ends(a: list[_Part], b: list[_Part]) -> tuple[int, int]:
+    """How many parts two lists have in common at their start, and then at their end."""
+    shorter = min(len(a), len(b))
+    start = next((i for i in range(shorter) if a[i].shape != b[i].shape), shorter)
+    end = next((i for i in range(shorter - start) if a[-1 - i].shape != b[-1 - i].shape), shorter - start)
+    return start, end
+
+
+def _match(a: _Part, b: _Part) -> Generator[tuple[_Part, _Part], tuple[int, tuple], tuple[int, tuple]]:
+    """Match two parts of one label: the number of matched nodes, and which they are.
+
+    Yields pairs of children whose match it needs and is sent that, so deep pages need no
+    recursion. Equal parts match whole, and so do equal children at both ends of the two lists.
+    """
+    if a.shape == b.shape:
+        return a.size, ((a.number, b.number, a.size), None)
+    start, end = _equal_ends(a.children, b.children)
+    size, chain = 1, None
+    ends = [*range(start), *range(-end, 0)]
+    for i in ends:
+        x, y = a.children[i], b.children[i]
+        size, chain = size + x.size, (chain, ((x.number, y.number, x.size), None))
+    left, right = a.children[start : len(a.children) - end], b.children[start : len(b.children) - end]
+    above = [(0, chain)] * (len(right) + 1)
+    for x in left:
+        row = [(0, chain)]
+        for j, y in enumerate(right, 1):
+            best = max(above[j], row[-1], key=lambda cell: cell[0])
+            if x.label == y.label:
+                more, nodes = (yield x, y) if x.children and y.children else (1, ((x.number, y.number, 1), None))
+                if above[j - 1][0] + more > best[0]:
+                    best = (above[j - 1][0] + more, (above[j - 1][1], nodes))
+            row.append(best)
+        above = row
+    return size + above[-1][0], ((a.number, b.number, 1), above[-1][1])
 
 
 @lru_cache(maxsize=4096)
 def align(page: str, reference: str) -> dict[int, int]:
     """Simple tree matching: the largest order-keeping match of like nodes below like parents."""
-
-    def match(a: tuple, b: tuple) -> tuple[int, list]:
-        if a[0] != b[0]:
-            return 0, []
-        rows = [[(0, None)] * (len(b[2]) + 1) for _ in range(len(a[2]) + 1)]
-        for i, x in enumerate(a[2], 1):
-            for j, y in enumerate(b[2], 1):
-                size, pairs = match(x, y)
-                best = max(rows[i - 1][j], rows[i][j - 1], key=lambda cell: cell[0])
-                if size and rows[i - 1][j - 1][0] + size > best[0]:
-                    best = (rows[i - 1][j - 1][0] + size, (rows[i - 1][j - 1][1], pairs))
-                rows[i][j] = best
-        found, chain = [(a[1], b[1])], rows[-1][-1][1]
+    shapes: dict[tuple, int] = {}
+    top = _tree(page, shapes), _tree(reference, shapes)
+    if top[0].label != top[1].label:
+        return {}
+    running, result = [_match(*top)], None
+    while running:
+        try:
+            running.append(_match(*running[-1].send(result)))
+            result = None
+        except StopIteration as done:
+            running.pop()
+            result = done.value
+    found, todo = {}, [result[1]]
+    while todo:
+        (first, other, size), chain = todo.pop()
+        found.update(zip(range(first, first + size), range(other, other + size), strict=True))
         while chain:
-            found += chain[1]
-            chain = chain[0]
-        return 1 + rows[-1][-1][0], found
-
-    return dict(match(_tree(page), _tree(reference))[1])
+            chain, nodes = chain
+            todo.append(nodes)
+    return found
 
 
 def _hash(text: str) -> int:
