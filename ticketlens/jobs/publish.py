@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.plans import publish, reports
+from ticketlens.plans import publish, refresh, reports
 from ticketlens.session import use_utc
-from ticketlens.sources.tables import REVIEW_SOURCES
+from ticketlens.sources.tables import REVIEW_SOURCES, read_table
 
 ENVIRONMENTS = ["dev", "prod"]
 
@@ -63,6 +65,16 @@ def review_model_from_csv(spark, data_dir, env: str = "prod"):
     return reports.ratings_star_join(*[spark.table(f"{database}.{t}") for t in ("fact_ratings", "dim_category", "fact_reviews")])
 
 
+def review_model_refresh(spark, data_dir, delivery: dt.date, database: str, work: str):
+    """Add the new rows in ``data_dir`` to the lasting model in ``database``; report every run so far.
+
+    ``delivery`` names the new rows: running a finished delivery again changes nothing.
+    """
+    use_utc(spark)
+    new = {table: read_table(spark, data_dir, table) for table in REVIEW_SOURCES}
+    return refresh.refresh_model(new, delivery, database, work)
+
+
 def published_model_checks(spark, data_dir, env: str = "prod"):
     """Build the model for ``env`` and run the declared key checks on the written tables."""
     review_model_build(spark, data_dir, env)
