@@ -60,7 +60,7 @@ class PieceEncoder:
     """Encodes as the library does with the same BPE model, without sampling or extra ids."""
 
     def __init__(self, model_file: str):
-        self.library = SentencePieceProcessor(model_file=model_file)
+        self.library = library(model_file)
         model = self.library
         if model.normalize(" aÅ  ﬁ\t ") != f"{SPACE}{SPACE}aÅ{SPACE}{SPACE}ﬁ\t{SPACE}":
             raise ValueError("only models that leave texts as they are and add a leading space are supported")
@@ -145,6 +145,12 @@ class PieceEncoder:
         return list(chain.from_iterable(map(self.known.__getitem__, segments)))
 
 
+@lru_cache(maxsize=2)
+def library(model_file: str) -> SentencePieceProcessor:
+    """The library's own model, all that decoding needs."""
+    return SentencePieceProcessor(model_file=model_file)
+
+
 @lru_cache(maxsize=2)
 def encoder(model_file: str) -> PieceEncoder:
     """One encoder for each model and Python worker."""
@@ -164,7 +170,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, add_end: bool)
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    model = encoder(model_file).library
+    model = library(model_file)
     for batch in batches:
         for begin in range(0, batch.num_rows, 256):
             part = batch.slice(begin, 256)
