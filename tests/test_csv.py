@@ -105,3 +105,29 @@ def test_a_second_file_with_another_column_order_fails(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
     with pytest.raises(Exception, match="(?i)header"):
         csv.read_csv_strings(spark, str(tmp_path)).collect()
+
+
+def test_registered_tables_have_the_types_of_their_values(spark, tmp_path):
+    """Made-up exports in two files, of which the second widens three columns."""
+    header = "n,weight,flag,day,at,code,none,odd name,big\n"
+    first = '1,2.0,true,2024-01-31,2024-01-31 10:00:00.000001,7,,"a\nb",9223372036854775807\n'
+    second = '-2,1e3,false,,2024-02-01 00:00:00,x7,"",2024-02-30,9223372036854775808\n,NaN,,2023-02-01,,,,,\n'
+    folder = tmp_path / "measures"
+    folder.mkdir()
+    write(folder / "a.csv", header + first)
+    write(folder / "b.csv", header + second)
+    csv.register_typed_csv(spark, {"measures": str(folder)}, "csv_typed")
+    table = spark.table("csv_typed.measures")
+    types = ["bigint", "double", "boolean", "date", "timestamp", "string", "string", "string", "double"]
+    assert [t for _, t in table.dtypes] == types
+    assert table.where("weight > 10 and weight < 2000").first().n == -2  # compared as numbers, not as text
+    assert table.where("n = 1").select("day", "at", "odd name").first() == (
+        dt.date(2024, 1, 31), dt.datetime(2024, 1, 31, 10, 0, 0, 1), "a\nb"
+    )
+    known = {r.column_name: r.known_values for r in csv.describe_tables(spark, ["measures"], "csv_typed").collect()}
+    assert list(known.values()) == [2, 3, 2, 2, 2, 2, 0, 2, 2]
+
+    write(folder / "b.csv", header + "many,1.0,,,,,,,\n")
+    spark.catalog.refreshTable("csv_typed.measures")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        spark.table("csv_typed.measures").select("n").collect()

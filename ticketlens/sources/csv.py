@@ -135,6 +135,68 @@ def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
     return row.select(F.explode(F.array(*cases)).alias("c")).select("c.*")
 
 
+# Types of registered tables: a column takes the first whose pattern and cast fit all its values.
+TYPE_PATTERNS = {
+    "bigint": r"^[+-]?\d+$",
+    "double": r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)$",
+    "boolean": r"^(true|false)$",
+    "date": r"^\d{4}-\d{2}-\d{2}$",
+    "timestamp": r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$",
+}
+
+
+def detect_types(raw: DataFrame) -> list[tuple[str, str]]:
+    """(name, type) of each text column, from one pass over all values.
+
+    Types are tried in the order of ``TYPE_PATTERNS``; one value that doesn't fit rules a type out
+    for the whole column. Columns that fit none, or have no value but empty ones, are string.
+    """
+    fits = []
+    for name in raw.columns:
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        fit = [value.rlike(p) & value.try_cast(t).isNotNull() for t, p in TYPE_PATTERNS.items()]
+        fits.append(F.array(*[F.bool_and(F.when(value.isNotNull(), f)) for f in fit]))  # null without any value
+    found = raw.agg(*[f.alias(str(i)) for i, f in enumerate(fits)]).first()
+    return [
+        (name, next((t for t, fit in zip(TYPE_PATTERNS, found[i], strict=True) if fit), "string"))
+        for i, name in enumerate(raw.columns)
+    ]
+
+
+def register_typed_csv(spark: SparkSession, exports: dict[str, str], database: str) -> None:
+    """Register CSV exports (table name to file or folder) as tables with the types of their values.
+
+    A folder's files must share one header. Reading a registered table fails, rather than giving
+    nulls, when a file has changed so that a value no longer fits its column. Empty values are null.
+    """
+    ensure_database(spark, database)
+    with ThreadPoolExecutor(8) as pool:
+        detected = pool.map(lambda path: detect_types(read_csv_strings(spark, path)), exports.values())
+        for (name, path), columns in zip(exports.items(), detected, strict=True):
+            declared = ", ".join(f"`{c}` {t}" for c, t in columns)
+            options = ", ".join(f"{k} '{v}'" for k, v in {**CSV_OPTIONS, "enforceSchema": "false", "path": path}.items())
+            spark.sql(f"DROP TABLE IF EXISTS {database}.`{name}`")
+            spark.sql(f"CREATE TABLE {database}.`{name}` ({declared}) USING csv OPTIONS ({options})")
+
+
+def describe_tables(spark: SparkSession, tables: list[str], database: str) -> DataFrame:
+    """table_name, position, column_name, data_type and the number of non-null values of each column."""
+    described = []
+    for name in tables:
+        table = spark.table(f"{database}.`{name}`")
+        columns = [
+            F.struct(
+                F.lit(i).alias("position"),
+                F.lit(c).alias("column_name"),
+                F.lit(t).alias("data_type"),
+                F.count(F.col(f"`{c}`")).alias("known_values"),
+            )
+            for i, (c, t) in enumerate(table.dtypes, 1)
+        ]
+        described.append(table.agg(F.array(*columns).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c")))
+    return reduce(DataFrame.union, described)
+
+
 def csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Paths of the files directly in ``folder`` whose names end in '.csv' (contents unread)."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
