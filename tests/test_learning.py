@@ -55,6 +55,15 @@ def test_leniency_on_a_crossed_design(spark):
     assert abs(got[2] - expected[2]) < 1e-6 and got[2] > got[1]
 
 
+def test_leniency_takes_few_rounds_with_very_busy_people(spark):
+    # Made-up scores: one reviewer and one agent take part in most reviews, which couples all effects.
+    rows = [(k % 40 if k % 3 else 0, k % 37 if k % 2 else 0, float((k * k) % 101)) for k in range(3000)]
+    df = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "review_id long, reviewee_id long, reviewer_id long, score double")
+    got = {r.reviewer_id: r.leniency for r in learning.reviewer_leniency(df, max_rounds=20).collect()}
+    expected = dense_leniency(rows)
+    assert set(got) == set(expected) and all(abs(got[j] - expected[j]) < 1e-4 for j in expected)
+
+
 def union_find(edges):
     parent = {}
 
