@@ -235,6 +235,25 @@ def test_emptied_partition_is_dropped(spark, tmp_path):
     assert partitions == ["created_date=2024-04-12"]
 
 
+def test_many_files_are_landed_one_by_one_and_merged_together(spark, tmp_path, monkeypatch):
+    from ticketlens.plans import subscriptions as plan
+
+    files = [
+        (f"{k}.json", at(k), doc({**BASE, "id": "all", "mrr": k, "created_at": 1700000000 + k * 86400}, {**BASE, "id": f"s{k % 3}"}, {**BASE, "id": None}))
+        for k in range(1, 8)
+    ]
+    folder = run_case(spark, tmp_path, files)
+    _, _, records, accepted = jobs._accepted(spark, folder)
+    writes, overwrite = [], plan.overwrite_partitions
+    monkeypatch.setattr(plan, "FILES_PER_MERGE", 4)
+    monkeypatch.setattr(plan, "overwrite_partitions", lambda *args: writes.append(1) or overwrite(*args))
+    table = jobs._load_files(spark, records, jobs._file_order(accepted), "together")
+    assert len(writes) == 2
+    assert bag([r.asDict() for r in spark.table(table).collect()], COLUMN_NAMES) == bag(ref.run(files)["table"], COLUMN_NAMES)
+    landed = spark.table(table.replace(".subscriptions", ".landing")).collect()
+    assert len(landed) == 3 and [r.mrr for r in landed if r.id == "all"] == [7]
+
+
 def test_backfill_equals_file_by_file_load(spark, case):
     folder, expected = case
     got = [r.asDict() for r in jobs.subscription_backfill(spark, folder).collect()]

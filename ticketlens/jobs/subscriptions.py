@@ -191,17 +191,19 @@ def partitioned_table_create(spark, data_dir):
 def _load_files(spark, records: DataFrame, names: list[str], purpose: str) -> str:
     root, table = _new_table(spark, purpose)
     subs.create_table(spark, table)
-    for i, name in enumerate(names):
-        subs.upsert_batch(
-            spark, table, records.where(F.col("file_name") == name), f"{root}/landing", f"{root}/staging-{i}"
-        )
+    subs.upsert_files(spark, table, records, names, table.rsplit(".", 1)[0] + ".landing", root)
     return table
 
 
 def merge_upsert(spark, data_dir):
     """Load the first accepted file into an empty table, then upsert the second into it."""
     _, _, records, files = _accepted(spark, data_dir)
-    table = _load_files(spark, records, _file_order(files)[:2], "upsert")
+    root, table = _new_table(spark, "upsert")
+    subs.create_table(spark, table)
+    for i, name in enumerate(_file_order(files)[:2]):
+        subs.upsert_batch(
+            spark, table, records.where(F.col("file_name") == name), f"{root}/landing", f"{root}/staging-{i}"
+        )
     return spark.table(table).select(*subs.COLUMN_NAMES)
 
 

@@ -6,13 +6,14 @@ holds (whole rows, nulls included, even when the batch row is older), inserts th
 deletes nothing; a null id never matches. A file is rejected whole for the first problem
 found (see ``REASONS``).
 
-Two equivalent ways to get the table:
+Equivalent ways to get the table:
 
 * ``upsert_batch`` applies one file to a physical table: the batch is landed (overwriting the
   landing folder), the affected partitions — the batch's own dates plus the old dates of the
   ids it replaces — are merged with one full outer join on id, staged, and written back by
   dynamic partition overwrite; partitions left empty are dropped. Only affected partitions
   are read (the semi-join on the partition column prunes the scan) and rewritten.
+  ``upsert_files`` lands many files one by one and merges them together.
 * ``replay`` computes the table after any prefix of files in one declarative pass, with one
   shuffle by id: an id keeps the row count its first accepted file gave it and the values of
   its last accepted file. Reports, version history and as-of views use it.
@@ -21,6 +22,7 @@ Two equivalent ways to get the table:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -418,29 +420,30 @@ def stale_overwrites(records: DataFrame) -> DataFrame:
 ROWS_PER_FILE = 1_000_000
 
 
-def overwrite_partitions(table: str, rows: DataFrame) -> None:
+def overwrite_partitions(table: str, rows: DataFrame) -> set[dt.date]:
     """Replace the partitions of ``table`` that ``rows`` covers (dynamic partition overwrite).
 
     Rows are spread over all task slots by (date, salt). Each date's salt range is sized from
     its measured row count, so a date holding a large share of the rows is written by
     several tasks, while a small date stays in one file. The per-date counts are one row per
-    calendar day.
+    calendar day. Returns the dates written.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("__rows"))
-    files = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(ROWS_PER_FILE))).cast("long")
-    sizes = sizes.withColumnRenamed(PARTITION_COLUMN, "__date")
-    salted = rows.join(sizes, F.col(PARTITION_COLUMN).eqNullSafe(F.col("__date"))).withColumn(
-        "__salt", F.pmod(F.xxhash64(*COLUMN_NAMES), files)
-    )
+    sizes = {r[0]: r[1] for r in rows.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1))).collect()}
+    files = {day: -(-n // ROWS_PER_FILE) for day, n in sizes.items() if day is not None and n > ROWS_PER_FILE}
+    salt = F.lit(0).cast("long")
+    if files:
+        by_date = F.create_map(*[F.lit(x) for entry in files.items() for x in entry])
+        salt = F.pmod(F.xxhash64(*COLUMN_NAMES), F.coalesce(F.try_element_at(by_date, F.col(PARTITION_COLUMN)), F.lit(1)))
     spread = spark.sparkContext.defaultParallelism
-    ordered = salted.repartition(spread, PARTITION_COLUMN, "__salt").select(*COLUMN_NAMES)
+    ordered = rows.withColumn("__salt", salt).repartition(spread, PARTITION_COLUMN, "__salt").select(*COLUMN_NAMES)
     previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         ordered.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
+    return set(sizes)
 
 
 class RepeatedMatchedId(Exception):
@@ -501,44 +504,72 @@ def stage_upsert(
     landed = land_batch(batch, landing_path)
     # The merge source is the batch within its own date bounds (every row, since the bounds
     # come from the batch itself); the bounds are one aggregated row.
-    b = date_range_filter(landed, PARTITION_COLUMN, batch_date_bounds(landed, PARTITION_COLUMN))
-    batch_ids = b.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    held = spark.table(table).where(F.col("id").isNotNull()).select("id", PARTITION_COLUMN)
-    if held_dates is not None:
-        held = held.where(F.col(PARTITION_COLUMN).isin(held_dates))
-    matched = held.join(batch_ids, "id").cache()
+    b = date_range_filter(landed, PARTITION_COLUMN, batch_date_bounds(landed, PARTITION_COLUMN)).cache()
     try:
+        batch_ids = b.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        held = spark.table(table).where(F.col("id").isNotNull()).select("id", PARTITION_COLUMN)
+        if held_dates is not None:
+            held = held.where(F.col(PARTITION_COLUMN).isin(held_dates))
         # The dates a batch touches are bounded by its own size; they drive partition pruning.
-        old = matched.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max("n").alias("n")).collect()
-        if any(r.n > 1 for r in old):
+        dates, rows = F.collect_set(PARTITION_COLUMN).alias("dates"), F.count(F.lit(1)).alias("rows")
+        old = held.join(batch_ids, "id").agg(dates, rows, F.max("n").alias("n"), F.count_distinct("id").alias("ids")).first()
+        if old.rows and old.n > 1:
             raise RepeatedMatchedId(table)
-        matched_ids = matched.select("id").distinct().count()
+        new = b.agg(dates, rows).first()
+        affected = sorted({*old.dates, *new.dates})
+        current = spark.table(table).where(F.col(PARTITION_COLUMN).isin(affected)).select(*COLUMN_NAMES)
+        has_id = F.col("id").isNotNull()
+        tb = current.where(has_id).select(F.col("id").alias("__tid"), F.struct(*COLUMN_NAMES).alias("__t"))
+        bb = b.where(has_id).select(F.col("id").alias("__bid"), F.struct(*COLUMN_NAMES).alias("__b"))
+        merged = tb.join(bb, F.col("__tid") == F.col("__bid"), "full").select(
+            F.when(F.col("__b").isNotNull(), F.col("__b")).otherwise(F.col("__t")).alias("__row")
+        ).select("__row.*")
+        # Rows without an id match nothing. In the join they would all meet in one task.
+        merged = merged.unionByName(current.where(~has_id)).unionByName(b.where(~has_id).select(*COLUMN_NAMES))
+        merged.write.mode("overwrite").parquet(staging_path)
     finally:
-        matched.unpersist()
-    new = b.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
-    affected = list({r[0] for r in old + new} - {None})
-    current = spark.table(table).where(F.col(PARTITION_COLUMN).isin(affected)).select(*COLUMN_NAMES)
-    has_id = F.col("id").isNotNull()
-    tb = current.where(has_id).select(F.col("id").alias("__tid"), F.struct(*COLUMN_NAMES).alias("__t"))
-    bb = b.where(has_id).select(F.col("id").alias("__bid"), F.struct(*COLUMN_NAMES).alias("__b"))
-    merged = tb.join(bb, F.col("__tid") == F.col("__bid"), "full").select(
-        F.when(F.col("__b").isNotNull(), F.col("__b")).otherwise(F.col("__t")).alias("__row")
-    ).select("__row.*")
-    # Rows without an id match nothing. In the join they would all meet in one task.
-    merged = merged.unionByName(current.where(~has_id)).unionByName(b.where(~has_id).select(*COLUMN_NAMES))
-    merged.write.mode("overwrite").parquet(staging_path)
-    return StagedUpsert(affected, sum(r["rows"] for r in new) - matched_ids, sum(r["rows"] for r in old))
+        b.unpersist()
+    return StagedUpsert(affected, new.rows - old.ids, old.rows)
 
 
 def apply_staged(spark: SparkSession, table: str, staging_path: str, affected: list[dt.date]) -> None:
     """Put the staged partitions of ``stage_upsert`` in place; repeating it changes nothing more."""
     staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES)
-    overwrite_partitions(table, staged)
-    kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    kept = overwrite_partitions(table, staged)
     for day in sorted(set(affected) - kept):
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')")
 
 
+# Files whose rows one merge of ``upsert_files`` takes together.
+FILES_PER_MERGE = 100
+
+
+def upsert_files(spark: SparkSession, table: str, records: DataFrame, names: list[str], landing: str, work: str) -> None:
+    """Apply accepted files to ``table`` one after another, in load order, as ``upsert_batch`` would.
+
+    Each file is landed by itself: the table ``landing`` then holds its rows and no others. A merge
+    takes up to ``FILES_PER_MERGE`` landed files together, so a partition is rewritten once for all of
+    them and not once for each. ``work`` is a new folder for landed and staged rows.
+    """
+    columns = ["file_name", "landed_at", *COLUMN_NAMES]
+
+    def land(file: tuple[int, str]) -> str:
+        path = f"{work}/landed-{file[0]}"
+        records.where(F.col("file_name") == file[1]).select(*columns).write.parquet(path)
+        return path
+
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {landing} ({table_ddl()}) USING parquet LOCATION '{work}/landing'")
+    files = list(enumerate(names))
+    with ThreadPoolExecutor(8) as pool:
+        for start in range(0, len(files), FILES_PER_MERGE):
+            landed = []
+            for path in pool.map(land, files[start : start + FILES_PER_MERGE]):
+                spark.sql(f"ALTER TABLE {landing} SET LOCATION '{path}'")
+                landed.append(path)
+            rows = spark.read.schema(records.select(*columns).schema).parquet(*landed)
+            merge_files(spark, table, rows, f"{work}/staged-{start}")
+
+
 def backfill(spark: SparkSession, table: str, records: DataFrame) -> None:
     """Load a whole backlog of accepted records into an empty ``table`` in one pass.
 
@@ -562,7 +593,13 @@ def catch_up(spark: SparkSession, table: str, parsed: Exports, staging_path: str
     held = spark.table(table).where(F.col("id").isNotNull()).select("id")
     # Decided against the table as it stands now, before it is rewritten below.
     rejected = materialize(quarantine(parsed, held_ids=held), "catch-up-rejected")
-    records = accepted_records(parsed, rejected).select("file_name", "landed_at", *COLUMN_NAMES)
+    merge_files(spark, table, accepted_records(parsed, rejected), staging_path)
+    return rejected
+
+
+def merge_files(spark: SparkSession, table: str, records: DataFrame, staging_path: str) -> None:
+    """Apply the accepted files of ``records``, in load order, to ``table`` in one pass (see ``catch_up``)."""
+    records = records.select("file_name", "landed_at", *COLUMN_NAMES)
     new_ids = records.where(F.col("id").isNotNull()).select("id").distinct()
     stored = spark.table(table).select(*COLUMN_NAMES)
     old_dates = stored.where(F.col("id").isNotNull()).join(new_ids, "id", "left_semi").select(PARTITION_COLUMN)
@@ -577,9 +614,4 @@ def catch_up(spark: SparkSession, table: str, parsed: Exports, staging_path: str
     )
     merged = untouched.unionByName(replay(first_batch.unionByName(records)))
     merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path).select(*COLUMN_NAMES)
-    overwrite_partitions(table, staged)
-    kept = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
-    for day in sorted(set(affected) - kept):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')")
-    return rejected
+    apply_staged(spark, table, staging_path, affected)
