@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlens.sources.exports import element_summary, list_elements, parse_documents, split_document
+from ticketlens.sources.exports import _split_batches, element_summary, list_elements, parse_documents, split_document
 
 ELEMENTS = [{"customer": {"id": "c, ]"}, "subscription": {"id": "s'1", "note": 'a "b" [c'}}, [1, [2]], None, "x]", 1.5]
 
@@ -34,6 +35,17 @@ def test_odd_literals():
         assert split_document(broken) == (None, None), broken
 
 
+def test_documents_are_split_one_at_a_time():
+    files = pd.DataFrame({"file_name": ["a", "b", "c"], "landed_at": pd.Timestamp(0), "body": ["{'list': [1, None]}", "{", None]})
+    parts = list(_split_batches(iter([files])))
+    assert [len(part) for part in parts] == [1, 1, 1]
+    assert [(p.file_name.iloc[0], p.spelling.iloc[0], p.elements.iloc[0]) for p in parts] == [
+        ("a", "literal", ["1", "null"]),
+        ("b", None, None),
+        ("c", None, None),
+    ]
+
+
 def test_document_beyond_the_limit_of_a_variant(spark):
     """150 MB in one document: a VARIANT holds no more than 128 MiB."""
     element = """concat('{"customer":{"note":"', repeat('x', 50000), '"},"subscription":{"id":"s', i, '"}}')"""
