@@ -72,6 +72,15 @@ def test_separate_sessions_update_one_table(spark, tmp_path, lasting):
     ]
 
 
+def test_files_of_all_waiting_days_are_parsed_together(spark, tmp_path, lasting, monkeypatch):
+    folder, parsed = str(tmp_path / "exports"), []
+    write_files(folder, FILES)
+    parse = subs.exports.parse_documents
+    monkeypatch.setattr(subs.exports, "parse_documents", lambda *args: parsed.append(1) or parse(*args))
+    assert rows(jobs.subscription_daily_load(spark, folder, *lasting)) == REPORT
+    assert len(parsed) == 1
+
+
 def test_repeated_runs_change_nothing_and_late_files_are_added(spark, tmp_path, lasting):
     folder, (table, work) = str(tmp_path / "exports"), lasting
     write_files(folder, FILES)
