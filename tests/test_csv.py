@@ -93,6 +93,33 @@ def test_register_skips_other_files(spark, tmp_path):
     assert spark.table("csv_test.two").count() == 1
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_are_read_by_several_tasks(spark, tmp_path, monkeypatch, end):
+    # Made up for the test: values with line breaks, quotes, commas and CR, one of them longer than a part of the file.
+    texts = [f'{i} "said"\r\n,\n' * (i % 5) + "plain" for i in range(3000)] + ["line\n" * 9000]
+    rows = [(str(i), text, None if i % 3 else "x") for i, text in enumerate(texts)]
+    with open(tmp_path / "notes.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(f'id,"the text",flag{end}')
+        for i, text, flag in rows:
+            f.write(f'{i},"{text.replace(chr(34), chr(34) * 2)}",{flag or ""}{end}')
+    if end == "\r\n":  # then line breaks in values are read as LF
+        rows = [(i, text.replace("\r\n", "\n"), flag) for i, text, flag in rows]
+    monkeypatch.setattr(csv, "LARGEST_FILE", 10_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for _ in range(2):  # registering again replaces the table
+            assert csv.register_csv_sources(spark, str(tmp_path), "large_files") == [("large_files", "notes")]
+            table = spark.table("large_files.notes")
+            assert table.columns == ["id", "the text", "flag"]
+            assert sorted(map(tuple, table.collect()), key=lambda r: int(r[0])) == rows
+            assert table.count() == len(rows)
+            assert table.rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_ids_headers_with_spaces_and_whole_second_times_are_inferred(spark, tmp_path):
     """A made-up export whose values only look like numbers to a cast."""
     (tmp_path / "a.csv").write_text("ticket id,code,at,share\n1,12d,2024-01-01 00:00:00,1.5\n2,3f,2024-01-02 10:00:00,2e3\n")

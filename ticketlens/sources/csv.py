@@ -4,7 +4,7 @@ Files have one header row, comma separators and double-quote quoting with inner
 doubled; quoted fields may hold newlines. Setting ``escape='"'`` matters: with Spark's
 default escape character a doubled quote stays in the text and a backslash before a closing
 quote swallows the next field. ``multiLine`` reads each file in one task, so large exports
-scale by file count. Columns are bound by header name, never by position, and an empty field
+scale by file count; ``register_csv_sources`` cuts large files into smaller ones. Columns are bound by header name, never by position, and an empty field
 reads as null. Records may end in LF or CR LF; in files whose records end in LF every
 character of a quoted value is kept, CR included.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.session import ensure_database
+from ticketlens.sources.csv_records import csv_records
 from ticketlens.sources.tables import SOURCE_COLUMNS
 
 CSV_OPTIONS = {
@@ -198,21 +199,46 @@ def describe_tables(spark: SparkSession, tables: list[str], database: str) -> Da
 
 
 def csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Paths of the files directly in ``folder`` whose names end in '.csv' (contents unread)."""
+    """Paths and lengths of the files directly in ``folder`` whose names end in '.csv' (contents unread)."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return listing.select("path")
+    return listing.select("path", "length")
+
+
+#: Bytes of the largest file that is registered where it lies, and so read by one task.
+LARGEST_FILE = 256 * 1024 * 1024
 
 
 def register_csv_sources(spark: SparkSession, folder: str, database: str) -> list[tuple[str, str]]:
-    """Register each '<name>.csv' of ``folder`` as table ``database.<name>``; other files are skipped."""
+    """Register each '<name>.csv' of ``folder`` as table ``database.<name>``; other files are skipped.
+
+    A file longer than ``LARGEST_FILE`` is copied into the table in pieces that tasks can read side by
+    side; such a table doesn't change with its file until it is registered again.
+    """
     ensure_database(spark, database)
     out = []
     # One row per file reaches the driver: the catalog needs one statement per table.
     for row in csv_files(spark, folder).collect():
         path = row.path
         name = path.rstrip("/").rsplit("/", 1)[-1][: -len(".csv")]
-        options = ", ".join(f"{k} '{v}'" for k, v in {**CSV_OPTIONS, "path": path}.items() if k != "mode")
         spark.sql(f"DROP TABLE IF EXISTS {database}.`{name}`")
-        spark.sql(f"CREATE TABLE {database}.`{name}` USING csv OPTIONS ({options})")
+        if row.length > LARGEST_FILE:
+            _copy_in_pieces(spark, path, f"{database}.`{name}`")
+        else:
+            options = ", ".join(f"{k} '{v}'" for k, v in {**CSV_OPTIONS, "path": path}.items() if k != "mode")
+            spark.sql(f"CREATE TABLE {database}.`{name}` USING csv OPTIONS ({options})")
         out.append((database, name))
     return out
+
+
+def _copy_in_pieces(spark: SparkSession, path: str, table: str) -> None:
+    """Create ``table`` with the records of one CSV file, in files that hold no header."""
+    columns = ", ".join(f"`{c}` string" for c in read_csv_strings(spark, path).columns)
+    options = ", ".join(f"{k} '{v}'" for k, v in {**CSV_OPTIONS, "header": "false", "lineSep": "\\n"}.items() if k != "mode")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING csv OPTIONS ({options})")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    records = csv_records(spark, path)
+    beginning = spark.read.option("lineSep", "\n").text(path).where("_metadata.file_block_start = 0").first()
+    if beginning.value.endswith("\r"):  # pieces end their records in LF, also where the file has CR LF
+        records = records.select(F.regexp_replace("text", r"\r(\n|\z)", "$1"))
+    records.write.mode("append").text(described.data_type)
+    spark.catalog.refreshTable(table)
