@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from ticketlens.jobs import publish as jobs
-from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures
+from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures, possible_matches
 from ticketlens.operators.quality import check_suite
 from ticketlens.plans import marts, refresh, staging
 from ticketlens.sources.tables import REVIEW_SOURCES, read_table
@@ -90,3 +90,11 @@ def test_key_counts_merge(spark):
     assert found == (9, 2, 3)
     assert merge_failures(found, third, first.union(second)) == (13, 4, 3)
     assert merge_failures(found, counts(), first) == found
+
+
+def test_only_possible_matches_of_earlier_rows_are_taken(spark):
+    schema = "a string, b int"
+    earlier = spark.createDataFrame([("x", 1), ("x", 2), (None, 1), ("y", None), ("x", 1), ("z", 3)], schema)
+    new = spark.createDataFrame([("x", 1), ("x", 1), (None, 1), ("w", 3)], schema)
+    found = possible_matches(earlier, new, ["a", "b"]).collect()
+    assert sorted((r.a or "", r.b) for r in found) == [("", 1), ("x", 1), ("x", 1)]

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.session import materialize
+
 
 class KeyFailures(NamedTuple):
     """Rows of a table, distinct non-null keys in more than one row, and rows without a key."""
@@ -26,16 +28,29 @@ def key_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def possible_matches(earlier: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``earlier`` that may equal a new row in ``columns``, found by comparing hashes.
+
+    Loads rarely repeat what earlier ones had. So the shuffle carries eight bytes for each earlier row,
+    and whole rows are only taken where hashes are equal. Both are written first, so that Spark knows how
+    few they are before it plans a join with them.
+    """
+    code = F.xxhash64(*columns).alias("__code")
+    shared = earlier.select(code).join(new.select(code), "__code", "left_semi").distinct()
+    found = earlier.select("*", code).join(materialize(shared, "shared-hashes"), "__code", "left_semi").drop("__code")
+    return materialize(found, "possible-matches")
+
+
 def merge_failures(before: KeyFailures, new: DataFrame, earlier: DataFrame | None = None) -> KeyFailures:
     """The failures of a table after a load.
 
     ``before`` has those ahead of the load, ``new`` the load's key counts, and ``earlier`` the
-    counts of all loads before it, in any number of rows for a key. Earlier counts are filtered by
-    the new keys first, so where those are few nothing else of them is shuffled.
+    counts of all loads before it, in any number of rows for a key. Only those that may have a new key
+    are shuffled whole (see ``possible_matches``).
     """
     old = F.lit(0).cast("long")
     if earlier is not None:
-        known = earlier.join(new.select("key"), "key", "left_semi").groupBy("key").agg(F.sum("n").alias("old"))
+        known = possible_matches(earlier, new, ["key"]).groupBy("key").agg(F.sum("n").alias("old"))
         new, old = new.join(known, "key", "left"), F.coalesce("old", F.lit(0))
     found = new.select(
         F.sum("n"),

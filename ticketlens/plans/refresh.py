@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures
+from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures, possible_matches
 from ticketlens.operators.relational import latest_per_key
 from ticketlens.plans import marts, staging
 from ticketlens.plans.publish import write_table
@@ -71,7 +71,8 @@ def _unseen_pairs(pairs: DataFrame, database: str, table: str, delivery: dt.date
     spark = pairs.sparkSession
     if not spark.catalog.tableExists(_storage(database, table)):
         return pairs
-    old = spark.table(_storage(database, table)).where(F.col("delivery") != str(delivery)).alias("old")
+    old = spark.table(_storage(database, table)).where(F.col("delivery") != str(delivery))
+    old = possible_matches(old, pairs, pairs.columns).alias("old")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in pairs.columns]
     return pairs.alias("new").join(old, same, "left_anti")
 
