@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from ticketlens.jobs import publish as jobs
-from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures, possible_matches
+from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures, possible_matches, write_key_counts
 from ticketlens.operators.quality import check_suite
 from ticketlens.plans import marts, refresh, staging
 from ticketlens.sources.tables import REVIEW_SOURCES, read_table
@@ -98,3 +98,38 @@ def test_only_possible_matches_of_earlier_rows_are_taken(spark):
     new = spark.createDataFrame([("x", 1), ("x", 1), (None, 1), ("w", 3)], schema)
     found = possible_matches(earlier, new, ["a", "b"]).collect()
     assert sorted((r.a or "", r.b) for r in found) == [("", 1), ("x", 1), ("x", 1)]
+
+
+def test_own_failures_are_found_while_keys_are_written(spark, tmp_path):
+    def load(name, *keys):
+        return write_key_counts(key_counts(spark.createDataFrame([(k,) for k in keys], "k string"), "k"), f"{tmp_path}/{name}")
+
+    first, own = load("first", "a", "a", "a", "b", "c", "", None, None)
+    assert own == (8, 1, 2)
+    assert sorted((r.key or "", r.n) for r in first.collect()) == [("", 1), ("", 2), ("a", 3), ("b", 1), ("c", 1)]
+    second, again = load("second", "a", "b", "c", "c", "d", "d", None)
+    assert again == (7, 2, 1)
+    total = merge_failures(own, second, first, again)  # a, b, c and d are repeated now
+    assert total == (15, 4, 3) == merge_failures(own, second, first)
+    assert load("none")[1] == KeyFailures()
+
+
+def test_earlier_rows_are_not_read_again_without_equal_hashes(spark, tmp_path):
+    spark.range(9).write.parquet(f"{tmp_path}/earlier")
+    earlier = spark.read.parquet(f"{tmp_path}/earlier")
+    found = possible_matches(earlier, spark.range(20, 30), ["id"])
+    assert found.columns == ["id"] and found.isEmpty()
+    assert "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_known_root_causes_and_their_keys_are_found_in_one_lookup(spark, thirds, tmp_path, monkeypatch):
+    looked_up = []
+
+    def counted(earlier, new, columns):
+        looked_up.append(columns)
+        return possible_matches(earlier, new, columns)
+
+    monkeypatch.setattr(refresh, "possible_matches", counted)
+    for day, parts in zip(DAYS, ([0], [1]), strict=False):
+        refresh.refresh_model(dealt(spark, thirds, parts), day, "refresh_lookups", str(tmp_path))
+    assert sorted(looked_up) == [["autoqa_rootcause_key"], ["key"], ["key"], ["key"]]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ticketlens.session import materialize
@@ -33,28 +33,47 @@ def possible_matches(earlier: DataFrame, new: DataFrame, columns: list[str]) ->
 
     Loads rarely repeat what earlier ones had. So the shuffle carries eight bytes for each earlier row,
     and whole rows are only taken where hashes are equal. Both are written first, so that Spark knows how
-    few they are before it plans a join with them.
+    few they are before it plans a join with them. Where no hashes are equal, the earlier rows aren't read again.
     """
     code = F.xxhash64(*columns).alias("__code")
     shared = earlier.select(code).join(new.select(code), "__code", "left_semi").distinct()
-    found = earlier.select("*", code).join(materialize(shared, "shared-hashes"), "__code", "left_semi").drop("__code")
+    shared = materialize(shared, "shared-hashes")
+    if shared.isEmpty():
+        return earlier.limit(0)
+    found = earlier.select("*", code).join(shared, "__code", "left_semi").drop("__code")
     return materialize(found, "possible-matches")
 
 
-def merge_failures(before: KeyFailures, new: DataFrame, earlier: DataFrame | None = None) -> KeyFailures:
+def _totals() -> list[Column]:
+    """The failures among the rows behind some key counts, as aggregates over those."""
+    repeated = F.count_if(F.col("key").isNotNull() & (F.col("n") > 1))
+    null = F.sum(F.when(F.col("key").isNull(), F.col("n")))
+    return [F.sum("n").alias("rows"), repeated.alias("repeated"), null.alias("null")]
+
+
+def write_key_counts(counts: DataFrame, path: str) -> tuple[DataFrame, KeyFailures]:
+    """Write key counts; return them and the failures among their own rows, which are summed up on the way."""
+    seen = Observation()
+    counts.observe(seen, *_totals()).write.parquet(path)
+    found = seen.get  # nothing for a plan that Spark knew to give no rows
+    own = KeyFailures(*(found.get(name) or 0 for name in KeyFailures._fields))
+    return counts.sparkSession.read.schema(counts.schema).parquet(path), own
+
+
+def merge_failures(
+    before: KeyFailures, new: DataFrame, earlier: DataFrame | None = None, own: KeyFailures | None = None
+) -> KeyFailures:
     """The failures of a table after a load.
 
     ``before`` has those ahead of the load, ``new`` the load's key counts, and ``earlier`` the
-    counts of all loads before it, in any number of rows for a key. Only those that may have a new key
-    are shuffled whole (see ``possible_matches``).
+    counts of all loads before it, in any number of rows for a key; keys that the load lacks may be
+    missing there. ``own`` has the failures among the load's rows alone, if they are known.
     """
-    old = F.lit(0).cast("long")
+    own = own or KeyFailures(*(n or 0 for n in new.agg(*_totals()).first()))
+    rows, repeated, null = (a + b for a, b in zip(before, own, strict=True))
     if earlier is not None:
-        known = possible_matches(earlier, new, ["key"]).groupBy("key").agg(F.sum("n").alias("old"))
-        new, old = new.join(known, "key", "left"), F.coalesce("old", F.lit(0))
-    found = new.select(
-        F.sum("n"),
-        F.count_if(F.col("key").isNotNull() & (old <= 1) & (old + F.col("n") > 1)),
-        F.sum(F.when(F.col("key").isNull(), F.col("n"))),
-    ).first()
-    return KeyFailures(*(a + (b or 0) for a, b in zip(before, found, strict=True)))
+        # A key counts once: when it comes for the second time, be it in this load or over two.
+        known = earlier.groupBy("key").agg(F.sum("n").alias("old"))
+        again = new.join(known, "key").agg(F.count_if(F.col("old") == 1), F.count_if(F.col("n") > 1)).first()
+        repeated += again[0] - again[1]
+    return KeyFailures(rows, repeated, null)

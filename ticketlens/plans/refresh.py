@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures, possible_matches
+from ticketlens.operators.key_counts import KeyFailures, key_counts, merge_failures, possible_matches, write_key_counts
 from ticketlens.operators.relational import latest_per_key
 from ticketlens.plans import marts, staging
 from ticketlens.plans.publish import write_table
@@ -66,15 +66,22 @@ def _add_partition(rows: DataFrame, database: str, table: str, delivery: dt.date
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _unseen_pairs(pairs: DataFrame, database: str, table: str, delivery: dt.date) -> DataFrame:
-    """Root causes that no other delivery holds."""
+def _stored_alike(pairs: DataFrame, database: str, table: str, delivery: dt.date) -> DataFrame | None:
+    """Root causes of other deliveries that may have a key of the new ones; None before the first delivery.
+
+    Equal pairs have equal keys, so these serve both to leave out known pairs and to check the keys.
+    """
     spark = pairs.sparkSession
     if not spark.catalog.tableExists(_storage(database, table)):
-        return pairs
-    old = spark.table(_storage(database, table)).where(F.col("delivery") != str(delivery))
-    old = possible_matches(old, pairs, pairs.columns).alias("old")
+        return None
+    others = spark.table(_storage(database, table)).where(F.col("delivery") != str(delivery))
+    return possible_matches(others, pairs, [_KEYS[table]])
+
+
+def _unseen_pairs(pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Root causes that no other delivery holds."""
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in pairs.columns]
-    return pairs.alias("new").join(old, same, "left_anti")
+    return pairs.alias("new").join(stored.alias("old"), same, "left_anti")
 
 
 def _merge(new: DataFrame, database: str, table: str, merged) -> DataFrame:
@@ -124,6 +131,7 @@ def refresh_model(sources: dict[str, DataFrame], delivery: dt.date, database: st
     ensure_database(spark, database)
     staged = {view: stage(sources[source]) for view, _, stage, source in staging.STAGING_MODELS}
     run = 1 + max((r.run for r in done), default=0)
+    finished = sorted({str(r.delivery) for r in done})
     last = {r.table_name: KeyFailures(r.table_rows, r.repeated_keys, r.null_keys) for r in done if r.run == run - 1}
 
     def refreshed(table: str) -> tuple:
@@ -134,16 +142,21 @@ def refresh_model(sources: dict[str, DataFrame], delivery: dt.date, database: st
         if table == "fact_conversations":
             found = merge_failures(KeyFailures(), key_counts(_refresh_tickets(database, *new), _KEYS[table]))
             return delivery, table, *found, run, None
-        rows = builder(*new)
+        rows, column, stored = builder(*new), _KEYS[table], None
         if table == "fact_rating_rootcause_autoqa":
-            rows = _unseen_pairs(rows, database, table, delivery)
+            stored = _stored_alike(rows, database, table, delivery)
+            rows = rows if stored is None else _unseen_pairs(rows, stored)
         rows = _add_partition(rows, database, table, delivery, work)
         keys = f"{work}/keys/{table}-{uuid.uuid4().hex[:12]}"
-        key_counts(rows, _KEYS[table]).write.parquet(keys)
-        counts = spark.read.parquet(keys)
+        counts, own = write_key_counts(key_counts(rows, column), keys)
         known = [r.keys for r in done if r.table_name == table]
-        earlier = spark.read.schema(counts.schema).parquet(*known) if known else None
-        return delivery, table, *merge_failures(last.get(table, KeyFailures()), counts, earlier), run, keys
+        if stored is not None:
+            earlier = key_counts(stored.where(F.col("delivery").isin(finished)), column)
+        elif known:
+            earlier = possible_matches(spark.read.schema(counts.schema).parquet(*known), counts, ["key"])
+        else:
+            earlier = None
+        return delivery, table, *merge_failures(last.get(table, KeyFailures()), counts, earlier, own), run, keys
 
     with ThreadPoolExecutor(len(_BUILDERS)) as pool:
         report = list(pool.map(refreshed, _BUILDERS))
