@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from tests.conftest import data_dir
@@ -10,7 +12,7 @@ from ticketlens.jobs import publish as jobs
 from ticketlens.plans import publish
 from ticketlens.plans.sql import load
 from ticketlens.session import checkpoint_root
-from ticketlens.sources.csv import MissingColumns, read_csv_exports
+from ticketlens.sources.csv import MissingColumns, read_csv_exports, read_csv_table
 
 
 def test_database_names():
@@ -62,3 +64,37 @@ def test_csv_files_are_bound_by_their_own_header(spark, tmp_path):
     (folder / "c.csv").write_text("autoqa_rating_id,category,count\n9,late,1\n")
     with pytest.raises(MissingColumns, match="root_cause"):
         read_csv_exports(spark, str(folder), "autoqa_root_causes")
+
+
+def jobs_of(spark, action):
+    """Spark jobs that an action starts."""
+    group = f"counted-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_replacing_a_table_takes_one_job(spark):
+    publish.ensure_database(spark, "few_jobs_model")
+    for _ in range(2):  # first a new table, then another in its place
+        assert jobs_of(spark, lambda: publish.write_table(spark.range(5), "few_jobs_model", "numbers")) == 1
+    assert spark.table("few_jobs_model.numbers").count() == 5
+
+
+def test_a_table_partitioned_before_is_replaced_by_a_plain_one(spark):
+    publish.ensure_database(spark, "parts_model")
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.partitionBy("part").saveAsTable("parts_model.numbers")
+    publish.write_table(spark.range(3).selectExpr("id", "id AS part"), "parts_model", "numbers")
+    assert [tuple(r) for r in spark.table("parts_model.numbers").orderBy("id").collect()] == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_files_are_not_opened_for_a_known_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("root_cause,autoqa_rating_id,count,category\nslow,8,10,late\n")
+    header = ("root_cause", "autoqa_rating_id", "count", "category")
+    assert jobs_of(spark, lambda: read_csv_table(spark, str(tmp_path), "autoqa_root_causes", header)) == 0
+    assert tuple(read_csv_table(spark, str(tmp_path), "autoqa_root_causes", header).first()) == ("8", "late", 10, "slow")
+    with pytest.raises(Exception, match="CSV_HEADER|header"):
+        read_csv_table(spark, str(tmp_path), "autoqa_root_causes", header[::-1]).collect()

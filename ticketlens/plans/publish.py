@@ -42,18 +42,18 @@ def write_table(rows: DataFrame, database: str, name: str) -> None:
     tables stay for readers that still use them.
     """
     spark = rows.sparkSession
-    location = spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first().info_value
+    location = {r.info_name: r.info_value for r in spark.sql(f"DESCRIBE DATABASE {database}").collect()}["Location"]
     path = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path)
     table = f"{database}.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
         kept = spark.table(table).schema.simpleString() == rows.schema.simpleString()
-        if kept and not any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
+        if kept and not any(r.col_name == "# Partition Information" for r in spark.sql(f"DESCRIBE TABLE {table}").collect()):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
             return
         spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    spark.catalog.createTable(f"{database}.{name}", path, "parquet", rows.schema)
 
 
 def register_parquet_sources(spark: SparkSession, data_dir: str, tables: list[str], database: str = SOURCE_DATABASE) -> None:

@@ -12,11 +12,13 @@ character of a quoted value is kept, CR included.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ticketlens.session import ensure_database
 from ticketlens.sources.csv_records import csv_records
@@ -39,13 +41,14 @@ class MissingColumns(ValueError):
     """The header of a CSV export lacks declared columns."""
 
 
-def read_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str | list[str], header: Sequence[str] | None = None) -> DataFrame:
     """Every column of the files at ``path`` as text, named by the header.
 
     A file whose header differs from the first one's makes the job fail, since its columns
-    would be read into the wrong ones.
+    would be read into the wrong ones. Give the ``header`` if it is known, so that no file is opened for it.
     """
-    return spark.read.options(**CSV_OPTIONS, inferSchema="false", enforceSchema="false").csv(path)
+    schema = header and StructType([StructField(c, StringType()) for c in header])
+    return spark.read.options(**CSV_OPTIONS, inferSchema="false", enforceSchema="false").csv(path, schema=schema)
 
 
 def _parse(col: Column, dtype: str) -> Column:
@@ -56,12 +59,12 @@ def _parse(col: Column, dtype: str) -> Column:
     return col.cast(dtype)
 
 
-def read_csv_table(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str | list[str], table: str, header: Sequence[str] | None = None) -> DataFrame:
     """Read a CSV export of a known source table, typed and in declared column order.
 
     Raises ``MissingColumns`` when the header lacks a declared column.
     """
-    raw = read_csv_strings(spark, path)
+    raw = read_csv_strings(spark, path, header)
     declared = SOURCE_COLUMNS[table]
     missing = [c for c, _ in declared if c not in raw.columns]
     if missing:
@@ -77,7 +80,7 @@ def read_csv_exports(spark: SparkSession, path: str, table: str) -> DataFrame:
     declared column, so a file cut short to nothing is noticed too.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    files = [row.path for row in listing.select("path").orderBy("path").collect()]
+    files = sorted(row.path for row in listing.select("path").collect())
 
     def header(file: str) -> tuple[str, ...]:
         return tuple(read_csv_strings(spark, file).columns)  # reads the file's beginning only
@@ -88,7 +91,7 @@ def read_csv_exports(spark: SparkSession, path: str, table: str) -> DataFrame:
             groups[columns].append(file)
     if not files:
         raise FileNotFoundError(f"no CSV files in {path}")
-    return reduce(DataFrame.union, [read_csv_table(spark, group, table) for group in groups.values()])
+    return reduce(DataFrame.union, [read_csv_table(spark, group, table, columns) for columns, group in groups.items()])
 
 
 # Candidate types in the order they are tried; a column takes the first every value fits.
