@@ -158,3 +158,26 @@ def test_registered_tables_have_the_types_of_their_values(spark, tmp_path):
     spark.catalog.refreshTable("csv_typed.measures")
     with pytest.raises(Exception, match="(?i)malformed"):
         spark.table("csv_typed.measures").select("n").collect()
+
+
+def test_detected_counts_are_those_of_the_registered_table(spark, tmp_path):
+    """Made-up values of every type, each in a spelling at the edge of what its type takes; and empty ones."""
+    columns = {
+        "whole": ["+5", "-9223372036854775808", "007", ""],
+        "decimal": ["-Infinity", "+1.5E-3", ".5", "NaN"],
+        "flag": ["true", "false", '""', ""],
+        "day": ["0001-01-01", "9999-12-31", "2024-02-29", ""],
+        "at": ["2024-01-31T10:00:00Z", "2024-01-31 10:00:00.1+05:30", "1582-10-10 00:00:00", ""],
+        "text": [" ", '"a\nb"', '"say ""x"""', ""],
+        "empty": ["", '""', "", ""],
+    }
+    folder = tmp_path / "edges"
+    folder.mkdir()
+    write(folder / "a.csv", "\n".join([",".join(columns), *[",".join(row) for row in zip(*columns.values(), strict=True)]]) + "\n")
+    detected = csv.register_typed_csv(spark, {"edges": str(folder)}, "csv_edges")
+    read = csv.describe_tables(spark, ["edges"], "csv_edges")
+    described = csv.describe_tables(spark, ["edges"], "csv_edges", detected)
+    assert described.dtypes == read.dtypes and described.collect() == read.collect()
+    assert [c.known_values for c in detected["edges"]] == [3, 4, 2, 3, 3, 3, 0]
+    assert [c.type for c in detected["edges"]] == ["bigint", "double", "boolean", "date", "timestamp", "string", "string"]
+    assert "csv" not in described._jdf.queryExecution().optimizedPlan().toString()

source_tables_typed: count values while their types are detected, so that each CSV export is read once

Symptom: every CSV export was parsed twice, once to find the types of its columns and once to count the values of the registered table.
Evidence: on 0.11 GB, 9,768,494 rows were read, half of them from CSV in two equal passes, at 510 CPU seconds a GB.
Fix: the pass that detects types also counts the values, and the description of freshly registered tables takes those counts. Tables registered earlier are still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1237 -> 1163 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.21 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5510 -> 5587 s, shuffle 13.85 -> 13.85 GB, spill 0.00 -> 0.00 GB, read 44.17 -> 25.28 GB, longest task 61 -> 51 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1382 -> 1161 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.20 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,42 +150,67 @@ TYPE_PATTERNS = {
 }
 
 
-def detect_types(raw: DataFrame) -> list[tuple[str, str]]:
-    """(name, type) of each text column, from one pass over all values.
+class DetectedColumn(NamedTuple):
+    """A text column with the type that fits all its values, and how many of them aren't empty."""
+
+    name: str
+    type: str
+    known_values: int
+
+
+def detect_types(raw: DataFrame) -> list[DetectedColumn]:
+    """The type and the number of values of each text column, from one pass over all values.
 
     Types are tried in the order of ``TYPE_PATTERNS``; one value that doesn't fit rules a type out
     for the whole column. Columns that fit none, or have no value but empty ones, are string.
     """
-    fits = []
-    for name in raw.columns:
+    found = []
+    for i, name in enumerate(raw.columns):
         value = F.nullif(F.col(f"`{name}`"), F.lit(""))
         fit = [value.rlike(p) & value.try_cast(t).isNotNull() for t, p in TYPE_PATTERNS.items()]
-        fits.append(F.array(*[F.bool_and(F.when(value.isNotNull(), f)) for f in fit]))  # null without any value
-    found = raw.agg(*[f.alias(str(i)) for i, f in enumerate(fits)]).first()
+        fits = F.array(*[F.bool_and(F.when(value.isNotNull(), f)) for f in fit])  # null without any value
+        found += [fits.alias(f"fits{i}"), F.count(value).alias(f"known{i}")]
+    row = raw.agg(*found).first()
     return [
-        (name, next((t for t, fit in zip(TYPE_PATTERNS, found[i], strict=True) if fit), "string"))
+        DetectedColumn(name, next((t for t, fit in zip(TYPE_PATTERNS, row[f"fits{i}"], strict=True) if fit), "string"), row[f"known{i}"])
         for i, name in enumerate(raw.columns)
     ]
 
 
-def register_typed_csv(spark: SparkSession, exports: dict[str, str], database: str) -> None:
+def register_typed_csv(spark: SparkSession, exports: dict[str, str], database: str) -> dict[str, list[DetectedColumn]]:
     """Register CSV exports (table name to file or folder) as tables with the types of their values.
 
     A folder's files must share one header. Reading a registered table fails, rather than giving
     nulls, when a file has changed so that a value no longer fits its column. Empty values are null.
+    Returns what was detected for each table.
     """
     ensure_database(spark, database)
     with ThreadPoolExecutor(8) as pool:
         detected = pool.map(lambda path: detect_types(read_csv_strings(spark, path)), exports.values())
-        for (name, path), columns in zip(exports.items(), detected, strict=True):
-            declared = ", ".join(f"`{c}` {t}" for c, t in columns)
-            options = ", ".join(f"{k} '{v}'" for k, v in {**CSV_OPTIONS, "enforceSchema": "false", "path": path}.items())
-            spark.sql(f"DROP TABLE IF EXISTS {database}.`{name}`")
-            spark.sql(f"CREATE TABLE {database}.`{name}` ({declared}) USING csv OPTIONS ({options})")
+        detected = dict(zip(exports, detected, strict=True))
+    for name, columns in detected.items():
+        declared = ", ".join(f"`{c.name}` {c.type}" for c in columns)
+        options = ", ".join(f"{k} '{v}'" for k, v in {**CSV_OPTIONS, "enforceSchema": "false", "path": exports[name]}.items())
+        spark.sql(f"DROP TABLE IF EXISTS {database}.`{name}`")
+        spark.sql(f"CREATE TABLE {database}.`{name}` ({declared}) USING csv OPTIONS ({options})")
+    return detected
+
 
+def describe_tables(
+    spark: SparkSession, tables: list[str], database: str, detected: dict[str, list[DetectedColumn]] | None = None
+) -> DataFrame:
+    """table_name, position, column_name, data_type and the number of non-null values of each column.
 
-def describe_tables(spark: SparkSession, tables: list[str], database: str) -> DataFrame:
-    """table_name, position, column_name, data_type and the number of non-null values of each column."""
+    ``detected`` is what ``register_typed_csv`` has just returned for these tables. They aren't read again
+    then, since every value that it counted fits the type of its column.
+    """
+    if detected is not None:
+        rows = [
+            (name, i, column, dtype, found.known_values)
+            for name in tables
+            for i, ((column, dtype), found) in enumerate(zip(spark.table(f"{database}.`{name}`").dtypes, detected[name], strict=True), 1)
+        ]
+        return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, known_values bigint")
     described = []
     for name in tables:
         table = spark.table(f"{database}.`{name}`")
