@@ -117,9 +117,8 @@ def test_own_failures_are_found_while_keys_are_written(spark, tmp_path):
 def test_earlier_rows_are_not_read_again_without_equal_hashes(spark, tmp_path):
     spark.range(9).write.parquet(f"{tmp_path}/earlier")
     earlier = spark.read.parquet(f"{tmp_path}/earlier")
-    found = possible_matches(earlier, spark.range(20, 30), ["id"])
-    assert found.columns == ["id"] and found.isEmpty()
-    assert "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert possible_matches(earlier, spark.range(20, 30), ["id"]) is None
+    assert [r.id for r in possible_matches(earlier, spark.range(8, 30), ["id"]).collect()] == [8]
 
 
 def test_known_root_causes_and_their_keys_are_found_in_one_lookup(spark, thirds, tmp_path, monkeypatch):
@@ -133,3 +132,20 @@ def test_known_root_causes_and_their_keys_are_found_in_one_lookup(spark, thirds,
     for day, parts in zip(DAYS, ([0], [1]), strict=False):
         refresh.refresh_model(dealt(spark, thirds, parts), day, "refresh_lookups", str(tmp_path))
     assert sorted(looked_up) == [["autoqa_rootcause_key"], ["key"], ["key"], ["key"]]
+
+
+def test_root_causes_are_made_distinct_once(spark, thirds, tmp_path):
+    """A filter counts the rows that the delivery's root causes are read for."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    for day, parts in zip(DAYS, ([0], [1]), strict=False):
+        sources = dealt(spark, thirds, parts)
+        causes, before = sources["autoqa_root_causes"], read.value
+        sources["autoqa_root_causes"] = causes.where(counted.asNondeterministic()("autoqa_rating_id"))
+        refresh.refresh_model(sources, day, "refresh_distinct", str(tmp_path))
+        assert read.value - before == causes.count()

@@ -28,8 +28,8 @@ def key_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def possible_matches(earlier: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows of ``earlier`` that may equal a new row in ``columns``, found by comparing hashes.
+def possible_matches(earlier: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame | None:
+    """The rows of ``earlier`` that may equal a new row in ``columns``, found by comparing hashes; None if there are none.
 
     Loads rarely repeat what earlier ones had. So the shuffle carries eight bytes for each earlier row,
     and whole rows are only taken where hashes are equal. Both are written first, so that Spark knows how
@@ -39,7 +39,7 @@ def possible_matches(earlier: DataFrame, new: DataFrame, columns: list[str]) ->
     shared = earlier.select(code).join(new.select(code), "__code", "left_semi").distinct()
     shared = materialize(shared, "shared-hashes")
     if shared.isEmpty():
-        return earlier.limit(0)
+        return None
     found = earlier.select("*", code).join(shared, "__code", "left_semi").drop("__code")
     return materialize(found, "possible-matches")
 

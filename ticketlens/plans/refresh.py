@@ -49,11 +49,16 @@ def _storage(database: str, table: str) -> str:
     return f"{database}.{table}_deliveries"
 
 
-def _add_partition(rows: DataFrame, database: str, table: str, delivery: dt.date, work: str) -> DataFrame:
-    """Write a delivery's rows of a table, make them its partition, and return them as written."""
-    spark, storage = rows.sparkSession, _storage(database, table)
+def _written(rows: DataFrame, table: str, delivery: dt.date, work: str) -> tuple[DataFrame, str]:
+    """Write rows to a folder of their own; return them as written, and the folder."""
     path = f"{work}/{table}/{delivery}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
+
+def _add_partition(rows: DataFrame, path: str, database: str, table: str, delivery: dt.date) -> None:
+    """Make the rows in a folder the delivery's partition of a table."""
+    spark, storage = rows.sparkSession, _storage(database, table)
     if not spark.catalog.tableExists(storage):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
         spark.sql(f"CREATE TABLE {storage} ({columns}, delivery string) USING parquet PARTITIONED BY (delivery)")
@@ -63,11 +68,10 @@ def _add_partition(rows: DataFrame, database: str, table: str, delivery: dt.date
     spark.catalog.refreshTable(storage)
     names = ", ".join(f"`{c}`" for c in rows.columns)
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT {names} FROM {storage}")
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _stored_alike(pairs: DataFrame, database: str, table: str, delivery: dt.date) -> DataFrame | None:
-    """Root causes of other deliveries that may have a key of the new ones; None before the first delivery.
+    """Root causes of other deliveries that may have a key of the new ones; None if there are none.
 
     Equal pairs have equal keys, so these serve both to leave out known pairs and to check the keys.
     """
@@ -142,20 +146,20 @@ def refresh_model(sources: dict[str, DataFrame], delivery: dt.date, database: st
         if table == "fact_conversations":
             found = merge_failures(KeyFailures(), key_counts(_refresh_tickets(database, *new), _KEYS[table]))
             return delivery, table, *found, run, None
-        rows, column, stored = builder(*new), _KEYS[table], None
+        column = _KEYS[table]
+        rows, path = _written(builder(*new), table, delivery, work)
+        earlier = None
         if table == "fact_rating_rootcause_autoqa":
             stored = _stored_alike(rows, database, table, delivery)
-            rows = rows if stored is None else _unseen_pairs(rows, stored)
-        rows = _add_partition(rows, database, table, delivery, work)
+            if stored is not None:
+                rows, path = _written(_unseen_pairs(rows, stored), table, delivery, work)
+                earlier = key_counts(stored.where(F.col("delivery").isin(finished)), column)
+        _add_partition(rows, path, database, table, delivery)
         keys = f"{work}/keys/{table}-{uuid.uuid4().hex[:12]}"
         counts, own = write_key_counts(key_counts(rows, column), keys)
         known = [r.keys for r in done if r.table_name == table]
-        if stored is not None:
-            earlier = key_counts(stored.where(F.col("delivery").isin(finished)), column)
-        elif known:
+        if known and table != "fact_rating_rootcause_autoqa":
             earlier = possible_matches(spark.read.schema(counts.schema).parquet(*known), counts, ["key"])
-        else:
-            earlier = None
         return delivery, table, *merge_failures(last.get(table, KeyFailures()), counts, earlier, own), run, keys
 
     with ThreadPoolExecutor(len(_BUILDERS)) as pool:
