@@ -149,3 +149,24 @@ def test_root_causes_are_made_distinct_once(spark, thirds, tmp_path):
         sources["autoqa_root_causes"] = causes.where(counted.asNondeterministic()("autoqa_rating_id"))
         refresh.refresh_model(sources, day, "refresh_distinct", str(tmp_path))
         assert read.value - before == causes.count()
+
+
+def test_new_categories_are_merged_in_one_aggregation(spark, tmp_path, monkeypatch):
+    """Null ids, names and weights are merged as a full build does, from rows that weren't grouped before."""
+    plans, write = {}, refresh.write_table
+
+    def watched(rows, database, name):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        write(rows, database, name)
+
+    monkeypatch.setattr(refresh, "write_table", watched)
+    refresh.ensure_database(spark, "refresh_categories")
+    auto, manual = "category_id bigint, category_name string", "category_id bigint, category_name string, weight double"
+    first = [(1, "a"), (1, None), (None, "x"), (2, None)], [(1, "z", 2.0), (3, "c", None), (None, None, 9.0)]
+    second = [(1, "b"), (2, "d"), (None, None)], [(3, "b", 0.5), (3, None, 10.0), (1, "a", 9.5)]
+    for autos, manuals in (first, second):
+        refresh._refresh_categories("refresh_categories", spark.createDataFrame(autos, auto), spark.createDataFrame(manuals, manual))
+        assert plans["auto_categories"].count("Aggregate") == plans["manual_categories"].count("Aggregate") == 1
+    whole = marts.dim_category(spark.createDataFrame(first[0] + second[0], auto), spark.createDataFrame(first[1] + second[1], manual))
+    got = spark.table("refresh_categories.dim_category")
+    assert got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()

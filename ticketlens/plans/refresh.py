@@ -108,10 +108,10 @@ def _refresh_tickets(database: str, new: DataFrame) -> DataFrame:
 
 def _refresh_categories(database: str, auto: DataFrame, manual: DataFrame) -> DataFrame:
     """Greatest names and weights are greatest among those of the old and the new rows."""
-    auto = _merge(marts.auto_categories(auto), database, "auto_categories", marts.auto_categories)
+    auto = _merge(auto.select("category_id", "category_name"), database, "auto_categories", marts.auto_categories)
     weight = ("category_weight", "weight")
     manual = _merge(
-        marts.manual_categories(manual),
+        manual.select("category_id", "category_name", F.col("weight").alias("category_weight")),
         database,
         "manual_categories",
         lambda rows: marts.manual_categories(rows.withColumnRenamed(*weight)),
